@@ -56,19 +56,19 @@ def core_numbers(graph: Graph) -> DataFrame:
     n_lowered = F.count_if("lowered").alias("n_lowered")
     with graph_loop(graph, work_per_edge=2) as loop:
         links = loop.lay_out(both_directions(neighbour_pairs(graph)))
-        degrees = out_degrees(graph.with_edges(links.edges)).toDF("node", "bound")
+        degrees = out_degrees(links.graph).withColumnRenamed("out_degree", "bound")
         saved = loop.advance(degrees.withColumn("lowered", F.lit(True)), n_lowered)
         while saved.measured["n_lowered"]:
-            supported = _supported_bounds(graph, links, saved.rows)
+            supported = _supported_bounds(links, saved.rows)
             saved = loop.advance(with_received(saved.rows, supported).select(*next_state), n_lowered)
     return saved.rows.select("node", F.col("bound").cast("int").alias("core_number"))
 
 
-def _supported_bounds(graph: Graph, links: Links, state: DataFrame) -> DataFrame:
+def _supported_bounds(links: Links, state: DataFrame) -> DataFrame:
     """The bound that the neighbours of each node in doubt can still support."""
     lowest = links.gather(state.where("lowered"), F.min("bound").alias("lowest"))
     in_doubt = with_received(state, lowest).where("lowest < bound").select("node", "bound")
-    neighbours = graph.with_edges(links.send(in_doubt)).attach(
+    neighbours = links.graph.with_edges(links.send(in_doubt)).attach(
         state.selectExpr("node", "bound AS their_bound"), "dst"
     )
     # Counting by level first leaves even a hub fewer than sqrt(4 * edges) rows to order.

@@ -29,7 +29,7 @@ def weak_components(graph: Graph) -> DataFrame:
     n_at_border = F.count_if(F.col("lowest") < F.col("label")).alias("n_at_border")
     with graph_loop(graph, work_per_edge=2) as loop:
         links = loop.lay_out(both_directions(distinct_edges(graph)))
-        labels = all_nodes(graph.with_edges(links.edges)).withColumn("label", F.xxhash64("node"))
+        labels = all_nodes(links.graph).withColumn("label", F.xxhash64("node"))
         while True:
             nearby = links.gather(labels, F.min("label").alias("lowest"))
             saved = loop.advance(with_received(labels, nearby), n_at_border)

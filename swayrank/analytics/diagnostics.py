@@ -21,7 +21,7 @@ def vanished_nodes(graph: Graph, max_iterations: int = 25) -> DataFrame:
     with graph_loop(graph) as loop:
         links = loop.lay_out(SIMPLE.prepare(graph))
         n_followers = F.count_if(~F.col("sends"))
-        state = graph.with_edges(links.edges).ends().groupBy("node").agg(
+        state = links.graph.ends().groupBy("node").agg(
             F.count_if("sends").alias("n_following"),
             n_followers.alias("n_ranked_followers"),
             F.when(n_followers == 0, 1).alias("lost_in"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
-from swayrank.operators.steps import RESET, damped
+from swayrank.operators.steps import RESET, check_reset, damped
 from swayrank.plans.loops import Links, graph_loop, with_received
 
 logger = logging.getLogger(__name__)
@@ -70,8 +70,7 @@ class Lane:
     base: Column | None = None
 
     def __post_init__(self):
-        if not 0 <= self.reset <= 1:
-            raise ValueError(f"reset must lie between 0 and 1, not {self.reset!r}")
+        check_reset(self.reset)
 
     def column(self, role: str) -> str:
         """The name of one of this lane's working columns."""
@@ -124,7 +123,7 @@ def rank_lanes(
     with graph_loop(graph, work_per_edge=len(lanes)) as loop:
         weights = sorted({lane.weight for lane in lanes if lane.weight})
         links = loop.lay_out(graph.with_edges(graph.edges.select("src", "dst", *weights)))
-        first = _first_state(graph.with_edges(links.edges), lanes, node_values)
+        first = _first_state(links.graph, lanes, node_values)
         state = loop.advance(first, keep=keep_history).rows
         history = [state.select(*columns)] if keep_history else []
 
@@ -184,13 +183,13 @@ class _Update:
             share, mass, previous = (lane.column(role) for role in ("share", "mass", "previous"))
             self._shares.append((rank / F.col(lane.column("total"))).alias(share))
             self._masses.append(F.sum(F.col(share) * _weight(lane)).alias(mass))
-            next_state[previous] = rank
-            next_state[lane.name] = _next_rank(lane, F.col(mass))
+            next_state[previous] = rank.alias(previous)
+            next_state[lane.name] = _next_rank(lane, F.col(mass)).alias(lane.name)
             self.measures += [
                 F.count(previous).alias(lane.column("inputs")),
                 F.max(F.abs(rank - F.col(previous))).alias(lane.column("delta")),
             ]
-        self._next_state = [value.alias(name) for name, value in next_state.items()]
+        self._next_state = list(next_state.values())
 
     def apply(self, links: Links, state: DataFrame) -> DataFrame:
         received = links.gather(state.select(*self._shares), *self._masses)

@@ -9,6 +9,7 @@ followers, through backlinks, or else leak it. :mod:`swayrank.operators.textbook
 textbook forms.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from swayrank.graph import Graph
 from swayrank.operators.edges import add_backlinks, dedup_edges, distinct_edges
 from swayrank.operators.iteration import Lane, Step, StopRule, rank_lanes
-from swayrank.operators.steps import RESET
+from swayrank.operators.steps import RESET, check_reset
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,9 @@ class RankSettings:
     reset: float = RESET
     stop: StopRule = StopRule()
 
+    def __post_init__(self):
+        check_reset(self.reset)
+
     def prepare(self, graph: Graph) -> Graph:
         """The graph over which rank flows. Self-loops stay."""
         graph = distinct_edges(graph) if self.dedup else dedup_edges(graph)
@@ -112,4 +118,5 @@ def pagerank(
     )
     steps = outcome.steps[lane.name]
     converged = settings.stop.is_met_by(steps[-1].max_delta)
+    logger.info("ranking ended after %d iterations; converged: %s", len(steps), converged)
     return RankResult(outcome.ranks.dropna(subset="rank"), steps, converged, outcome.history)

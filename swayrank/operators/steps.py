@@ -13,6 +13,12 @@ RESET = 0.15
 """The share of a rank that does not depend on what the node receives."""
 
 
+def check_reset(reset: float) -> None:
+    """Refuse a reset share that is not a share."""
+    if not 0 <= reset <= 1:
+        raise ValueError(f"reset must lie between 0 and 1, not {reset!r}")
+
+
 def transfer_weights(graph: Graph) -> DataFrame:
     """Each sender's ``out_degree`` and ``weight``, the share of its rank that one edge carries."""
     return out_degrees(graph).withColumn("weight", 1.0 / F.col("out_degree"))

@@ -19,7 +19,7 @@ def normalized_ranks(graph: Graph, reset: float = RESET, iterations: int = 25) -
     with graph_loop(graph) as loop:
         links = loop.lay_out(distinct_edges(graph))
         # Ranks are kept at a mean of 1 inside the loop and scaled down at the end.
-        saved = loop.advance(_even_start(graph, links), n_nodes, at_sinks)
+        saved = loop.advance(_even_start(links), n_nodes, at_sinks)
         size = max(saved.measured["n_nodes"], 1)
         for _ in range(iterations):
             from_sinks = (saved.measured["at_sinks"] or 0.0) / size
@@ -49,7 +49,7 @@ def converged_ranks(
     ).alias("too_far")
     with graph_loop(graph) as loop:
         links = loop.lay_out(add_backlinks(distinct_edges(graph)))
-        saved = loop.advance(_even_start(graph, links))
+        saved = loop.advance(_even_start(links))
         while True:
             saved = loop.advance(_with_mass(links, saved.rows).select(*columns), too_far)
             if not saved.measured["too_far"]:
@@ -67,7 +67,7 @@ def hubs_and_authorities(graph: Graph, iterations: int = 25) -> DataFrame:
     largest = {score: F.max(score).alias(score) for score in ("hub", "authority")}
     with graph_loop(graph) as loop:
         forward = loop.lay_out(distinct_edges(graph))
-        graph = graph.with_edges(forward.edges)
+        graph = forward.graph
         backward = loop.lay_out(reverse_edges(graph))
         hubs = all_nodes(graph).withColumn("hub", F.lit(1.0))
         for _ in range(iterations - 1):
@@ -82,8 +82,8 @@ def hubs_and_authorities(graph: Graph, iterations: int = 25) -> DataFrame:
     return saved.rows.withColumns({name: F.col(name) / saved.measured[name] for name in largest})
 
 
-def _even_start(graph: Graph, links: Links) -> DataFrame:
-    by_node = graph.with_edges(links.edges).ends().groupBy("node")
+def _even_start(links: Links) -> DataFrame:
+    by_node = links.graph.ends().groupBy("node")
     return by_node.agg(F.count_if("sends").alias("out_degree"), F.lit(1.0).alias("rank"))
 
 

@@ -9,40 +9,37 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
 from swayrank.plans.settings import overridden, partitions_for
-from swayrank.plans.workspace import Checkpoint
+from swayrank.plans.skew import profile_keys
+from swayrank.plans.workspace import Checkpoint, materialize, scratch_folder
+from swayrank.sources.filesystem import SharedPath
 
 
 @dataclass(frozen=True)
 class Links:
-    """Edges laid out for sending per-node values from ``src`` to ``dst``.
+    """The edges of ``graph``, laid out for sending per-node values from ``src`` to ``dst``.
 
-    The edges of hubs are spread by receiver instead, and the hubs' values, a bounded number of
-    rows, are broadcast to them.
+    The edges of heavy senders are spread by receiver instead, and the values of those senders, a
+    bounded number of rows, are broadcast to them.
     """
 
+    graph: Graph
     _by_sender: DataFrame
-    _of_hubs: DataFrame | None = None
-    _is_hub: Column | None = None
-
-    @property
-    def edges(self) -> DataFrame:
-        if self._of_hubs is None:
-            return self._by_sender
-        return self._by_sender.unionByName(self._of_hubs)
+    _of_heavy_senders: DataFrame | None = None
+    _is_heavy: Column | None = None
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge whose sender is a ``node`` of ``values``, with that node's columns."""
         senders = values.withColumnRenamed("node", "src")
         messages = self._by_sender.join(senders.hint("shuffle_hash"), "src")
-        if self._of_hubs is None:
+        if self._of_heavy_senders is None:
             return messages
-        hubs = F.broadcast(senders.where(self._is_hub))
-        return messages.unionByName(self._of_hubs.join(hubs, "src"))
+        heavy = F.broadcast(senders.where(self._is_heavy))
+        return messages.unionByName(self._of_heavy_senders.join(heavy, "src"))
 
     def gather(self, values: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per ``node`` that receives a value, with aggregates over what it receives."""
@@ -57,21 +54,24 @@ def with_received(state: DataFrame, received: DataFrame) -> DataFrame:
 class Loop:
     """Owns the cached edges and the checkpoints of one iterative computation."""
 
-    def __init__(self, partitions: int):
+    def __init__(self, spark: SparkSession, partitions: int):
+        self._spark = spark
         self._partitions = partitions
-        self._layouts: list[Checkpoint] = []
+        self._edge_folder = scratch_folder(spark, "links")
+        self._cached: list[DataFrame] = []
         self._replaceable: Checkpoint | None = None
 
     def lay_out(self, graph: Graph) -> Links:
-        """Partition and cache a graph's edges until the loop ends."""
-        if not graph.profile.hot_hashes:
-            return Links(self._cache(graph.edges, "src"))
-        is_hub = graph.profile.is_hot("src")
-        return Links(
-            self._cache(graph.edges.where(~is_hub), "src"),
-            self._cache(graph.edges.where(is_hub), "dst"),
-            is_hub,
-        )
+        """Store, partition and cache a graph's edges until the loop ends."""
+        edges = materialize(graph.edges, f"{self._edge_folder}/{len(self._cached)}")
+        senders = profile_keys(edges, ["src"]) if graph.profile.hot_hashes else graph.profile
+        if not senders.hot_hashes:
+            by_sender = self._cache(edges, "src")
+            return Links(graph.with_edges(by_sender), by_sender)
+        is_heavy = senders.is_hot("src")
+        by_sender = self._cache(edges.where(~is_heavy), "src")
+        spread = self._cache(edges.where(is_heavy), "dst")
+        return Links(graph.with_edges(by_sender.unionByName(spread)), by_sender, spread, is_heavy)
 
     def by_node(self, rows: DataFrame) -> DataFrame:
         """Partition rows like the state, after a step that moved them by another key."""
@@ -86,14 +86,14 @@ class Loop:
         return saved
 
     def close(self) -> None:
-        for layout in self._layouts:
-            layout.rows.unpersist()
-            layout.discard()
+        for edges in self._cached:
+            edges.unpersist()
+        SharedPath(self._spark, self._edge_folder).remove()
 
     def _cache(self, edges: DataFrame, key: str) -> DataFrame:
-        layout = Checkpoint(edges.repartition(self._partitions, key))
-        self._layouts.append(layout)
-        return layout.rows.persist()
+        cached = edges.repartition(self._partitions, key).sortWithinPartitions(key).persist()
+        self._cached.append(cached)
+        return cached
 
 
 @contextmanager
@@ -109,10 +109,11 @@ def graph_loop(graph: Graph, work_per_edge: float = 1) -> Iterator[Loop]:
         "spark.sql.adaptive.enabled": False,
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.requireAllClusterKeysForCoPartition": False,
         "spark.sql.constraintPropagation.enabled": False,
         "spark.sql.inMemoryColumnarStorage.compressed": False,
     }
-    loop = Loop(partitions)
+    loop = Loop(graph.spark, partitions)
     with overridden(graph.spark, settings):
         try:
             yield loop

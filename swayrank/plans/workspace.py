@@ -1,7 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,7 +14,9 @@ from swayrank.sources.filesystem import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_MAX_ESTIMATE_BITS = 4096
+_MAX_ESTIMATE_DIGITS = 3_000
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,21 +35,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _noted(f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table that later plans can prune and size correctly."""
-    path = scratch_folder(rows.sparkSession, "table")
+    path = path or scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders and checkpoints made inside it.
+
+    Results are lazy and may read those files, so write or collect them inside the block.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            SharedPath(spark, path).remove()
+
+
 class Checkpoint:
     """Rows saved with their partitioning, and aggregates measured while saving them.
 
     The aggregates are observed in the final stage of the save, where Spark counts each
     partition once even if its task is retried, so they are exact and need no pass of their own.
+
+    Spark forgets the partitioning if its key column is aliased to the name it already has.
     """
 
     def __init__(self, rows: DataFrame, *measures: Column):
@@ -53,12 +77,25 @@ class Checkpoint:
         self.measured: dict[str, Any] = observation.get if measures else {}
 
         saved = self.rows._jdf.queryExecution().logical()
-        self._files = saved.rdd().getCheckpointFile().get()
+        self._files = _noted(saved.rdd().getCheckpointFile().get())
         # A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a
         # loop the number soon has millions of digits and stalls planning; a table resets it.
-        if int(saved.stats().sizeInBytes()).bit_length() > _MAX_ESTIMATE_BITS:
+        if _estimate_digits(saved.stats().simpleString()) > _MAX_ESTIMATE_DIGITS:
             self.rows = materialize(self.rows)
 
     def discard(self) -> None:
         """Remove the files that this checkpoint wrote. Its rows are unreadable afterwards."""
         SharedPath(self.rows.sparkSession, self._files).remove()
+
+
+def _estimate_digits(statistics: str) -> int:
+    """The decimal exponent in a text such as ``sizeInBytes=1.25E+40 B``, 0 for ordinary sizes."""
+    exponent = re.search(r"E\+([0-9]+)", statistics)
+    return int(exponent[1]) if exponent else 0
+
+
+def _noted(path: str) -> str:
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(path)
+    return path

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swayrank.functions.clock import shifted
 from swayrank.operators.changes import CHANGE_SCHEMA, edge_changes
-from swayrank.plans.workspace import materialize
+from swayrank.plans.workspace import materialize, scratch_scope
 from swayrank.sources.stored_tables import LogTable
 
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` goes to ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.foreachBatch(lambda rows, index: self.apply(rows, index + 1))
+        writer = stream.writeStream.foreachBatch(self._take_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
@@ -45,6 +45,10 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self
 
+    def _take_batch(self, rows: DataFrame, index: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, index + 1)
+
 
 class EventJob(StreamJob):
     """A job that sees each follow or unfollow once, however often it is delivered."""
