@@ -18,9 +18,7 @@ def triangle_counts(graph: Graph) -> DataFrame:
     """
     pairs = neighbour_pairs(graph).materialized()
     degrees = materialize(pairs.ends().groupBy("node").agg(F.count("*").alias("n_neighbours")))
-    sized = pairs.attach(degrees.toDF("node", "src_size"), "src").attach(
-        degrees.toDF("node", "dst_size"), "dst"
-    )
+    sized = pairs.attach_to_both_ends(degrees.toDF("node", "size"))
     upward = materialize(
         sized.edges.selectExpr(
             "if(src_size <= dst_size, src, dst) AS node",

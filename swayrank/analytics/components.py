@@ -13,7 +13,7 @@ from swayrank.graph import Graph
 from swayrank.operators.edges import both_directions, distinct_edges, drop_self_loops
 from swayrank.operators.nodes import all_nodes
 from swayrank.plans.loops import Loop, graph_loop, with_received
-from swayrank.plans.skew import lookup_join, profile_keys
+from swayrank.plans.skew import lookup_join
 from swayrank.plans.workspace import materialize
 
 _STEPS_BEFORE_JUMPING = 8
@@ -36,9 +36,8 @@ def weak_components(graph: Graph) -> DataFrame:
             if not saved.measured["n_at_border"]:
                 break
             merges = saved.rows.groupBy("label").agg(F.min("lowest").alias("adopted"))
-            merged = lookup_join(saved.rows, merges, ["label"])
             label = F.xxhash64(F.least("label", "adopted")).alias("label")
-            labels = loop.by_node(merged.select("node", label))
+            labels = loop.look_up(saved.rows, merges, "label").select("node", label)
     return _named_components(saved.rows, ["label"])
 
 
@@ -116,25 +115,20 @@ def _jump(loop: Loop, state: DataFrame, own: Column) -> DataFrame:
     offered = state
     for side in ("upstream", "downstream"):
         news = state.where(F.col(side) < own).select(own, side).toDF(side, f"{side}_offer")
-        offered = lookup_join(offered, news, [side], "left", profile_keys(state, [side]))
-    return loop.by_node(_take_offers(offered, already_changed=F.col("changed")))
+        offered = loop.look_up(offered, news, side)
+    return _take_offers(offered, already_changed=F.col("changed"))
 
 
 def _edges_between_equals(graph: Graph, labels: DataFrame) -> Graph:
-    sides = F.struct("upstream", "downstream")
-    labelled = graph.attach(labels.select("node", sides.alias("src_labels")), "src").attach(
-        labels.select("node", sides.alias("dst_labels")), "dst"
-    )
-    return Graph(materialize(labelled.edges.where("src_labels = dst_labels").select("src", "dst")))
+    labelled = graph.attach_to_both_ends(labels).edges
+    equal = labelled.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+    return Graph(materialize(equal.select("src", "dst")))
 
 
 def _traps(graph: Graph, components: DataFrame) -> DataFrame:
-    names = components.select("node", "component")
-    located = graph.attach(names.toDF("node", "origin"), "src").attach(
-        names.toDF("node", "target"), "dst"
-    )
-    ends = located.edges.selectExpr(
-        "origin = target AS inside", "stack(2, origin, true, target, false) AS (component, sends)"
+    ends = graph.attach_to_both_ends(components.select("node", "component")).edges.selectExpr(
+        "src_component = dst_component AS inside",
+        "stack(2, src_component, true, dst_component, false) AS (component, sends)",
     )
     inside, sends = F.col("inside"), F.col("sends")
     is_trap = F.bool_or(inside) & F.bool_or(~inside & ~sends) & ~F.bool_or(~inside & sends)

@@ -80,5 +80,13 @@ class Graph:
 
     def attach(self, values: DataFrame, end: str, how: str = "inner") -> Graph:
         """Join a table with one row per ``node`` to the ``src`` or ``dst`` end of every edge."""
-        lookup = values.withColumn("node", F.col("node").cast("long")).withColumnRenamed("node", end)
+        lookup = values.select(F.col("node").cast("long").alias(end), *values.drop("node").columns)
         return self.with_edges(lookup_join(self.edges, lookup, [end], how, self.profile))
+
+    def attach_to_both_ends(self, values: DataFrame, how: str = "inner") -> Graph:
+        """Like :meth:`attach` for both ends, naming the new columns ``src_*`` and ``dst_*``."""
+        graph = self
+        for end in ("src", "dst"):
+            names = {name: f"{end}_{name}" for name in values.columns if name != "node"}
+            graph = graph.attach(values.withColumnsRenamed(names), end, how)
+        return graph

@@ -103,11 +103,7 @@ def export_dense_ids(graph: Graph, output: str) -> DataFrame:
     with VersionedFolder(graph.spark, output).commit() as folder:
         node_indexes(graph).write.parquet(f"{folder}/nodes")
         indexes = graph.spark.read.schema("node long, index long").parquet(f"{folder}/nodes")
-        renumbered = materialize(
-            distinct_edges(graph)
-            .attach(indexes.toDF("node", "src_index"), "src")
-            .attach(indexes.toDF("node", "dst_index"), "dst")
-            .edges.select("src", "dst", "src_index", "dst_index")
-        )
+        indexed = distinct_edges(graph).attach_to_both_ends(indexes).edges
+        renumbered = materialize(indexed.select("src", "dst", "src_index", "dst_index"))
         write_records(renumbered.select("src_index", "dst_index"), f"{folder}/edges")
     return renumbered

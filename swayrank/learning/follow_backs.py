@@ -70,10 +70,8 @@ def _describe_follows(events: DataFrame, graph: Graph, accounts: DataFrame) -> D
     records = events.groupBy(F.col("dst").alias("node")).agg(
         F.count_if("is_example").alias("n_received"), F.count_if(was_returned).alias("n_returned")
     )
-    described = Graph(events).attach(records, "dst")
-    for end in ("src", "dst"):
-        columns = (F.col(name).alias(f"{end}_{name}") for name in [*_OF_EACH_END, "area"])
-        described = described.attach(nodes.select("node", *columns), end, "left")
+    of_each_end = nodes.select("node", "area", *_OF_EACH_END)
+    described = Graph(events).attach(records, "dst").attach_to_both_ends(of_each_end, "left")
 
     known_pairs = (
         graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")

@@ -80,10 +80,6 @@ def ranks_within_areas(graph: Graph, areas: DataFrame, stop: StopRule = StopRule
 
 
 def _edges_within(graph: Graph, areas: DataFrame) -> Graph:
-    located = (
-        distinct_edges(graph)
-        .attach(areas.withColumnRenamed("area", "src_area"), "src")
-        .attach(areas.withColumnRenamed("area", "dst_area"), "dst")
-    )
+    located = distinct_edges(graph).attach_to_both_ends(areas)
     inner = located.edges.where(F.col("src_area") == F.col("dst_area")).select("src", "dst")
     return graph.with_edges(inner).materialized()

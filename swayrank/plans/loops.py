@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
-from swayrank.plans.settings import overridden, partitions_for
-from swayrank.plans.skew import profile_keys
+from swayrank.plans.settings import HOT_KEY_ROWS, overridden, partitions_for
+from swayrank.plans.skew import KeyProfile, lookup_join, profile_keys
 from swayrank.plans.workspace import Checkpoint, materialize, scratch_folder
 from swayrank.sources.filesystem import SharedPath
 
@@ -59,7 +59,8 @@ class Loop:
         self._partitions = partitions
         self._edge_folder = scratch_folder(spark, "links")
         self._cached: list[DataFrame] = []
-        self._replaceable: Checkpoint | None = None
+        self._latest: Checkpoint | None = None
+        self._keep_latest = False
 
     def lay_out(self, graph: Graph) -> Links:
         """Store, partition and cache a graph's edges until the loop ends."""
@@ -77,12 +78,19 @@ class Loop:
         """Partition rows like the state, after a step that moved them by another key."""
         return rows.repartition(self._partitions, "node")
 
+    def look_up(self, state: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        """Left-join the state last saved on one of its labels, which many nodes may share."""
+        profile = KeyProfile(self._latest.n_rows)
+        if self._latest.n_rows >= HOT_KEY_ROWS.get(self._spark):
+            profile = profile_keys(self._latest.rows, [key])
+        return self.by_node(lookup_join(state, lookup, [key], "left", profile))
+
     def advance(self, state: DataFrame, *measures: Column, keep: bool = False) -> Checkpoint:
         """Save the next state and drop the one before, unless that one was saved with ``keep``."""
         saved = Checkpoint(state, *measures)
-        if self._replaceable is not None:
-            self._replaceable.discard()
-        self._replaceable = None if keep else saved
+        if self._latest is not None and not self._keep_latest:
+            self._latest.discard()
+        self._latest, self._keep_latest = saved, keep
         return saved
 
     def close(self) -> None:

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from swayrank.sources.filesystem import SharedPath
 
@@ -73,8 +74,9 @@ class Checkpoint:
     def __init__(self, rows: DataFrame, *measures: Column):
         shared_folder(rows.sparkSession)
         observation = Observation()
-        self.rows = (rows.observe(observation, *measures) if measures else rows).checkpoint()
-        self.measured: dict[str, Any] = observation.get if measures else {}
+        self.rows = rows.observe(observation, F.expr("count(1) AS n_rows"), *measures).checkpoint()
+        self.measured: dict[str, Any] = observation.get
+        self.n_rows: int = self.measured.pop("n_rows")
 
         saved = self.rows._jdf.queryExecution().logical()
         self._files = _noted(saved.rdd().getCheckpointFile().get())
