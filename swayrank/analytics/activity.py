@@ -22,7 +22,7 @@ def follow_bursts(
     The events of one slot of length ``gap`` always belong together. Sessions are therefore formed
     from slots, of which even the busiest account has no more than the calendar holds.
     """
-    slotted = follows.select("src", "dst", "happened_at", floor_to("happened_at", gap).alias("slot"))
+    slotted = follows.withColumn("slot", floor_to("happened_at", gap))
     in_order = Window.partitionBy("src").orderBy("slot")
     continues = F.col("first") <= shifted(F.lag("last").over(in_order), gap)
     session = Window.partitionBy("src", "started_at")
@@ -60,8 +60,9 @@ def follow_backs(follows: DataFrame, within: timedelta = ANSWER_WINDOW) -> DataF
     # Every event appears as a question and as an answer. At equal times questions are read first.
     entries = with_pair(follows).select("*", F.explode(F.lit([False, True])).alias("is_answer"))
     answer = F.when(F.col("is_answer"), F.struct("happened_at", "event_id"))
+    latest_first = [F.desc("happened_at"), "is_answer", "event_id"]
     scanned = (
-        OrderedGroups.of_many(entries, ["low", "high"], [F.desc("happened_at"), "is_answer", "event_id"])
+        OrderedGroups.of_many(entries, ["low", "high"], latest_first)
         .min_before("next_up", F.when(ascends, answer))
         .min_before("next_down", F.when(~ascends, answer))
         .rows.where(~F.col("is_answer"))

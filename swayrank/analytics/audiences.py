@@ -40,7 +40,9 @@ def audience_overlap(graph: Graph, ranks: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def lockstep_followers(graph: Graph, min_jaccard: float = 0.7, min_following: int = 10) -> DataFrame:
+def lockstep_followers(
+    graph: Graph, min_jaccard: float = 0.7, min_following: int = 10
+) -> DataFrame:
     """All pairs of nodes that follow nearly the same nodes, with exact counts.
 
     Two such nodes must share one of the rarest accounts they follow, so only those are compared

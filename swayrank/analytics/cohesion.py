@@ -43,7 +43,7 @@ def triangle_counts(graph: Graph) -> DataFrame:
 
 
 def core_numbers(graph: Graph) -> DataFrame:
-    """For each node, the largest k such that it is in a set whose nodes all have k neighbours in it.
+    """For each node, the largest k such that a set with it gives all its nodes k neighbours.
 
     Bounds start at the degree. A node lowers its bound to the largest k for which k neighbours
     have a bound of k or more, until none can (Montresor et al., "Distributed k-core
@@ -57,8 +57,8 @@ def core_numbers(graph: Graph) -> DataFrame:
         degrees = out_degrees(links.graph).withColumnRenamed("out_degree", "bound")
         saved = loop.advance(degrees.withColumn("lowered", F.lit(True)), n_lowered)
         while saved.measured["n_lowered"]:
-            supported = _supported_bounds(links, saved.rows)
-            saved = loop.advance(with_received(saved.rows, supported).select(*next_state), n_lowered)
+            checked = with_received(saved.rows, _supported_bounds(links, saved.rows))
+            saved = loop.advance(checked.select(*next_state), n_lowered)
     return saved.rows.select("node", F.col("bound").cast("int").alias("core_number"))
 
 
@@ -67,7 +67,7 @@ def _supported_bounds(links: Links, state: DataFrame) -> DataFrame:
     lowest = links.gather(state.where("lowered"), F.min("bound").alias("lowest"))
     in_doubt = with_received(state, lowest).where("lowest < bound").select("node", "bound")
     neighbours = links.graph.with_edges(links.send(in_doubt)).attach(
-        state.selectExpr("node", "bound AS their_bound"), "dst"
+        state.selectExpr("node", "bound AS their_bound").hint("shuffle_hash"), "dst"
     )
     # Counting by level first leaves even a hub fewer than sqrt(4 * edges) rows to order.
     levels = neighbours.edges.groupBy(

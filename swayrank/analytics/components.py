@@ -1,7 +1,7 @@
-"""Connected components, in a number of steps that grows slowly with the length of paths.
+"""Connected components over paths of any length.
 
-Both algorithms compare nodes by a hash of their id, which gives a fresh random order at will.
-``xxhash64`` maps 64-bit integers one to one, so labels never collide.
+Both algorithms label nodes with a hash of their id, which gives each phase a fresh random order.
+``xxhash64`` maps 64-bit integers one to one, so the labels of a phase never collide.
 """
 
 import itertools
@@ -10,35 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
-from swayrank.operators.edges import both_directions, distinct_edges, drop_self_loops
+from swayrank.operators.contraction import contract, final_labels
+from swayrank.operators.edges import both_directions, distinct_edges, drop_self_loops, mutual_pairs
 from swayrank.operators.nodes import all_nodes
-from swayrank.plans.loops import Loop, graph_loop, with_received
+from swayrank.plans.loops import Links, Loop, graph_loop, with_received
 from swayrank.plans.skew import lookup_join
-from swayrank.plans.workspace import materialize
+from swayrank.plans.workspace import materialize, no_rows
 
-_STEPS_BEFORE_JUMPING = 8
+_MERGE_RADIUS = 4
+_STEPS_BEFORE_JUMPING = 6
+_LOWEST_LABEL = -(2**63)
+_IS_LOOSE = "(n_in = 0 OR n_out = 0)"
 
 
 def weak_components(graph: Graph) -> DataFrame:
     """Each node's ``component``, ignoring direction, named by its smallest id, and its size.
 
-    Nodes with the same label form a group. In each step every group takes the lowest label next
-    to it, and labels are hashed anew, which merges a constant share of the groups (Bögeholz et
-    al., "In-database connected component analysis").
+    In each phase every node takes the lowest label within a few hops, and nodes with the same
+    label are merged. Even a long chain shrinks by a constant factor, and only the first phase sees
+    the whole graph (Bögeholz et al., "In-database connected component analysis").
     """
-    n_at_border = F.count_if(F.col("lowest") < F.col("label")).alias("n_at_border")
-    with graph_loop(graph, work_per_edge=2) as loop:
-        links = loop.lay_out(both_directions(distinct_edges(graph)))
-        labels = all_nodes(links.graph).withColumn("label", F.xxhash64("node"))
-        while True:
-            nearby = links.gather(labels, F.min("label").alias("lowest"))
-            saved = loop.advance(with_received(labels, nearby), n_at_border)
-            if not saved.measured["n_at_border"]:
-                break
-            merges = saved.rows.groupBy("label").agg(F.min("lowest").alias("adopted"))
-            label = F.xxhash64(F.least("label", "adopted")).alias("label")
-            labels = loop.look_up(saved.rows, merges, "label").select("node", label)
-    return _named_components(saved.rows, ["label"])
+    remaining, merges = graph, []
+    while not merges or not remaining.edges.isEmpty():
+        merges.append(_lowest_label_nearby(remaining))
+        remaining = drop_self_loops(contract(remaining, merges[-1]))
+    return _named_components(materialize(final_labels(merges)))
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -46,77 +42,117 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A trap has an edge inside it and one coming in, but none leaving: it hoards rank.
 
-    In each phase every node learns the lowest label among the nodes that reach it and among those
-    it reaches. If the two agree, it is in that node's component. An edge whose ends disagree on
-    either lies between components and is dropped before the next phase.
+    Nodes joined by mutual follows are merged first. That is cheap, and leaves a far smaller graph
+    to search for longer cycles.
     """
     graph = distinct_edges(graph).materialized()
-    remaining = drop_self_loops(graph)
-    settled = graph.spark.createDataFrame([], "node long, phase int, label long").limit(0)
-    for phase in itertools.count():
-        if remaining.edges.isEmpty():
-            break
-        labels = _lowest_labels(remaining, phase)
-        agree = F.col("upstream") == F.col("downstream")
-        found = labels.where(agree).select("node", F.lit(phase), "upstream")
-        settled = settled.union(found)
-        remaining = _edges_between_equals(remaining, labels.where(~agree))
-
-    alone = {"phase": F.coalesce("phase", F.lit(-1)), "label": F.coalesce("label", "node")}
-    labelled = materialize(all_nodes(graph).join(settled, "node", "left").withColumns(alone))
-    components = materialize(_named_components(labelled, ["phase", "label"]))
+    friends = weak_components(mutual_pairs(graph))
+    merge = materialize(
+        all_nodes(graph)
+        .join(friends, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
+    cycles = _find_cycles(drop_self_loops(contract(graph, merge))).toDF("label", "phase", "cycle")
+    labelled = lookup_join(merge, cycles, ["label"], "left").selectExpr(
+        "node", "ifnull(phase, -1) AS level", "ifnull(cycle, label) AS label"
+    )
+    components = materialize(_named_components(materialize(labelled)))
     marked = lookup_join(components, _traps(graph, components), ["component"])
     return marked.select("node", "component", "component_size", "is_trap")
 
 
-def _named_components(labelled: DataFrame, keys: list[str]) -> DataFrame:
-    names = labelled.groupBy(*keys).agg(
+def _named_components(labelled: DataFrame) -> DataFrame:
+    group = ["level", "label"]
+    names = labelled.groupBy(*group).agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup_join(labelled, names, keys).select("node", "component", "component_size")
+    return lookup_join(labelled, names, group).select("node", "component", "component_size")
 
 
-def _lowest_labels(graph: Graph, phase: int) -> DataFrame:
-    """The lowest label ``upstream`` and ``downstream`` of each node, its own included."""
-    own = F.xxhash64(F.lit(phase), "node")
-    two_way = graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")
-    offers = (
-        F.min(F.when(F.col("along"), F.col("upstream"))).alias("upstream_offer"),
-        F.min(F.when(~F.col("along"), F.col("downstream"))).alias("downstream_offer"),
-    )
+def _lowest_label_nearby(graph: Graph) -> DataFrame:
+    with graph_loop(graph, work_per_edge=2) as loop:
+        links = loop.lay_out(both_directions(distinct_edges(graph)))
+        labels = links.graph.edges.groupBy(F.col("src").alias("node")).agg(
+            F.min(F.least(F.xxhash64("src"), F.xxhash64("dst"))).alias("label")
+        )
+        for _ in range(_MERGE_RADIUS - 1):
+            labels = links.gather(labels, F.min("label").alias("label"))
+        return loop.advance(labels).rows
+
+
+def _find_cycles(graph: Graph) -> DataFrame:
+    """A ``phase`` and ``label`` that name the strong component of each ``node`` on a cycle.
+
+    In each phase every node learns the lowest label among the nodes that reach it and among those
+    it reaches. If the two agree, it is in that node's component. An edge whose ends disagree on
+    either lies between components and is dropped before the next phase. Meanwhile, nodes that have
+    run out of incoming or outgoing edges are peeled off, as no cycle passes through them.
+    """
+    settled = no_rows(graph.spark, "node long, phase int, label long")
+    agree = F.col("upstream") == F.col("downstream")
+    for phase in itertools.count():
+        if graph.edges.isEmpty():
+            return settled
+        labels = _lowest_labels_on_cycles(graph, phase)
+        settled = settled.union(labels.where(agree).select("node", F.lit(phase), "upstream"))
+        graph = _edges_between_equals(graph, labels.where(~agree))
+
+
+def _lowest_labels_on_cycles(graph: Graph, phase: int) -> DataFrame:
+    """The lowest label ``upstream`` and ``downstream`` of each node that was not peeled off."""
+    shuffled = F.xxhash64(F.lit(phase), "node")
+    best_linked = F.max_by(shuffled, F.least("n_in", "n_out")).alias("best_linked")
     n_changed = F.count_if("changed").alias("n_changed")
     with graph_loop(graph, work_per_edge=2) as loop:
-        links = loop.lay_out(graph.with_edges(two_way))
-        state = all_nodes(graph).withColumns(
-            {"upstream": own, "downstream": own, "changed": F.lit(True)}
+        links = loop.lay_out(both_directions(graph, marker="along"))
+        degrees = links.graph.edges.groupBy(F.col("src").alias("node")).agg(
+            F.count_if("along").alias("n_out"), F.count_if(~F.col("along")).alias("n_in")
+        )
+        saved = loop.advance(degrees, best_linked)
+        # The best-linked node gets the lowest label of all, so a giant component settles at once.
+        own = shuffled.bitwiseXOR(saved.measured["best_linked"] ^ _LOWEST_LABEL)
+        state = saved.rows.withColumns(
+            {"upstream": own, "downstream": own, "changed": F.lit(True), "peeled": F.lit(False)}
         )
         for step in itertools.count(1):
-            offered = with_received(state, links.gather(state.where("changed"), *offers))
-            saved = loop.advance(_take_offers(offered, already_changed=F.lit(False)), n_changed)
+            saved = loop.advance(_spread_and_peel(links, state), n_changed)
             state = saved.rows
             if not saved.measured["n_changed"]:
-                return state.drop("changed")
+                return state.where(f"NOT {_IS_LOOSE}").select("node", "upstream", "downstream")
             if step >= _STEPS_BEFORE_JUMPING:
                 state = _jump(loop, state, own)
 
 
-def _take_offers(offered: DataFrame, already_changed: Column) -> DataFrame:
-    improved = F.expr("(upstream_offer < upstream OR downstream_offer < downstream) IS TRUE")
-    return offered.select(
+def _spread_and_peel(links: Links, state: DataFrame) -> DataFrame:
+    """Pass changed labels on by one edge, and take away the edges of nodes that are now loose."""
+    leaves = F.expr(f"{_IS_LOOSE} AND NOT peeled")
+    senders = state.withColumn("leaves", leaves).where("changed OR leaves")
+    is_lower = "(from_upstream < upstream OR from_downstream < downstream) IS TRUE"
+    news = (
+        "min(if(along, upstream, NULL)) AS from_upstream",
+        "min(if(along, NULL, downstream)) AS from_downstream",
+        "count_if(leaves AND along) AS lost_in",
+        "count_if(leaves AND NOT along) AS lost_out",
+    )
+    return with_received(state, links.gather(senders, *map(F.expr, news))).selectExpr(
         "node",
-        F.least("upstream", "upstream_offer").alias("upstream"),
-        F.least("downstream", "downstream_offer").alias("downstream"),
-        (already_changed | improved).alias("changed"),
+        "least(upstream, from_upstream) AS upstream",
+        "least(downstream, from_downstream) AS downstream",
+        f"{is_lower} AND NOT {_IS_LOOSE} AS changed",
+        "n_in - ifnull(lost_in, 0) AS n_in",
+        "n_out - ifnull(lost_out, 0) AS n_out",
+        f"{_IS_LOOSE} AS peeled",
     )
 
 
 def _jump(loop: Loop, state: DataFrame, own: Column) -> DataFrame:
-    """Pass what a node has just learned to all that carry its label, however far away they are."""
-    offered = state
+    """Pass what a node has learned to all that carry its label, however far away they are."""
+    jumped = state
     for side in ("upstream", "downstream"):
-        news = state.where(F.col(side) < own).select(own, side).toDF(side, f"{side}_offer")
-        offered = loop.look_up(offered, news, side)
-    return _take_offers(offered, already_changed=F.col("changed"))
+        news = state.where(F.col(side) < own).select(own.alias(side), F.col(side).alias("lower"))
+        changes = {side: F.least(side, "lower"), "changed": F.col("changed") | F.isnotnull("lower")}
+        jumped = loop.look_up(jumped, news, side).withColumns(changes).drop("lower")
+    return jumped
 
 
 def _edges_between_equals(graph: Graph, labels: DataFrame) -> Graph:

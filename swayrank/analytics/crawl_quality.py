@@ -1,4 +1,4 @@
-"""What a delivery of edge list files holds, from its ``file_name``, ``line_no`` and ``line_text``."""
+"""What a delivery of edge lists holds, from ``file_name``, ``line_no`` and ``line_text``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -16,7 +16,7 @@ def degree_distribution(graph: Graph) -> DataFrame:
         .groupBy("direction", "degree")
         .agg(F.count("*").alias("n_nodes"))
     )
-    # Distinct degrees sum to at most the edge count, so a window holds under sqrt(2 * edges) + 1 rows.
+    # Distinct degrees sum to at most the edge count, so a window has about sqrt(2 * edges) rows.
     direction = Window.partitionBy("direction")
     at_least = F.sum("n_nodes").over(direction.orderBy(F.desc("degree")))
     return counts.withColumn("share_at_least", at_least / F.sum("n_nodes").over(direction))
@@ -31,7 +31,7 @@ def mutual_follows(graph: Graph) -> DataFrame:
         .agg(F.bool_or(ascends).alias("up"), F.bool_or(~ascends).alias("down"))
     )
     return (
-        pairs.selectExpr("stack(2, low, up, high, down) AS (node, follows)", "up AND down AS mutual")
+        pairs.selectExpr("stack(2, low, up, down, high, down, up) AS (node, follows, mutual)")
         .where("follows")
         .groupBy("node")
         .agg(F.count("*").alias("n_following"), F.count_if("mutual").alias("n_mutual"))

@@ -83,7 +83,8 @@ def _anchored_candidates(follows: DataFrame, graph: Graph, k: int) -> DataFrame:
     candidates = materialize(_candidates(other_paths.unionByName(shortlists), follows))
     through_anchor = graph.edges.selectExpr("src AS anchor", "dst AS candidate", "1 AS extra")
     completed = lookup_join(candidates, through_anchor, ["anchor", "candidate"], "left")
-    return completed.selectExpr("node", "candidate", "rank", "n_paths + ifnull(extra, 0) AS n_paths")
+    n_paths = F.col("n_paths") + F.zeroifnull("extra")
+    return completed.select("node", "candidate", "rank", n_paths.alias("n_paths"))
 
 
 def _shortlists(follows: DataFrame, graph: Graph, k: int) -> DataFrame:

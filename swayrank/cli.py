@@ -54,7 +54,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
             parser.error(str(error))
     if args.command == "rank" and args.debug and not args.output:
         parser.error("--debug needs --output for the ranks of every iteration")
-    if args.command == "stream" and args.seed and not issubclass(STREAM_JOBS[args.job], LiveGraphJob):
+    if "seed" in args and args.seed and not issubclass(STREAM_JOBS[args.job], LiveGraphJob):
         parser.error(f"the {args.job} job takes no --seed")
     return args
 

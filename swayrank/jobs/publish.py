@@ -51,14 +51,17 @@ def publish_ranks(
     n_incomplete = table.where(F.isnull(src) | F.isnull(dst)).count()
     logger.info("%d rows have a null %s or %s", n_incomplete, src, dst)
     result = pagerank(graph, settings)
-    notes = {"n_incomplete_rows": n_incomplete, "steps": result.steps, "converged": result.converged}
-    with VersionedFolder(graph.spark, output).commit(**notes) as folder:
+    with VersionedFolder(graph.spark, output).commit(
+        n_incomplete_rows=n_incomplete, steps=result.steps, converged=result.converged
+    ) as folder:
         for file_format in RANK_FORMATS:
             write_ranks(result.ranks, f"{folder}/{file_format}", file_format)
     return result
 
 
-def read_published_ranks(spark: SparkSession, output: str, file_format: str = "parquet") -> DataFrame:
+def read_published_ranks(
+    spark: SparkSession, output: str, file_format: str = "parquet"
+) -> DataFrame:
     """The ranks that the latest :func:`publish_ranks` wrote."""
     folder = VersionedFolder(spark, output).current().folder
     return read_records(spark, f"{folder}/{file_format}", RANK_SCHEMA, file_format)

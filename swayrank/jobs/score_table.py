@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayrank.plans.ordering import distinct_values
+from swayrank.plans.workspace import no_rows
 from swayrank.sources.versions import VersionedFolder
 
 _SCHEMA = (
@@ -27,7 +28,7 @@ class ScoreTable:
     def read(self) -> DataFrame:
         latest = self._versions.latest()
         if latest is None:
-            return self._spark.createDataFrame([], _SCHEMA).limit(0)
+            return no_rows(self._spark, _SCHEMA)
         return self._spark.read.schema(_SCHEMA).parquet(latest.folder)
 
     def merged_runs(self) -> list[date]:
@@ -35,7 +36,7 @@ class ScoreTable:
         return [date.fromisoformat(run) for run in latest.notes["runs"]] if latest else []
 
     def merge_runs(self, scores: DataFrame) -> None:
-        """Merge, oldest first, those runs of ``run_date``, ``node`` and ``score`` not yet merged."""
+        """Merge the new runs among rows of ``run_date``, ``node`` and ``score``, oldest first."""
         for run_date in distinct_values(scores, "run_date"):
             self.merge_run(run_date, scores.where(F.col("run_date") == run_date))
 
@@ -51,14 +52,14 @@ class ScoreTable:
         if merged and run_date < merged[-1]:
             raise ValueError(f"the run of {run_date} is older than the merged run of {merged[-1]}")
         incoming = scores.groupBy("node").agg(F.max("score").alias("new_score"))
-        scored = F.isnotnull("new_score")
-        rows = self.read().join(incoming, "node", "full").select(
+        both = self.read().join(incoming, "node", "full").withColumn("run_date", F.lit(run_date))
+        rows = both.withColumn("scored", F.isnotnull("new_score")).selectExpr(
             "node",
-            F.coalesce("first_run", F.lit(run_date)).alias("first_run"),
-            F.when(scored, run_date).otherwise(F.col("last_run")).alias("last_run"),
-            F.coalesce("new_score", "score").alias("score"),
-            F.when(scored, F.col("score")).otherwise(F.col("previous_score")).alias("previous_score"),
-            scored.alias("is_current"),
+            "ifnull(first_run, run_date) AS first_run",
+            "if(scored, run_date, last_run) AS last_run",
+            "if(scored, new_score, score) AS score",
+            "if(scored, score, previous_score) AS previous_score",
+            "scored AS is_current",
         )
         with self._versions.commit(runs=[run.isoformat() for run in [*merged, run_date]]) as folder:
             rows.write.parquet(folder)

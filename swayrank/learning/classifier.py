@@ -29,7 +29,8 @@ def train(examples: DataFrame, key: str, features: Sequence[str], model_folder:
     examples = materialize(examples.select(key, "label", *features))
     n_examples, n_true = examples.agg(F.count("*"), F.count_if("label")).first()
     constant = None if 0 < n_true < n_examples else (n_true + 1) / (n_examples + 2)
-    with VersionedFolder(spark, model_folder).commit(features=features, constant=constant) as folder:
+    models = VersionedFolder(spark, model_folder)
+    with models.commit(features=features, constant=constant) as folder:
         if constant is not None:
             logger.warning("%d of %d labels are true: nothing to learn", n_true, n_examples)
             return
@@ -49,7 +50,8 @@ def predict(rows: DataFrame, model_folder: str) -> DataFrame:
         return rows.withColumn("probability", F.lit(stored.notes["constant"]))
     model = RandomForestClassificationModel.load(stored.folder)
     scored = model.transform(rows.withColumn("features", _vector(stored.notes["features"])))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    of_true = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, of_true.alias("probability"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

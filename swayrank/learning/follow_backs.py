@@ -13,6 +13,7 @@ from swayrank.graph import Graph
 from swayrank.learning.classifier import area_under_roc, predict, train
 from swayrank.learning.features import GRAPH_FEATURES, node_features
 from swayrank.operators.changes import follows_of_others
+from swayrank.operators.edges import both_directions
 from swayrank.plans.skew import lookup_join, profile_keys
 from swayrank.plans.workspace import materialize
 
@@ -74,8 +75,8 @@ def _describe_follows(events: DataFrame, graph: Graph, accounts: DataFrame) -> D
     described = Graph(events).attach(records, "dst").attach_to_both_ends(of_each_end, "left")
 
     known_pairs = (
-        graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")
-        .groupBy("src", "dst")
+        both_directions(graph, marker="along")
+        .edges.groupBy("src", "dst")
         .agg(F.max("along").alias("already_follows"), (~F.min("along")).alias("already_followed"))
     )
     pair = ["src", "dst"]

@@ -14,6 +14,8 @@ from swayrank.plans.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_OWN = [*GRAPH_FEATURES, *PROFILE_FEATURES]
+
 # Features that are also averaged over a node's followers and over the accounts it follows.
 _OF_PARTNERS = [*GRAPH_FEATURES, "joined_day", "label"]
 
@@ -32,7 +34,11 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
 
 def spam_scores(
-    graph: Graph, accounts: DataFrame, verdicts: DataFrame, model_folder: str, hold_out_every: int = 5
+    graph: Graph,
+    accounts: DataFrame,
+    verdicts: DataFrame,
+    model_folder: str,
+    hold_out_every: int = 5,
 ) -> SpamScores:
     """Train and store a model, then score every account with the stored model.
 
@@ -55,7 +61,7 @@ def _describe_accounts(graph: Graph, accounts: DataFrame, labels: DataFrame) ->
     """Each account's ``label``, own features and the mean features of its partners."""
     graph = simple_edges(graph).materialized()
     nodes = materialize(node_features(graph, accounts).join(labels, "node", "left"))
-    described = nodes.where("has_account").select("node", "label", *GRAPH_FEATURES, *PROFILE_FEATURES)
+    described = nodes.where("has_account").select("node", "label", *_OWN)
     for partners, directed in (("followed", graph), ("followers", reverse_edges(graph))):
         means = (
             directed.attach(nodes.select("node", *_OF_PARTNERS), "dst")

@@ -11,7 +11,7 @@ from swayrank.operators.edges import add_backlinks, distinct_edges
 from swayrank.operators.iteration import Lane, StopRule, rank_lanes
 from swayrank.operators.nodes import out_degrees
 from swayrank.plans.skew import lookup_join
-from swayrank.plans.workspace import materialize
+from swayrank.plans.workspace import materialize, no_rows
 
 
 def home_areas(accounts: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def ranks_within_areas(graph: Graph, areas: DataFrame, stop: StopRule = StopRule
     """
     inner = _edges_within(graph, areas)
     if inner.edges.isEmpty():
-        return graph.spark.createDataFrame([], "node long, area string, rank double, iterations int")
+        return no_rows(graph.spark, "node long, area string, rank double, iterations int")
     history = rank_lanes(add_backlinks(inner), [Lane()], stop, keep_history=True).history
     vectors = (vector.withColumnRenamed("rank", f"rank_{i}") for i, vector in enumerate(history))
     side_by_side = reduce(lambda left, right: left.join(right, "node"), vectors)

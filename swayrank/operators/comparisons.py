@@ -16,7 +16,7 @@ BACKLINK_VARIANTS = ("with_backlinks", "without_backlinks")
 
 def compare_backlinks(graph: Graph, settings: RankSettings = MULTIGRAPH, k: int = 10) -> DataFrame:
     """The top ``k`` per ``variant``: with and without backlinks, each stopping on its own."""
-    lanes = [Lane(variant, settings.reset, weight=f"{variant}_weight") for variant in BACKLINK_VARIANTS]
+    lanes = [Lane(name, settings.reset, weight=f"{name}_weight") for name in BACKLINK_VARIANTS]
     outcome = rank_lanes(_with_variant_weights(graph, settings.dedup), lanes, settings.stop)
     tops = (
         _top_of(outcome, lane, k).select(F.lit(lane.name).alias("variant"), "*") for lane in lanes

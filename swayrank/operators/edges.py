@@ -44,11 +44,24 @@ def neighbour_pairs(graph: Graph) -> Graph:
     return graph.with_edges(pairs.distinct())
 
 
-def both_directions(graph: Graph) -> Graph:
-    """Every edge and its reverse, in one pass over the edges."""
+def mutual_pairs(graph: Graph) -> Graph:
+    """One edge, from the smaller id to the larger, for any two nodes that follow each other."""
+    ascends = F.col("src") < F.col("dst")
+    pairs = graph.edges.groupBy(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).agg((F.bool_or(ascends) & F.bool_or(~ascends)).alias("mutual"))
+    return graph.with_edges(pairs.where("mutual").drop("mutual"))
+
+
+def both_directions(graph: Graph, marker: str | None = None) -> Graph:
+    """Every edge and its reverse, in one pass. A ``marker`` column is true on the originals."""
     others = graph.edges.drop("src", "dst").columns
-    mirrored = graph.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
-    return graph.with_edges(mirrored)
+    mirrored = graph.edges.select(
+        F.expr("stack(2, src, dst, true, dst, src, false) AS (src, dst, _original)"), *others
+    )
+    if marker is None:
+        return graph.with_edges(mirrored.drop("_original"))
+    return graph.with_edges(mirrored.withColumnRenamed("_original", marker))
 
 
 def backlinks(graph: Graph) -> Graph:

@@ -127,11 +127,11 @@ def rank_lanes(
         state = loop.advance(first, keep=keep_history).rows
         history = [state.select(*columns)] if keep_history else []
 
-        update = _Update(lanes, first.columns)
+        moving, update = lanes, _Update(lanes, first.columns)
         for iteration in range(iterations_done + 1, stop.max_iterations + 1):
             saved = loop.advance(update.apply(links, state), *update.measures, keep=keep_history)
             state = saved.rows
-            taken = {lane.name: _step(lane, iteration, saved.measured, stop) for lane in update.lanes}
+            taken = {lane.name: _step(lane, iteration, saved.measured, stop) for lane in moving}
             for name, step in taken.items():
                 steps[name].append(step)
             if keep_history:
@@ -139,10 +139,10 @@ def rank_lanes(
             if after_iteration is not None:
                 after_iteration(state.select(*columns), taken)
 
-            moving = [lane for lane in update.lanes if not stop.is_met_by(taken[lane.name].max_delta)]
+            moving = [lane for lane in moving if not stop.is_met_by(taken[lane.name].max_delta)]
             if not moving:
                 break
-            if len(moving) < len(update.lanes):
+            if len(moving) < len(taken):
                 update = _Update(moving, first.columns)
     return LaneRanks(state.select(*columns), steps, history)
 
@@ -173,7 +173,6 @@ class _Update:
     """The expressions of one iteration, built once and reused while the same lanes move."""
 
     def __init__(self, lanes: Sequence[Lane], state_columns: Sequence[str]):
-        self.lanes = lanes
         self.measures: list[Column] = []
         self._shares = [F.col("node")]
         self._masses: list[Column] = []

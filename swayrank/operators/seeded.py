@@ -10,7 +10,7 @@ from swayrank.operators.iteration import FULL_LENGTH, MAX_LANES, Lane, StopRule,
 from swayrank.operators.nodes import all_nodes
 from swayrank.operators.pagerank import SIMPLE
 from swayrank.plans.ordering import distinct_in_pages
-from swayrank.plans.workspace import materialize
+from swayrank.plans.workspace import materialize, no_rows
 
 
 def for_each_page_of_lists(
@@ -26,7 +26,7 @@ def for_each_page_of_lists(
     """
     named = lists.select("list_name", "node").dropna().distinct()
     members = materialize(named.join(all_nodes(graph), "node"))
-    result = graph.spark.createDataFrame([], schema).limit(0)
+    result = no_rows(graph.spark, schema)
     for names in distinct_in_pages(members, "list_name", MAX_LANES):
         result = result.unionByName(compute(members.where(F.col("list_name").isin(names)), names))
     return result
@@ -34,6 +34,7 @@ def for_each_page_of_lists(
 
 def personalized_ranks(graph: Graph, lists: DataFrame, stop: StopRule = FULL_LENGTH) -> DataFrame:
     """The ``rank`` of every reached node as seen from each ``list_name``; a list's sum to 1."""
+    repaired = SIMPLE.prepare(graph)
 
     def rank_page(members: DataFrame, names: Sequence[str]) -> DataFrame:
         sizes = dict(members.groupBy("list_name").count().collect())
@@ -45,7 +46,7 @@ def personalized_ranks(graph: Graph, lists: DataFrame, stop: StopRule = FULL_LEN
             for index, name in enumerate(names)
         }
         on_lists = members.groupBy("node").agg(F.collect_list("list_name").alias("on_lists"))
-        outcome = rank_lanes(SIMPLE.prepare(graph), list(lanes.values()), stop, node_values=on_lists)
+        outcome = rank_lanes(repaired, list(lanes.values()), stop, node_values=on_lists)
         per_list = (
             F.struct(F.lit(name).alias("list_name"), F.col(lane.name).alias("rank"))
             for name, lane in lanes.items()

@@ -13,7 +13,7 @@ from swayrank.operators.edges import add_backlinks, add_backlinks_per_layer, dis
 from swayrank.operators.iteration import FULL_LENGTH, MAX_LANES, Lane, StopRule, rank_lanes
 from swayrank.operators.leaderboards import top_k
 from swayrank.plans.ordering import distinct_in_pages
-from swayrank.plans.workspace import materialize
+from swayrank.plans.workspace import materialize, no_rows
 
 
 def recency_weighted_ranks(
@@ -39,7 +39,7 @@ def monthly_top_ranks(
     Months share most of their edges, so up to a year of them is ranked in one pass.
     """
     schema = "month_start date, position int, node long, rank double"
-    result = initial.spark.createDataFrame([], schema).limit(0)
+    result = no_rows(initial.spark, schema)
     for months in distinct_in_pages(changes, utc_month("happened_at"), MAX_LANES):
         layers = [f"month_{index}" for index in range(len(months))]
         graph = add_backlinks_per_layer(_month_ends(initial, changes, months, layers), layers)
@@ -55,9 +55,10 @@ def _month_ends(
     initial: Graph, changes: DataFrame, months: Sequence[date], layers: Sequence[str]
 ) -> Graph:
     """All pairs, with a column per month that is 1 if the pair ends it as an edge, else null."""
+    in_month = utc_month("happened_at")
     last_states = changes.groupBy("src", "dst").agg(
         *(
-            F.max(F.when(utc_month("happened_at") <= month, change_in_order())).is_follow.alias(layer)
+            F.max(F.when(in_month <= month, change_in_order())).is_follow.alias(layer)
             for month, layer in zip(months, layers)
         )
     )

@@ -1,5 +1,7 @@
 """Rankings in their textbook form, in which no node drops out."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from swayrank.operators.nodes import all_nodes
 from swayrank.operators.steps import RESET, damped
 from swayrank.plans.loops import Links, graph_loop, with_received
 
+# A multiple of the lengths of the smallest and most common rings.
+_RING_PERIOD = 12
+
 _RESCALE_ABOVE = 1e100
 
 
@@ -38,22 +43,33 @@ def converged_ranks(
     is ``reset`` carried likewise. So if no node changed by more than ``e * reset``, none is off
     by more than ``e`` of its rank, and the mean error is at most the mean change times
     ``(1 - reset) / reset``.
+
+    The slowest errors circle in small closed rings and shrink by exactly ``1 - reset`` per
+    iteration. One extrapolation cancels them and saves about a third of the iterations (Haveliwala
+    et al., "Computing PageRank using power extrapolation").
     """
     if min(reset, max_relative_error, mean_error) <= 0:
         raise ValueError("reset and both error bounds must be positive")
     rank = damped(F.col("mass"), reset)
-    columns = ["node", "out_degree", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")]
+    update = {"rank": rank, "change": F.abs(rank - F.col("rank"))}
     too_far = (
         (F.max("change") > max_relative_error * reset)
         | (F.avg("change") * (1 - reset) > mean_error * reset)
     ).alias("too_far")
+    decay = (1 - reset) ** _RING_PERIOD
+    extrapolated = (F.col("rank") - decay * F.col("earlier")) / (1 - decay)
     with graph_loop(graph) as loop:
         links = loop.lay_out(add_backlinks(distinct_edges(graph)))
-        saved = loop.advance(_even_start(links))
-        while True:
-            saved = loop.advance(_with_mass(links, saved.rows).select(*columns), too_far)
+        state = loop.advance(_even_start(links)).rows
+        for iteration in itertools.count(1):
+            saved = loop.advance(_with_mass(links, state).withColumns(update).drop("mass"), too_far)
+            state = saved.rows
             if not saved.measured["too_far"]:
-                return saved.rows.select("node", "rank")
+                return state.select("node", "rank")
+            if iteration == _RING_PERIOD:
+                state = state.withColumn("earlier", F.col("rank"))
+            elif iteration == 2 * _RING_PERIOD:
+                state = state.withColumn("rank", F.greatest(extrapolated, F.lit(reset)))
 
 
 def hubs_and_authorities(graph: Graph, iterations: int = 25) -> DataFrame:
@@ -71,7 +87,8 @@ def hubs_and_authorities(graph: Graph, iterations: int = 25) -> DataFrame:
         backward = loop.lay_out(reverse_edges(graph))
         hubs = all_nodes(graph).withColumn("hub", F.lit(1.0))
         for _ in range(iterations - 1):
-            saved = loop.advance(backward.gather(forward.gather(hubs, authority), hub), largest["hub"])
+            authorities = forward.gather(hubs, authority)
+            saved = loop.advance(backward.gather(authorities, hub), largest["hub"])
             hubs = saved.rows
             # Scaling commutes with the sums, so it can wait until the values threaten to overflow.
             if (saved.measured["hub"] or 0) > _RESCALE_ABOVE:

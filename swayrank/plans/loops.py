@@ -5,6 +5,7 @@ checkpointed after every step. A step therefore joins without moving either side
 only pre-aggregated messages, and a lost executor costs at most the current step.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from swayrank.plans.skew import KeyProfile, lookup_join, profile_keys
 from swayrank.plans.workspace import Checkpoint, materialize, scratch_folder
 from swayrank.sources.filesystem import SharedPath
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Links:
@@ -88,6 +91,7 @@ class Loop:
     def advance(self, state: DataFrame, *measures: Column, keep: bool = False) -> Checkpoint:
         """Save the next state and drop the one before, unless that one was saved with ``keep``."""
         saved = Checkpoint(state, *measures)
+        logger.debug("saved a state of %d rows: %s", saved.n_rows, saved.measured)
         if self._latest is not None and not self._keep_latest:
             self._latest.discard()
         self._latest, self._keep_latest = saved, keep

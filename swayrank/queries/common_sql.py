@@ -69,7 +69,8 @@ changes AS (
       AND src IS NOT NULL AND dst IS NOT NULL AND happened_at IS NOT NULL),
 last_changes AS (
     SELECT * FROM changes
-    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY happened_at DESC, event_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY happened_at DESC, event_id DESC) = 1
+)"""
 
 LIVE_EDGES = f"""{TABLE_ROWS}, {EVENTS},
 edges AS (
@@ -109,14 +110,16 @@ deltas AS (
       ON new.run = old.run AND new.node = old.node AND new.iteration = old.iteration + 1
     GROUP BY ALL),
 stops AS (
-    SELECT run, coalesce(min(iteration) FILTER (max_delta < {tolerance}), {max_iterations}) AS rounds,
+    SELECT run,
+           coalesce(min(iteration) FILTER (max_delta < {tolerance}), {max_iterations}) AS rounds,
            count(*) FILTER (max_delta < {tolerance}) > 0 AS converged
     FROM deltas GROUP BY run),
 history AS (SELECT * FROM vectors JOIN stops USING (run) WHERE iteration <= rounds),
 progress AS (SELECT * FROM deltas JOIN stops USING (run) WHERE iteration <= rounds),
 ranks AS (SELECT * FROM history WHERE iteration = rounds),
 top_ten AS (
-    SELECT *, (row_number() OVER (PARTITION BY run ORDER BY round(rank, 9) DESC, node))::INT AS position
+    SELECT *, (row_number() OVER (PARTITION BY run ORDER BY round(rank, 9) DESC, node))::INT
+              AS position
     FROM ranks QUALIFY position <= 10)"""
 
 

@@ -22,7 +22,9 @@ MULTIGRAPH_RANKS = statement(
     *_MULTIGRAPH, ranking(tolerance=30), "SELECT node, rank, rounds FROM ranks"
 )
 
-NO_BACKLINK_RANKS = statement(*_LEAKY, ranking(tolerance=30), "SELECT node, rank, rounds FROM ranks")
+NO_BACKLINK_RANKS = statement(
+    *_LEAKY, ranking(tolerance=30), "SELECT node, rank, rounds FROM ranks"
+)
 
 RANK_WITH_ARGUMENTS = statement(
     *_SIMPLE,

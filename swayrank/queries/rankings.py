@@ -142,4 +142,5 @@ def area_rank_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges and the stored rank that run from each home area to each other."""
     data = Dataset(spark, data_dir)
     ranks = latest_ranks(data.table("past_scores"))
-    return areas.area_rank_flow(data.follow_graph(), ranks, areas.home_areas(data.table("accounts")))
+    homes = areas.home_areas(data.table("accounts"))
+    return areas.area_rank_flow(data.follow_graph(), ranks, homes)

@@ -26,7 +26,9 @@ REPEAT_WEIGHTED_RANKS = statement(*_MULTIGRAPH, ranking(tolerance=30), _FINAL_RA
 
 LEAKY_RANKS = statement(*_LEAKY, ranking(tolerance=30), _FINAL_RANKS)
 
-EARLY_STOPPED_RANKS = statement(REPAIRED_TABLE, ranking(tolerance=10, max_iterations=5), _FINAL_RANKS)
+EARLY_STOPPED_RANKS = statement(
+    REPAIRED_TABLE, ranking(tolerance=10, max_iterations=5), _FINAL_RANKS
+)
 
 RESUME_RANKING = statement(
     REPAIRED_TABLE,
@@ -46,7 +48,9 @@ WARM_START_RANKS = statement(
     REPAIRED_TABLE,
     NODES,
     LATEST_SCORES,
-    "starts AS (SELECT node, coalesce(score, 1) AS start_rank FROM nodes LEFT JOIN scores USING (node))",
+    """starts AS (
+           SELECT node, coalesce(score, 1) AS start_rank
+           FROM nodes LEFT JOIN scores USING (node))""",
     ranking(start="SELECT 0, node, start_rank FROM starts"),
     "SELECT node, start_rank, rank, rounds FROM ranks JOIN starts USING (node)",
 )

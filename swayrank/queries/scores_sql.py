@@ -38,7 +38,9 @@ TOP_RANKS_PER_RUN = statement(
 
 TOPIC_LEADERS = statement(
     LATEST_SCORES,
-    "listed AS (SELECT DISTINCT node, handle, lower(trim(unnest(topics), ' ')) AS topic FROM accounts)",
+    """listed AS (
+           SELECT DISTINCT node, handle, lower(trim(unnest(topics), ' ')) AS topic
+           FROM accounts)""",
     """SELECT topic,
               (row_number() OVER (PARTITION BY topic ORDER BY score DESC, node))::INT AS position,
               node, handle, score

@@ -15,9 +15,12 @@ sent AS (
     SELECT src, dst, score / count(*) OVER (PARTITION BY src) AS contribution
     FROM graph JOIN scores ON node = src)"""
 
+_MASSES = "masses AS (SELECT dst AS node, sum(contribution) AS mass FROM sent GROUP BY dst)"
+
 _MOVES = """
 aged AS (
-    SELECT DISTINCT node, score, dense_rank() OVER (ORDER BY run_date DESC) AS age FROM past_scores),
+    SELECT DISTINCT node, score, dense_rank() OVER (ORDER BY run_date DESC) AS age
+    FROM past_scores),
 moves AS (
     SELECT node, old.score AS old_score, new.score AS new_score, abs(new.score - old.score) AS delta
     FROM aged AS old JOIN aged AS new USING (node) WHERE old.age = 2 AND new.age = 1)"""
@@ -35,18 +38,17 @@ TRANSITION_EDGES = statement(
        FROM sized GROUP BY src, dst, out_degree""",
 )
 
-INITIAL_RANKS = statement(REPAIRED_TABLE, "SELECT DISTINCT src AS node, 1::DOUBLE AS rank FROM graph")
+INITIAL_RANKS = statement(
+    REPAIRED_TABLE, "SELECT DISTINCT src AS node, 1::DOUBLE AS rank FROM graph"
+)
 
 CONTRIBUTIONS = statement(_SENT, "SELECT * FROM sent")
 
-INCOMING_MASS = statement(_SENT, "SELECT dst AS node, sum(contribution) AS mass FROM sent GROUP BY dst")
+INCOMING_MASS = statement(_SENT, _MASSES, "SELECT * FROM masses")
 
 APPLY_DAMPING = statement(REPAIRED_TABLE, ranking(max_iterations=1), "SELECT node, rank FROM ranks")
 
-RANK_STEP = statement(
-    _SENT,
-    "SELECT dst AS node, sum(contribution) AS mass, 0.15 + 0.85 * mass AS rank FROM sent GROUP BY dst",
-)
+RANK_STEP = statement(_SENT, _MASSES, "SELECT *, 0.15 + 0.85 * mass AS rank FROM masses")
 
 RANK_DELTAS = statement(_MOVES, "SELECT * FROM moves")
 
@@ -55,7 +57,8 @@ MAX_DELTA = statement(_MOVES, "SELECT max(delta) AS max_delta FROM moves")
 TOP_RANK_CONTRIBUTORS = statement(
     _SENT,
     """SELECT dst AS node,
-              (row_number() OVER (PARTITION BY dst ORDER BY contribution DESC, src))::INT AS position,
+              (row_number() OVER (PARTITION BY dst
+                                  ORDER BY contribution DESC, src))::INT AS position,
               src AS sender, contribution,
               contribution / sum(contribution) OVER (PARTITION BY dst) AS share
        FROM sent QUALIFY position <= 3""",

@@ -54,8 +54,9 @@ TRENDING_ACCOUNTS = statement(
 FOLLOW_BURSTS = statement(
     EVENTS,
     """gaps AS (
-           SELECT *, happened_at - lag(happened_at) OVER (PARTITION BY src ORDER BY happened_at) AS gap
-           FROM changes WHERE is_follow)""",
+           SELECT *, happened_at - lag(happened_at) OVER in_order AS gap
+           FROM changes WHERE is_follow
+           WINDOW in_order AS (PARTITION BY src ORDER BY happened_at))""",
     """sessions AS (
            SELECT *, count(*) FILTER (gap > INTERVAL 5 MINUTES)
                      OVER (PARTITION BY src ORDER BY happened_at) AS session_no
@@ -72,5 +73,6 @@ FOLLOW_BACKS = statement(
               b.event_id AS answer_id, b.happened_at AS answered_at
        FROM follows AS a JOIN follows AS b ON b.src = a.dst AND b.dst = a.src
        WHERE b.happened_at > a.happened_at AND b.happened_at <= a.happened_at + INTERVAL 168 HOURS
-       QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY b.happened_at, b.event_id) = 1""",
+       QUALIFY 1 = row_number() OVER (
+           PARTITION BY a.event_id ORDER BY b.happened_at, b.event_id)""",
 )

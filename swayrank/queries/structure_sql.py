@@ -59,7 +59,8 @@ FOLLOW_SUGGESTIONS = statement(
            FROM edges AS a JOIN edges AS b ON b.src = a.dst WHERE a.src <> b.dst GROUP BY ALL)""",
     """SELECT src AS node,
               (row_number() OVER (PARTITION BY src
-                                  ORDER BY n_paths DESC, score DESC NULLS LAST, dst))::INT AS position,
+                                  ORDER BY n_paths DESC, score DESC NULLS LAST, dst))::INT
+              AS position,
               dst AS candidate, n_paths
        FROM paths ANTI JOIN edges USING (src, dst) LEFT JOIN scores ON scores.node = dst
        QUALIFY position <= 10""",

@@ -15,9 +15,8 @@ class EdgeFileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edges = KeyedTable(
-            spark, f"{folder}/edges", "src long, dst long, copies long, n_files long", ["src", "dst"]
-        )
+        schema = "src long, dst long, copies long, n_files long"
+        self.edges = KeyedTable(spark, f"{folder}/edges", schema, ["src", "dst"])
         self.rejected = LogTable(
             spark, f"{folder}/rejected", "file_name string, line_text string, reason string"
         )

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swayrank.functions.clock import shifted
 from swayrank.operators.changes import CHANGE_SCHEMA, edge_changes
-from swayrank.plans.workspace import materialize, scratch_scope
+from swayrank.plans.workspace import scratch_scope
 from swayrank.sources.stored_tables import LogTable
 
 
@@ -66,10 +66,13 @@ class EventJob(StreamJob):
         """Bring the tables up to date with events not seen before."""
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = materialize(self.relevant(edge_changes(rows)).distinct())
+        arrived = self.relevant(edge_changes(rows))
         lowest, highest = arrived.agg(F.min("event_id"), F.max("event_id")).first()
         seen = self._events.read(before=batch).where(F.col("event_id").between(lowest, highest))
-        self._events.append(batch, arrived.join(seen, "event_id", "anti"))
+        # Unlike an anti join, grouping merges the copies of an event before they are shuffled.
+        marked = arrived.selectExpr("*", "true AS is_new").union(seen.selectExpr("*", "false"))
+        once = marked.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new"))
+        self._events.append(batch, once.where("is_new"))
         self.update(self._events.written_by(batch), batch)
 
     def events_between(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:

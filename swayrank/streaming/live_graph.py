@@ -10,7 +10,7 @@ from swayrank.graph import Graph
 from swayrank.jobs.edge_store import EdgeStore
 from swayrank.operators.changes import edge_changes
 from swayrank.operators.pagerank import SIMPLE, RankSettings, pagerank
-from swayrank.plans.workspace import materialize
+from swayrank.plans.workspace import materialize, no_rows
 from swayrank.sources.records import RANK_SCHEMA, read_records, write_ranks
 from swayrank.sources.stored_tables import KeyedTable
 from swayrank.sources.versions import VersionedFolder
@@ -81,7 +81,7 @@ class RankRefresh(LiveGraphJob):
             return
         edges = materialize(self.store.edges().select("src", "dst", F.lit(1).alias("copies")))
         if edges.isEmpty():
-            ranks = self.spark.createDataFrame([], RANK_SCHEMA)
+            ranks = no_rows(self.spark, RANK_SCHEMA)
         else:
             ranks = pagerank(Graph(edges), self._settings).ranks
         with self._published.commit(batch) as folder:

@@ -25,7 +25,7 @@ from swayrank.streaming.job import EventJob
 class HourlyChanges(EventJob):
     """Follows and unfollows per UTC hour. Events logged too long after the fact are set aside."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=24)):
+    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(days=1)):
         super().__init__(spark, folder)
         self._max_delay = max_delay
         schema = "hour_start timestamp, n_follows long, n_unfollows long, n_late long"
@@ -35,7 +35,8 @@ class HourlyChanges(EventJob):
     def update(self, fresh: DataFrame, batch: int) -> None:
         is_late = F.col("logged_at") > shifted("happened_at", self._max_delay)
         self.late_events.append(batch, fresh.where(is_late))
-        amounts = fresh.groupBy(floor_to("happened_at", timedelta(hours=1)).alias("hour_start")).agg(
+        hour_start = floor_to("happened_at", timedelta(hours=1)).alias("hour_start")
+        amounts = fresh.groupBy(hour_start).agg(
             F.count_if(~is_late & F.col("is_follow")).alias("n_follows"),
             F.count_if(~is_late & ~F.col("is_follow")).alias("n_unfollows"),
             F.count_if(is_late).alias("n_late"),
@@ -106,7 +107,9 @@ class FollowBursts(EventJob):
     ):
         super().__init__(spark, folder)
         self._gap, self._min_follows = gap, min_follows
-        schema = "src long, started_at timestamp, ended_at timestamp, n_follows long, n_targets long"
+        schema = (
+            "src long, started_at timestamp, ended_at timestamp, n_follows long, n_targets long"
+        )
         self.bursts = KeyedTable(spark, f"{folder}/bursts", schema, ["src", "started_at"])
 
     def relevant(self, changes: DataFrame) -> DataFrame:
@@ -131,9 +134,11 @@ class FollowBursts(EventJob):
             .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         )
         nearby = self.events_between(stretches, F.col("since"), F.col("until"))
-        events = lookup_join(nearby, stretches, ["src"]).where("happened_at BETWEEN since AND until")
+        in_stretch = F.col("happened_at").between(F.col("since"), F.col("until"))
+        events = lookup_join(nearby, stretches, ["src"]).where(in_stretch)
         found = materialize(follow_bursts(events, self._gap, self._min_follows))
-        self.bursts.upsert(batch, found, removed=outdated.join(found, ["src", "started_at"], "anti"))
+        absorbed = outdated.join(found, ["src", "started_at"], "anti")
+        self.bursts.upsert(batch, found, removed=absorbed)
 
 
 class FollowBacks(EventJob):

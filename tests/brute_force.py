@@ -30,9 +30,10 @@ def successors(edges: Edges) -> dict[int, set[int]]:
 def distances(following: dict[int, set[int]], source: int) -> dict[int, int]:
     found, queue = {source: 0}, [source]
     for node in queue:
-        for other in following[node] - found.keys():
-            found[other] = found[node] + 1
-            queue.append(other)
+        for other in following[node]:
+            if other not in found:
+                found[other] = found[node] + 1
+                queue.append(other)
     return found
 
 
@@ -51,7 +52,9 @@ def ranks_after(edges: Edges, iterations: int, keep_nodes: bool = False) -> dict
 def strong_components(edges: Edges) -> list[tuple[int, int, int, bool]]:
     following = successors(edges)
     reached = {node: distances(following, node).keys() for node in nodes_of(edges)}
-    groups = {frozenset(other for other in reached[node] if node in reached[other]) for node in reached}
+    groups = {
+        frozenset(other for other in reached[node] if node in reached[other]) for node in reached
+    }
     rows = []
     for group in groups:
         kinds = {(src in group, dst in group) for src, dst in edges}

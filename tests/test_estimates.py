@@ -31,14 +31,16 @@ def test_crawl_sizes_are_within_five_percent(spark, dataset):
 
 
 def test_quantiles_are_scores_near_the_right_place(spark, dataset):
-    ordered = "SELECT run_date, list(score ORDER BY score) FROM (SELECT DISTINCT * FROM past_scores)"
-    runs = dict(sql_rows(dataset, f"{ordered} GROUP BY run_date"))
+    ordered = """SELECT run_date, list(score ORDER BY score)
+                 FROM (SELECT DISTINCT * FROM past_scores) GROUP BY run_date"""
+    runs = dict(sql_rows(dataset, ordered))
     estimates = rows_of(scores.approx_score_quantiles(spark, dataset))
     assert len(estimates) == 6 * len(runs)
     for run_date, per_mille, estimate in estimates:
         run = runs[run_date]
         target, slack = per_mille / 1000 * len(run), 0.0002 * len(run) + 1
-        assert estimate in {score for place, score in enumerate(run, 1) if abs(place - target) <= slack}
+        near = {score for place, score in enumerate(run, 1) if abs(place - target) <= slack}
+        assert estimate in near
 
 
 def test_every_heavy_node_and_no_light_one_is_reported(spark, dataset):
@@ -61,7 +63,8 @@ def test_converged_ranks_are_close_to_the_limit(spark, odd_dataset):
 def test_audiences_are_within_ten_percent(spark, odd_dataset):
     edges = edges_in(odd_dataset)
     followers = brute_force.successors(brute_force.reversed_edges(edges))
-    estimates = {row[:2]: row[2] for row in rows_of(structure.approx_audience_reach(spark, odd_dataset))}
+    reach = structure.approx_audience_reach(spark, odd_dataset)
+    estimates = {row[:2]: row[2] for row in rows_of(reach)}
     assert len(estimates) == 4 * len(brute_force.nodes_of(edges))
     for node in brute_force.nodes_of(edges):
         distances = brute_force.distances(followers, node).values()

@@ -135,9 +135,9 @@ def test_a_ranking_resumes_from_its_last_complete_iteration(spark, tmp_path):
     stored = set(tmp_path.iterdir())
     assert ResumableRanking(graph_of(spark, edges[::-1]), folder, settings).run()[1:] == (4, True)
     assert set(tmp_path.iterdir()) == stored
-    for other in (ResumableRanking(graph, folder), ResumableRanking(graph_of(spark, SAMPLE), folder, settings)):
+    for other_graph, other_settings in ((graph, MULTIGRAPH), (graph_of(spark, SAMPLE), settings)):
         with pytest.raises(ValueError, match="holds a ranking of"):
-            other.run()
+            ResumableRanking(other_graph, folder, other_settings).run()
 
 
 def test_late_and_repeated_changes_never_undo_newer_ones(spark, tmp_path):

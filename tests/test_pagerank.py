@@ -3,7 +3,16 @@
 import pytest
 from hypothesis import given, settings, strategies
 
-from swayrank import LEAKY, MULTIGRAPH, SIMPLE, NoCommonNodes, RankSettings, StopRule, pagerank, top_k
+from swayrank import (
+    LEAKY,
+    MULTIGRAPH,
+    SIMPLE,
+    NoCommonNodes,
+    RankSettings,
+    StopRule,
+    pagerank,
+    top_k,
+)
 from swayrank.operators.comparisons import reset_sweep
 from tests import brute_force
 from tests.support import SAMPLE, graph_of, rows_of
@@ -61,7 +70,8 @@ def test_a_change_equal_to_the_tolerance_does_not_stop_the_run(spark):
 
 
 def test_history_shows_nodes_vanishing_one_per_iteration(spark):
-    result = pagerank(graph_of(spark, CHAIN), RankSettings(stop=StopRule(None, 2)), keep_history=True)
+    twice = RankSettings(stop=StopRule(None, 2))
+    result = pagerank(graph_of(spark, CHAIN), twice, keep_history=True)
     assert rows_of(result.history.groupBy("iteration").min("node")) == [(0, 1), (1, 2), (2, 3)]
     assert [row[:2] for row in rows_of(result.log)] == [(1, 4), (2, 3)]
 
@@ -99,5 +109,6 @@ _NODES = strategies.integers(-3, 4)
 def test_any_graph_ranks_as_defined(spark, edges, dedup, backlinks):
     prepared = list(set(edges)) if dedup else edges
     prepared = brute_force.with_backlinks(prepared) if backlinks else prepared
-    result = pagerank(graph_of(spark, edges), RankSettings(dedup, backlinks, stop=StopRule(None, 3)))
+    profile = RankSettings(dedup, backlinks, stop=StopRule(None, 3))
+    result = pagerank(graph_of(spark, edges), profile)
     assert dict(rows_of(result.ranks)) == pytest.approx(brute_force.ranks_after(prepared, 3))

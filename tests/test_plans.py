@@ -68,8 +68,10 @@ def test_running_aggregates_cross_slices(as_if_large, skewed, build):
     value = F.when(F.col("id") % 4 > 0, F.hash("id").cast("long"))
     ordered = build(skewed, ["key"], [F.desc("id")])
     scanned = ordered.sum_before("total", value).min_before("least", value).rows
-    before = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
-    expected = skewed.select("id", F.zeroifnull(F.sum(value).over(before)), F.min(value).over(before))
+    in_order = Window.partitionBy("key").orderBy(F.desc("id"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    total, least = F.sum(value).over(before), F.min(value).over(before)
+    expected = skewed.select("id", F.zeroifnull(total), least)
     assert rows_of(scanned.select("id", "total", "least")) == rows_of(expected)
 
 

@@ -43,7 +43,8 @@ def test_a_log_takes_each_batch_once_across_compaction(spark, tmp_path):
 def test_the_latest_write_of_a_key_wins(spark, tmp_path, compact_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every)
     table.upsert(1, frame(spark, [(1, 10), (2, 20), (3, 30), (4, 40)], SCHEMA))
-    table.upsert(2, frame(spark, [(1, None)], SCHEMA), removed=frame(spark, [(2,), (3,)], "key long"))
+    removed = frame(spark, [(2,), (3,)], "key long")
+    table.upsert(2, frame(spark, [(1, None)], SCHEMA), removed)
     table.upsert(3, frame(spark, [(3, 31)], SCHEMA))
     assert rows_of(table.read()) == [(1, None), (3, 31), (4, 40)]
     assert rows_of(table.matching(frame(spark, [(3,), (4,)], "key long"), before=3)) == [(4, 40)]

@@ -107,7 +107,8 @@ def test_hourly_counts_and_late_events_ignore_redelivery(spark, deliver, state):
 
 
 def test_a_node_outside_the_top_keeps_its_earlier_followers(spark, deliver, state):
-    job = TrendingAccounts(spark, state, k=1).catch_up(deliver(follow(1, 1, 8, 0), follow(2, 1, 9, 0)))
+    job = TrendingAccounts(spark, state, k=1)
+    job.catch_up(deliver(follow(1, 1, 8, 0), follow(2, 1, 9, 0)))
     catch_up_despite_stops(job, deliver(follow(3, 1, 8, 1), follow(4, 2, 9, DAY - 1)), "leaders")
     leaders = {start: (node, count) for start, _, node, count in rows_of(job.leaders.read())}
     assert len(leaders) == 7
@@ -118,7 +119,7 @@ def test_a_late_follow_unites_sessions(spark, deliver, state, low_hot_threshold)
     short, long, apart = (0, 5), range(15, 100, 5), (200, 200, 201)
     minutes = [*short, *long, *apart]
     job = FollowBursts(spark, state, min_follows=3)
-    job.catch_up(deliver(*(follow(index, 1, index % 4, time) for index, time in enumerate(minutes))))
+    job.catch_up(deliver(*(follow(i, 1, i % 4, time) for i, time in enumerate(minutes))))
     assert rows_of(job.bursts.read()) == [(1, at(15), at(95), 17, 4), (1, at(200), at(201), 3, 3)]
     catch_up_despite_stops(job, deliver(follow(99, 1, 7, 10, delay=9 * DAY)), "bursts")
     assert rows_of(job.bursts.read()) == [(1, at(0), at(95), 20, 5), (1, at(200), at(201), 3, 3)]
@@ -129,4 +130,7 @@ def test_answers_may_arrive_first_or_be_overtaken(spark, deliver, state, low_hot
     assert rows_of(job.matches.read()) == [(1, 1, 2, at(10), 9, at(50))]
     stream = deliver(follow(2, 1, 2, 30), follow(6, 2, 1, 30), follow(5, 2, 1, 30))
     catch_up_despite_stops(job, stream, "matches")
-    assert rows_of(job.matches.read()) == [(1, 1, 2, at(10), 5, at(30)), (2, 1, 2, at(30), 9, at(50))]
+    assert rows_of(job.matches.read()) == [
+        (1, 1, 2, at(10), 5, at(30)),
+        (2, 1, 2, at(30), 9, at(50)),
+    ]

@@ -61,10 +61,18 @@ def test_strong_components(spark, odd_dataset):
 def test_a_long_ring_is_closed_in_few_steps(spark, steps_taken):
     ring = [*pairwise(range(1_000)), (999, 0), (-1, 0)]
     result = strong_components(graph_of(spark, ring))
-    assert rows_of(result) == [(-1, -1, 1, False), *((node, 0, 1_000, True) for node in range(1_000))]
+    trap = [(node, 0, 1_000, True) for node in range(1_000)]
+    assert rows_of(result) == [(-1, -1, 1, False), *trap]
     assert len(steps_taken) < 40
 
 
+def test_a_long_chain_of_friends_is_one_strong_component(spark, steps_taken):
+    chain = list(pairwise(range(300)))
+    result = strong_components(graph_of(spark, chain + brute_force.reversed_edges(chain)))
+    assert rows_of(result) == [(node, 0, 300, False) for node in range(300)]
+    assert len(steps_taken) < 20
+
+
 def test_core_numbers(spark, odd_dataset):
     expected = brute_force.core_numbers(edges_in(odd_dataset))
     assert dict(rows_of(structure.core_numbers(spark, odd_dataset))) == expected
@@ -123,7 +131,8 @@ def test_a_shared_celebrity_does_not_merge_communities(spark, low_hot_threshold)
     ranks = frame(spark, [(3, 2.0), (5, 2.0), (1, 0.5), (14, 1.0)], RANK_SCHEMA)
     found = {row.node: row for row in find_communities(graph_of(spark, edges), ranks).collect()}
     for circle, leader in zip(circles, (3, 14, 20)):
-        assert {(found[node].community, found[node].leader) for node in circle} == {(circle[0], leader)}
+        named = {(found[node].community, found[node].leader) for node in circle}
+        assert named == {(circle[0], leader)}
     assert tuple(found[77]) == (77, 77, 1, 77, None)
 
 
