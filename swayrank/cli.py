@@ -12,6 +12,7 @@ from swayrank.jobs.ingest import convert_dumps, load_edge_files
 from swayrank.jobs.publish import export_graph, publish_ranks
 from swayrank.jobs.rank_files import compare_edge_files, load_graph, rank_edge_files
 from swayrank.jobs.resumable import ResumableRanking
+from swayrank.operators.leaderboards import top_per_iteration
 from swayrank.operators.pagerank import PROFILES, RankSettings
 from swayrank.plans.workspace import scratch_scope
 from swayrank.queries.catalog import all_queries
@@ -52,8 +53,6 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
             args.settings = _settings(args)
         except ValueError as error:
             parser.error(str(error))
-    if args.command == "rank" and args.debug and not args.output:
-        parser.error("--debug needs --output for the ranks of every iteration")
     if "seed" in args and args.seed and not issubclass(STREAM_JOBS[args.job], LiveGraphJob):
         parser.error(f"the {args.job} job takes no --seed")
     return args
@@ -70,6 +69,10 @@ def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
         strict=args.strict,
         debug=args.debug,
     )
+    if args.debug:
+        leaders = top_per_iteration(ranking.result.history, args.top)
+        for row in leaders.orderBy("iteration", "position").collect():
+            print(f"iteration {row.iteration}:", row.node, row.rank)
     for node, rank in ranking.best():
         print(node, rank)
 
@@ -152,7 +155,11 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     rank = add("rank", _rank, _ranking_options, _top_option, _strict_option, needs_output=False)
-    rank.add_argument("--debug", action="store_true", help="write the ranks of every iteration")
+    rank.add_argument(
+        "--debug",
+        action="store_true",
+        help="print the best nodes of every iteration, and write all its ranks to --output",
+    )
     compare = add(
         "compare", _compare, _ranking_options, _top_option, _strict_option, needs_output=False
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swayrank.plans.ordering import OrderedGroups, top_rows
+from swayrank.plans.ordering import OrderedGroups, top_per_group, top_rows
 
 TIE_TOLERANCE = 1e-9
 """Ranks this close count as equal, since the order of a floating-point sum is not fixed."""
@@ -28,3 +28,8 @@ def top_k(ranks: DataFrame, k: int = 10, tie_tolerance: float = TIE_TOLERANCE) -
     contenders = ranks.where(rank >= min(best, default=0.0) - tie_tolerance)
     tiered = contenders.withColumn("tier", F.array_max(ties))
     return top_rows(tiered, [F.desc("tier"), "node"], k).select("position", "node", "rank")
+
+
+def top_per_iteration(history: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best nodes of every vector in a ranking's history, with their ``position``."""
+    return top_per_group(history, ["iteration"], [F.desc("rank"), "node"], k)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from swayrank.plans.settings import HOT_KEY_ROWS, overridden
 from tests.datasets import write_with_odd_rows
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +18,10 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Short plans over a few rows run faster without the optimising compiler or large pages.
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

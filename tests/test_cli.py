@@ -38,7 +38,6 @@ def test_arguments_choose_the_settings(arguments, expected):
         "rank in 10 five",
         "rank in 10 0",
         "rank in --reset 2",
-        "rank in --debug",
         "stream in hourly --output out --seed edges",
         "query in unknown",
     ],
@@ -53,6 +52,12 @@ def test_rank_prints_the_best_nodes_first(spark, files, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["4", "2", "3"]
 
 
+def test_debug_prints_every_iteration(spark, files, capsys):
+    main(["rank", files, "0.001", "1", "--top", "1", "--debug"])
+    lines = [line.rsplit(" ", 1)[0] for line in capsys.readouterr().out.splitlines()]
+    assert lines == ["iteration 0: 1", "iteration 1: 4", "4"]
+
+
 def test_stats_prints_the_counts(spark, files, capsys):
     main(["stats", files, "--strict"])
     assert {"n_nodes 5", "n_edges 8", "n_sinks 1"} < set(capsys.readouterr().out.splitlines())
