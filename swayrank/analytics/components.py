@@ -1,26 +1,18 @@
-"""Connected components over paths of any length.
+"""Connected components over paths of any length."""
 
-Both algorithms label nodes with a hash of their id, which gives each phase a fresh random order.
-``xxhash64`` maps 64-bit integers one to one, so the labels of a phase never collide.
-"""
-
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swayrank.analytics.cycles import find_cycles
 from swayrank.graph import Graph
 from swayrank.operators.contraction import contract, final_labels
 from swayrank.operators.edges import both_directions, distinct_edges, drop_self_loops, mutual_pairs
 from swayrank.operators.nodes import all_nodes
-from swayrank.plans.loops import Links, Loop, graph_loop, with_received
+from swayrank.plans.loops import graph_loop
 from swayrank.plans.skew import lookup_join
-from swayrank.plans.workspace import materialize, no_rows
+from swayrank.plans.workspace import materialize
 
 _MERGE_RADIUS = 4
-_STEPS_BEFORE_JUMPING = 6
-_LOWEST_LABEL = -(2**63)
-_IS_LOOSE = "(n_in = 0 OR n_out = 0)"
 
 
 def weak_components(graph: Graph) -> DataFrame:
@@ -52,7 +44,7 @@ def strong_components(graph: Graph) -> DataFrame:
         .join(friends, "node", "left")
         .select("node", F.coalesce("component", "node").alias("label"))
     )
-    cycles = _find_cycles(drop_self_loops(contract(graph, merge))).toDF("label", "phase", "cycle")
+    cycles = find_cycles(drop_self_loops(contract(graph, merge))).toDF("label", "phase", "cycle")
     labelled = lookup_join(merge, cycles, ["label"], "left").selectExpr(
         "node", "ifnull(phase, -1) AS level", "ifnull(cycle, label) AS label"
     )
@@ -70,6 +62,7 @@ def _named_components(labelled: DataFrame) -> DataFrame:
 
 
 def _lowest_label_nearby(graph: Graph) -> DataFrame:
+    """Labels are hashes of ids. ``xxhash64`` maps 64-bit integers one to one, so none collide."""
     with graph_loop(graph, work_per_edge=2) as loop:
         links = loop.lay_out(both_directions(distinct_edges(graph)))
         labels = links.graph.edges.groupBy(F.col("src").alias("node")).agg(
@@ -80,87 +73,6 @@ def _lowest_label_nearby(graph: Graph) -> DataFrame:
         return loop.advance(labels).rows
 
 
-def _find_cycles(graph: Graph) -> DataFrame:
-    """A ``phase`` and ``label`` that name the strong component of each ``node`` on a cycle.
-
-    In each phase every node learns the lowest label among the nodes that reach it and among those
-    it reaches. If the two agree, it is in that node's component. An edge whose ends disagree on
-    either lies between components and is dropped before the next phase. Meanwhile, nodes that have
-    run out of incoming or outgoing edges are peeled off, as no cycle passes through them.
-    """
-    settled = no_rows(graph.spark, "node long, phase int, label long")
-    agree = F.col("upstream") == F.col("downstream")
-    for phase in itertools.count():
-        if graph.edges.isEmpty():
-            return settled
-        labels = _lowest_labels_on_cycles(graph, phase)
-        settled = settled.union(labels.where(agree).select("node", F.lit(phase), "upstream"))
-        graph = _edges_between_equals(graph, labels.where(~agree))
-
-
-def _lowest_labels_on_cycles(graph: Graph, phase: int) -> DataFrame:
-    """The lowest label ``upstream`` and ``downstream`` of each node that was not peeled off."""
-    shuffled = F.xxhash64(F.lit(phase), "node")
-    best_linked = F.max_by(shuffled, F.least("n_in", "n_out")).alias("best_linked")
-    n_changed = F.count_if("changed").alias("n_changed")
-    with graph_loop(graph, work_per_edge=2) as loop:
-        links = loop.lay_out(both_directions(graph, marker="along"))
-        degrees = links.graph.edges.groupBy(F.col("src").alias("node")).agg(
-            F.count_if("along").alias("n_out"), F.count_if(~F.col("along")).alias("n_in")
-        )
-        saved = loop.advance(degrees, best_linked)
-        # The best-linked node gets the lowest label of all, so a giant component settles at once.
-        own = shuffled.bitwiseXOR(saved.measured["best_linked"] ^ _LOWEST_LABEL)
-        state = saved.rows.withColumns(
-            {"upstream": own, "downstream": own, "changed": F.lit(True), "peeled": F.lit(False)}
-        )
-        for step in itertools.count(1):
-            saved = loop.advance(_spread_and_peel(links, state), n_changed)
-            state = saved.rows
-            if not saved.measured["n_changed"]:
-                return state.where(f"NOT {_IS_LOOSE}").select("node", "upstream", "downstream")
-            if step >= _STEPS_BEFORE_JUMPING:
-                state = _jump(loop, state, own)
-
-
-def _spread_and_peel(links: Links, state: DataFrame) -> DataFrame:
-    """Pass changed labels on by one edge, and take away the edges of nodes that are now loose."""
-    leaves = F.expr(f"{_IS_LOOSE} AND NOT peeled")
-    senders = state.withColumn("leaves", leaves).where("changed OR leaves")
-    is_lower = "(from_upstream < upstream OR from_downstream < downstream) IS TRUE"
-    news = (
-        "min(if(along, upstream, NULL)) AS from_upstream",
-        "min(if(along, NULL, downstream)) AS from_downstream",
-        "count_if(leaves AND along) AS lost_in",
-        "count_if(leaves AND NOT along) AS lost_out",
-    )
-    return with_received(state, links.gather(senders, *map(F.expr, news))).selectExpr(
-        "node",
-        "least(upstream, from_upstream) AS upstream",
-        "least(downstream, from_downstream) AS downstream",
-        f"{is_lower} AND NOT {_IS_LOOSE} AS changed",
-        "n_in - ifnull(lost_in, 0) AS n_in",
-        "n_out - ifnull(lost_out, 0) AS n_out",
-        f"{_IS_LOOSE} AS peeled",
-    )
-
-
-def _jump(loop: Loop, state: DataFrame, own: Column) -> DataFrame:
-    """Pass what a node has learned to all that carry its label, however far away they are."""
-    jumped = state
-    for side in ("upstream", "downstream"):
-        news = state.where(F.col(side) < own).select(own.alias(side), F.col(side).alias("lower"))
-        changes = {side: F.least(side, "lower"), "changed": F.col("changed") | F.isnotnull("lower")}
-        jumped = loop.look_up(jumped, news, side).withColumns(changes).drop("lower")
-    return jumped
-
-
-def _edges_between_equals(graph: Graph, labels: DataFrame) -> Graph:
-    labelled = graph.attach_to_both_ends(labels).edges
-    equal = labelled.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-    return Graph(materialize(equal.select("src", "dst")))
-
-
 def _traps(graph: Graph, components: DataFrame) -> DataFrame:
     ends = graph.attach_to_both_ends(components.select("node", "component")).edges.selectExpr(
         "src_component = dst_component AS inside",

@@ -66,6 +66,13 @@ def test_a_long_ring_is_closed_in_few_steps(spark, steps_taken):
     assert len(steps_taken) < 40
 
 
+def test_a_long_path_between_rings_takes_few_steps(spark, steps_taken):
+    edges = [*pairwise(range(900)), (299, 0), (899, 600)]
+    result = strong_components(graph_of(spark, edges))
+    assert rows_of(result) == brute_force.strong_components(edges)
+    assert len(steps_taken) < 120
+
+
 def test_a_long_chain_of_friends_is_one_strong_component(spark, steps_taken):
     chain = list(pairwise(range(300)))
     result = strong_components(graph_of(spark, chain + brute_force.reversed_edges(chain)))
