@@ -1,7 +1,6 @@
 """A ranking that stores its progress, so that a new process can finish what another began."""
 
-from contextlib import suppress
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,10 +21,6 @@ class Progress(NamedTuple):
     finished: bool
 
 
-class _Paused(Exception):
-    """Ends a run early, once its last iteration is stored."""
-
-
 class ResumableRanking:
     """Stores the ranks after every iteration as a version numbered by that iteration."""
 
@@ -54,26 +49,21 @@ class ResumableRanking:
 
     def run(self, pause_after: int | None = None) -> Progress:
         """Continue to the end, or until iteration ``pause_after`` is stored."""
+        stop = self._settings.stop
+        if pause_after is not None:
+            stop = replace(stop, max_iterations=min(pause_after, stop.max_iterations))
         earlier = self.progress()
-        done = earlier.iterations if earlier else 0
-        if earlier and (earlier.finished or (pause_after is not None and done >= pause_after)):
+        if earlier and (earlier.finished or earlier.iterations >= stop.max_iterations):
             return earlier
         lane = self._settings.lane(start=F.col("rank") if earlier else None)
-
-        def store(ranks: DataFrame, steps: dict[str, Step]) -> None:
-            self._store(ranks, steps[lane.name])
-            if steps[lane.name].iteration == pause_after:
-                raise _Paused
-
-        with suppress(_Paused):
-            rank_lanes(
-                self._settings.prepare(self._graph),
-                [lane],
-                self._settings.stop,
-                node_values=earlier.ranks if earlier else None,
-                iterations_done=done,
-                after_iteration=store,
-            )
+        rank_lanes(
+            self._settings.prepare(self._graph),
+            [lane],
+            stop,
+            node_values=earlier.ranks if earlier else None,
+            iterations_done=earlier.iterations if earlier else 0,
+            after_iteration=lambda ranks, steps: self._store(ranks, steps[lane.name]),
+        )
         return self.progress()
 
     def _store(self, ranks: DataFrame, step: Step) -> None:

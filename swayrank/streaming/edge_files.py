@@ -32,7 +32,12 @@ class EdgeFileIngest(StreamJob):
         self._sightings.append(batch, valid.groupBy(*keys).agg(F.count("*").alias("copies")))
 
         arrived = self._sightings.written_by(batch)
-        earlier = self._sightings.read(before=batch).join(arrived, keys, "semi")
+        names = arrived.agg(F.min("file_name"), F.max("file_name")).first()
+        earlier = (
+            self._sightings.read(before=batch)
+            .where(F.col("file_name").between(*names))
+            .join(arrived, keys, "semi")
+        )
         per_file = (
             arrived.unionByName(earlier.select(*keys), allowMissingColumns=True)
             .groupBy(*keys)

@@ -7,6 +7,7 @@ from swayrank import (
     LEAKY,
     MULTIGRAPH,
     SIMPLE,
+    Graph,
     NoCommonNodes,
     RankSettings,
     StopRule,
@@ -64,6 +65,20 @@ def test_the_sample_graph_converges(spark):
     assert ranks == pytest.approx((1.549287, 0.916007, 0.916007, 0.848406, 0.770293), abs=1e-6)
 
 
+def test_customers_and_parts_rank_like_any_other_graph(spark, data_root):
+    orders, items = (
+        spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("orders", "lineitem")
+    )
+    purchases = (
+        items.where("l_quantity <= 5")
+        .join(orders, orders.o_orderkey == items.l_orderkey)
+        .selectExpr("o_custkey AS src", "if(l_linenumber = 1, l_partkey % 3, l_partkey) AS dst")
+    )
+    result = pagerank(Graph.from_table(purchases), MULTIGRAPH)
+    assert (result.iterations, result.ranks.count()) == (3, 1913)
+    assert rows_of(top_k(result.ranks, k=1)) == [(1, 0, pytest.approx(107.407129, abs=1e-6))]
+
+
 def test_a_change_equal_to_the_tolerance_does_not_stop_the_run(spark):
     result = pagerank(graph_of(spark, CYCLE), RankSettings(stop=StopRule(0.0, 2)))
     assert (result.iterations, result.converged) == (2, False)
