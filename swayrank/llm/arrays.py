@@ -7,7 +7,7 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -20,20 +20,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every ``data[start:end]``, reading eight bytes at a time."""
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each span, or all of a shorter one, as a little-endian integer."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return eight_from[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every ``data[start:end]``, reading eight bytes at a time."""
     lengths = ends - starts
-    hashes = scramble(eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = scramble(leading_bytes(data, starts, lengths))
 
     longer = np.flatnonzero(lengths > 8)
     n_more = (lengths[longer] - 1) >> 3
-    skipped = 8 * ranges(1, n_more)
-    pieces = eight_from[np.repeat(starts[longer], n_more) + skipped]
-    pieces &= _LOW_BYTES[np.minimum(np.repeat(lengths[longer], n_more) - skipped, 8)]
-    placed = scramble(scramble(pieces) + skipped.view(np.uint64))
-    np.add.at(hashes, np.repeat(longer, n_more), placed)
+    span, skipped = np.repeat(longer, n_more), 8 * ranges(1, n_more)
+    pieces = leading_bytes(data, starts[span] + skipped, lengths[span] - skipped)
+    np.add.at(hashes, span, scramble(scramble(pieces) + skipped.view(np.uint64)))
     return scramble(hashes + lengths.astype(np.uint64) * GOLDEN)
 
 

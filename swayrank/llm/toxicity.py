@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: labels on documents, scores on sentences.
 
-A logistic model over words scores each sentence, and a document is toxic unless none of its
-sentences is (noisy-or). Fitting that to document labels makes the sentence scores point at the
-offending sentences, although no sentence was ever labelled.
+A logistic model over words and their stems scores each sentence, and a document is toxic unless
+none of its sentences is (noisy-or). Fitting that to document labels makes the sentence scores point
+at the offending sentences, although no sentence was ever labelled.
 """
 
 from dataclasses import dataclass
@@ -12,22 +12,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from swayrank.llm.arrays import group_sums, records_by_row, run_starts
+from swayrank.llm.arrays import (
+    LOW_BYTES,
+    group_sums,
+    leading_bytes,
+    records_by_row,
+    run_starts,
+    scramble,
+)
 from swayrank.llm.kernels import annotate, chunks, text_of
 from swayrank.llm.training import Adam, SampleBound, labelled_sample, sigmoid
 from swayrank.llm.words import Words
 
 _SENTENCE_ENDS = b".!?\n"
-_CLEAN_LOGIT = -10.0
+_STEM_BYTES = np.arange(4, 9)
+_CLEAN_LOGIT, _FIRST_LOGIT = -30.0, -5.0
 _STEPS = 300
 _LEARNING_RATE = 0.3
 
+_MIN_EVIDENCE = 8.0
+"""The log-likelihood ratio from which a term's link with toxic documents is taken seriously."""
+
+_UNEXPLAINED = 0.003
+"""The chance of a toxic label without cause. It keeps wrong labels from being blamed on words."""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words that raise a sentence's log-odds, and by how much."""
+    """The words and stems that raise a sentence's log-odds, and by how much."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -44,8 +58,8 @@ class ToxicityModel:
     def _score(self, texts: pa.Array, threshold: float):
         words = Words.plain(texts)
         bounds = _sentence_bounds(words)
-        known = pc.index_in(words.hashes, pa.array(self.words)).fill_null(len(self.words))
-        logits = self.bias + group_sums(np.append(self.weights, 0.0)[known.to_numpy()], bounds)
+        term, sentence = _occurrences(words, bounds, self.terms)
+        logits = self.bias + np.bincount(sentence, self.weights[term], len(bounds) - 1)
         hazard = group_sums(np.logaddexp(0, logits), np.searchsorted(bounds, words.offsets))
 
         scores = sigmoid(logits)
@@ -61,19 +75,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), penalty: float = 0.2
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), penalty: float = 0.01
 ) -> ToxicityModel:
     """Fit on at most ``bound`` of the documents that ``labels`` (``doc_id``, ``label``) marks.
 
-    Weights are never negative, so padding cannot excuse an insult, and each unit of weight costs
-    ``penalty``, so few words get any. Null labels are ignored and conflicting ones averaged.
-    Without toxic examples the model finds every text clean.
+    Weights are never negative, so padding cannot excuse an insult; ``penalty`` pulls them towards
+    0. Null labels are ignored and conflicting ones averaged. Without toxic examples the model finds
+    every text clean.
     """
     sample = labelled_sample(docs, labels, bound)
     toxic = sample["label"].to_numpy()
     if not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _CLEAN_LOGIT)
-    suspects = _suspect_words(sample)
+    suspects = _suspect_terms(sample)
     weights, bias = _maximise_likelihood(_Bags.of(sample["text"], suspects), toxic, penalty)
     return ToxicityModel(suspects[weights > 0], weights[weights > 0], bias)
 
@@ -86,15 +100,37 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _suspect_words(sample: pa.RecordBatch) -> np.ndarray:
-    """Words that occur twice or more in toxic documents, at over twice their rate elsewhere."""
-    tallies = []
+def _terms(words: Words) -> np.ndarray:
+    """A row per word: its hash and its stems of each length, with 0 where no ending is left."""
+    lengths = words.ends - words.starts
+    stems = leading_bytes(words.data, words.starts, lengths)[:, None] & LOW_BYTES[_STEM_BYTES]
+    return np.column_stack((words.hashes, stems * (lengths[:, None] > _STEM_BYTES)))
+
+
+def _occurrences(words: Words, bounds: np.ndarray, wanted: np.ndarray):
+    """For every use of a wanted term, in text order: its index there, and its sentence."""
+    terms = _terms(words)
+    index = pc.index_in(terms.ravel(), pa.array(wanted)).fill_null(-1).to_numpy()
+    uses = np.flatnonzero(index >= 0)
+    sentences = np.searchsorted(bounds, uses // terms.shape[1], side="right") - 1
+    return index[uses].astype(np.int64), sentences
+
+
+def _suspect_terms(sample: pa.RecordBatch) -> np.ndarray:
+    """Terms that occur in toxic documents far more often than chance would have it."""
+    tally = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
     for texts, labels in chunks(sample["text"], sample["label"]):
         words = Words.plain(texts)
-        toxic = labels.to_numpy()[words.rows]
-        tallies.append(_tally(words.hashes, toxic, 1 - toxic))
-    vocabulary, toxic, clean = _tally(*map(np.concatenate, zip(*tallies)))
-    return vocabulary[(toxic >= 2) & (toxic * clean.sum() >= 2 * clean * toxic.sum())]
+        terms = _terms(words)
+        in_document = terms + scramble(words.rows.view(np.uint64))[:, None]
+        once = np.unique(in_document, return_index=True)[1]
+        toxic = labels.to_numpy()[words.rows[once // terms.shape[1]]]
+        tally = _tally(*map(np.concatenate, zip(tally, (terms.ravel()[once], toxic, 1 - toxic))))
+    vocabulary, toxic, clean = tally
+    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    observed = np.clip(toxic / (toxic + clean), 1e-9, 1 - 1e-9)
+    evidence = toxic * np.log(observed / share) + clean * np.log((1 - observed) / (1 - share))
+    return vocabulary[(observed > share) & (evidence >= _MIN_EVIDENCE) & (vocabulary != 0)]
 
 
 def _tally(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -104,10 +140,10 @@ def _tally(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 @dataclass(frozen=True)
 class _Bags:
-    """Documents as bags of sentences. Those with no suspect word are alike, and only counted."""
+    """Documents as bags of sentences. Those with no suspect term are alike, and only counted."""
 
     n_suspects: int
-    token_word: np.ndarray
+    token_term: np.ndarray
     token_sentence: np.ndarray
     sentence_doc: np.ndarray
     n_other_sentences: np.ndarray
@@ -118,30 +154,29 @@ class _Bags:
         for (chunk,) in chunks(texts):
             words = Words.plain(chunk)
             bounds = _sentence_bounds(words)
-            word = pc.index_in(words.hashes, pa.array(suspects)).fill_null(-1).to_numpy()
-            tokens = np.flatnonzero(word >= 0)
-            opens = run_starts(np.searchsorted(bounds, tokens, side="right"))
-            rows = words.row_of(tokens[opens])
+            term, sentence = _occurrences(words, bounds, suspects)
+            opens = run_starts(sentence)
+            rows = words.row_of(bounds[sentence[opens]])
             n_sentences = np.diff(np.searchsorted(bounds, words.offsets))
             others = n_sentences - np.bincount(rows, minlength=len(chunk))
-            parts.append((word[tokens], opens, n_docs + rows, others))
+            parts.append((term, opens, n_docs + rows, others))
             n_docs += len(chunk)
-        word, opens, doc, others = map(np.concatenate, zip(*parts))
-        return cls(len(suspects), word.astype(np.int64), np.cumsum(opens) - 1, doc, others)
+        term, opens, doc, others = map(np.concatenate, zip(*parts))
+        return cls(len(suspects), term, np.cumsum(opens) - 1, doc, others)
 
 
 def _maximise_likelihood(bags: _Bags, toxic: np.ndarray, penalty: float):
     """With hazard = sum of softplus(logit) over its sentences, a text is clean at exp(-hazard)."""
-    weights, bias = np.zeros(bags.n_suspects), np.array(_CLEAN_LOGIT / 2)
+    weights, bias = np.zeros(bags.n_suspects), np.array(_FIRST_LOGIT)
     optimiser = Adam([weights, bias], decays=(0.8, 0.9))
-    for step in range(_STEPS):
-        logits = bias + np.bincount(bags.token_sentence, weights[bags.token_word])
+    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):
+        logits = bias + np.bincount(bags.token_sentence, weights[bags.token_term])
         hazard = bags.n_other_sentences * np.logaddexp(0, bias)
         hazard += np.bincount(bags.sentence_doc, np.logaddexp(0, logits), len(toxic))
-        by_hazard = 1 - toxic - toxic / np.expm1(np.clip(hazard, 1e-12, 50))
+        by_hazard = 1 - toxic - toxic / np.expm1(np.minimum(hazard + _UNEXPLAINED, 50))
         by_logit = by_hazard[bags.sentence_doc] * sigmoid(logits)
-        by_weight = np.bincount(bags.token_word, by_logit[bags.token_sentence], len(weights))
+        by_weight = np.bincount(bags.token_term, by_logit[bags.token_sentence], len(weights))
         by_bias = by_logit.sum() + by_hazard @ bags.n_other_sentences * sigmoid(bias)
-        optimiser.step([by_weight + penalty, by_bias], _LEARNING_RATE * (1 - step / _STEPS))
+        optimiser.step([by_weight + penalty * weights, by_bias], rate)
         np.maximum(weights, 0, out=weights)
     return weights, float(bias)
