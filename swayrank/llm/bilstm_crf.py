@@ -31,7 +31,7 @@ class BiLstmCrf:
         allowed: np.ndarray,
         random: np.random.Generator,
         n_features: int = 6,
-        n_hidden: int = 10,
+        n_hidden: int = 12,
     ) -> BiLstmCrf:
         """``allowed[i, j]`` says whether tag ``j`` may follow tag ``i``."""
 

@@ -22,22 +22,39 @@ from swayrank.plans.ordering import top_per_group
 _CONTEXT = 80
 _MAX_SPAN = 256
 _CROP = 72
-_EXAMPLES_PER_STRATUM = 600
+_EXAMPLES_PER_STRATUM = 1_000
 _BATCH_SIZE = 48
 _LEARNING_RATE = 0.04
 
 _HINT = re.compile(HINT_PATTERN)
 
+# Dates, times, amounts, versions and hashes (x is any hex digit): numbers that name nobody.
+_HARMLESS_SHAPES = (
+    "0000-00-00",
+    "0000-00-00 00:00:00",
+    "00.00.0000",
+    "00/00/0000",
+    "0000-0000",
+    "0,000,000.00",
+    "00 000 000",
+    "00000000",
+    "0000000000",
+    "0.00.0",
+    "x" * 12,
+    "x" * 32,
+)
+
 
 def fit_pii_tagger(
-    labelled: DataFrame, max_excerpts: int = 500, steps: int = 350, seed: int = 0
+    labelled: DataFrame, max_excerpts: int = 500, steps: int = 600, seed: int = 0
 ) -> PiiTagger:
     """Train on rows with a ``text`` and its ``spans`` (``kind``, ``start``, ``end``).
 
     At most ``max_excerpts`` short excerpts are drawn by hash from each of six strata: around spans
     of each kind, around other digits and at signs, and anywhere. Labelled values are also shown in
-    other customary spellings, so the tagger learns more than the labels hold. Null texts, null
-    spans and unknown kinds are skipped. With no span at all, the tagger finds nothing.
+    other customary spellings and surroundings, and beside harmless numbers, so the tagger learns
+    more than the labels hold. Null texts, null spans and unknown kinds are skipped. With no span
+    at all, the tagger finds nothing.
     """
     spans = F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"]))
     excerpts = emit(
@@ -78,27 +95,52 @@ def _cut_excerpts(texts: pa.Array, labels: pa.ListArray):
 
 def _examples(strata: dict[str, list[Row]], random: Random) -> tuple[np.ndarray, np.ndarray]:
     """Equally many crops from every stratum, as symbols and tags by (position, example)."""
-    symbols, tags = [], []
+    values = [
+        (kind, excerpt.text[excerpt.start : excerpt.end])
+        for kind in KINDS
+        for excerpt in strata.get(kind, ())
+    ]
+    examples = []
     for stratum, excerpts in strata.items():
         for excerpt in random.choices(excerpts, k=_EXAMPLES_PER_STRATUM):
-            text, labels = excerpt.text, np.frombuffer(excerpt.tags, np.int8)
-            start, end = excerpt.start, excerpt.end
+            middle = []
             if stratum in KINDS:
-                value = _respell(stratum, text[start:end], random)
-                inner = tags_of(len(value), [Span(stratum, 0, len(value))])
-                text = text[:start] + value + text[end:]
-                labels = np.concatenate((labels[:start], inner, labels[end:]))
-                end = start + len(value)
-            # Some examples are cut off at the value, as at the start or end of a document.
-            first = start if random.random() < 0.1 else 0
-            last = end if random.random() < 0.1 else len(text)
-            lead = random.randint(0, max(0, _CROP - (end - start)))
-            crop = slice(_CROP + start - first - lead, 2 * _CROP + start - first - lead)
-            symbols.append(np.pad(symbols_of(text[first:last]), _CROP)[crop])
-            tags.append(np.pad(labels[first:last], _CROP)[crop])
+                middle = [(stratum, excerpt.text[excerpt.start : excerpt.end])]
+                if random.random() < 0.15:
+                    middle += [(None, " "), random.choice(values)]
+                if random.random() < 0.3:
+                    excerpt = random.choice(strata["anywhere"])
+                    middle = [(None, " "), *middle, (None, random.choice((" ", ". ", ", ", "\n")))]
+            elif random.random() < 0.4:
+                middle = [(None, f" {_harmless_number(random)} ")]
+            examples.append(_crop(excerpt, middle, random))
+    symbols, tags = zip(*examples)
     return np.array(symbols, np.intp).T, np.array(tags).T
 
 
+def _crop(excerpt: Row, middle: list[tuple[str | None, str]], random: Random):
+    """An example in which pieces, each of a kind or of none, replace the middle of an excerpt."""
+    labels = np.frombuffer(excerpt.tags, np.int8)
+    # Some examples lack the text on one side, as at the start or end of a document.
+    before = slice(excerpt.start if random.random() < 0.9 else 0)
+    after = slice(excerpt.end, None if random.random() < 0.9 else 0)
+    texts, tags = [excerpt.text[before]], [labels[before]]
+    for kind, value in middle:
+        texts.append(_respell(kind, value, random) if kind else value)
+        tags.append(tags_of(len(texts[-1]), [Span(kind, 0, len(texts[-1]))] if kind else []))
+    lead = random.randint(0, max(0, _CROP - sum(map(len, texts[1:]))))
+    crop = slice(_CROP + len(texts[0]) - lead, 2 * _CROP + len(texts[0]) - lead)
+    whole = symbols_of("".join(texts) + excerpt.text[after]), np.concatenate((*tags, labels[after]))
+    return [np.pad(row, _CROP)[crop] for row in whole]
+
+
+def _harmless_number(random: Random) -> str:
+    return "".join(
+        random.choice("0123456789abcdef") if character == "x" else character
+        for character in random.choice(_HARMLESS_SHAPES)
+    )
+
+
 def _respell(kind: str, value: str, random: Random) -> str:
     """Half of the time, the same value as people also write it."""
     if kind == "ip" or random.random() < 0.5:
