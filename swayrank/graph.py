@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -21,10 +21,12 @@ class Graph:
 
     Hubs are looked for once, when a join first needs them, and derived graphs reuse the answer.
     That reads ``edges`` an extra time, so materialize an input that is costly to compute.
+    ``is_stored`` says that ``edges`` only reads scratch tables, which loops then do not copy.
     """
 
-    def __init__(self, edges: DataFrame, origin: Graph | None = None):
+    def __init__(self, edges: DataFrame, origin: Graph | None = None, is_stored: bool = False):
         self.edges = edges
+        self.is_stored = is_stored
         self._origin = origin
 
     @classmethod
@@ -32,15 +34,23 @@ class Graph:
         cls, table: DataFrame, src: str = "src", dst: str = "dst", *, strict: bool = True
     ) -> Graph:
         """Take edges from two integer columns. A null end fails if ``strict``, else is skipped."""
-        for column in table.select(src, dst).schema:
-            if not isinstance(column.dataType, IntegralType):
-                found = column.dataType.simpleString()
-                raise TypeError(f"column {column.name} must hold integers, not {found}")
-        edges = table.select(F.col(src).cast("long"), F.col(dst).cast("long")).toDF("src", "dst")
-        complete = F.col("src").isNotNull() & F.col("dst").isNotNull()
-        if strict:
-            complete = F.assert_true(complete, f"edge with a null {src} or {dst}").isNull()
-        return cls(edges.where(complete))
+        edges = _edge_columns(table, src, dst, strict)
+        return cls(edges if strict else edges.where(F.isnotnull("src") & F.isnotnull("dst")))
+
+    @classmethod
+    def stored_from_table(
+        cls, table: DataFrame, src: str = "src", dst: str = "dst", *, strict: bool = True
+    ) -> tuple[Graph, int]:
+        """Read a table once: store its edges with their ``copies``, and count the rows skipped."""
+        incomplete, skipped = F.isnull("src") | F.isnull("dst"), Observation()
+        edges = materialize(
+            _edge_columns(table, src, dst, strict)
+            .groupBy("src", "dst")
+            .agg(F.count("*").alias("copies"))
+            .observe(skipped, F.sum(F.when(incomplete, F.col("copies"))).alias("n"))
+            .where(~incomplete)
+        )
+        return cls(edges, is_stored=True), skipped.get.get("n") or 0
 
     @property
     def spark(self) -> SparkSession:
@@ -70,13 +80,13 @@ class Graph:
         """Each edge twice, once per end: its columns, the ``node`` and whether that ``sends``."""
         return self.edges.selectExpr("*", "stack(2, src, true, dst, false) AS (node, sends)")
 
-    def with_edges(self, edges: DataFrame) -> Graph:
+    def with_edges(self, edges: DataFrame, is_stored: bool = False) -> Graph:
         """A graph of edges derived from these, and so with no other hubs."""
-        return Graph(edges, origin=self)
+        return Graph(edges, origin=self, is_stored=is_stored)
 
     def materialized(self) -> Graph:
         """The same graph, computed once for plans that read it several times."""
-        return self.with_edges(materialize(self.edges))
+        return self if self.is_stored else self.with_edges(materialize(self.edges), is_stored=True)
 
     def attach(self, values: DataFrame, end: str, how: str = "inner") -> Graph:
         """Join a table with one row per ``node`` to the ``src`` or ``dst`` end of every edge."""
@@ -90,3 +100,15 @@ class Graph:
             names = {name: f"{end}_{name}" for name in values.columns if name != "node"}
             graph = graph.attach(values.withColumnsRenamed(names), end, how)
         return graph
+
+
+def _edge_columns(table: DataFrame, src: str, dst: str, strict: bool) -> DataFrame:
+    for column in table.select(src, dst).schema:
+        if not isinstance(column.dataType, IntegralType):
+            found = column.dataType.simpleString()
+            raise TypeError(f"column {column.name} must hold integers, not {found}")
+    edges = table.select(F.col(src).cast("long"), F.col(dst).cast("long")).toDF("src", "dst")
+    if not strict:
+        return edges
+    complete = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    return edges.where(F.assert_true(complete, f"edge with a null {src} or {dst}").isNull())

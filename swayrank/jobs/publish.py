@@ -47,8 +47,7 @@ def publish_ranks(
     Rows with a null end fail the job if ``strict``. Otherwise they are skipped, and their count
     is logged and noted with the published version.
     """
-    graph = Graph.from_table(table, src, dst, strict=strict)
-    n_incomplete = table.where(F.isnull(src) | F.isnull(dst)).count()
+    graph, n_incomplete = Graph.stored_from_table(table, src, dst, strict=strict)
     logger.info("%d rows have a null %s or %s", n_incomplete, src, dst)
     result = pagerank(graph, settings)
     with VersionedFolder(graph.spark, output).commit(

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
@@ -11,7 +11,6 @@ from swayrank.operators.comparisons import compare_backlinks
 from swayrank.operators.leaderboards import top_k
 from swayrank.operators.nodes import graph_stats
 from swayrank.operators.pagerank import MULTIGRAPH, SIMPLE, RankResult, RankSettings, pagerank
-from swayrank.plans.workspace import materialize
 from swayrank.sources.edge_files import parse_lines, read_lines
 from swayrank.sources.records import write_ranks, write_records
 from swayrank.sources.versions import VersionedFolder
@@ -34,18 +33,9 @@ class FileRanking:
 
 def load_graph(spark: SparkSession, path: str, *, strict: bool) -> tuple[Graph, dict[str, int]]:
     """Parse the files once and count their nodes, edges, sinks, backlinks and bad lines."""
-    is_bad = F.isnull("src")
-    skipped = Observation()
-    edges = materialize(
-        parse_lines(read_lines(spark, path), strict=strict)
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("copies"))
-        .observe(skipped, F.max(F.when(is_bad, F.col("copies"))).alias("n_bad_lines"))
-        .where(~is_bad)
-    )
-    graph = Graph(edges)
-    counts = graph_stats(graph).first().asDict()
-    counts["n_bad_lines"] = skipped.get.get("n_bad_lines") or 0
+    parsed = parse_lines(read_lines(spark, path), strict=strict)
+    graph, n_bad_lines = Graph.stored_from_table(parsed, strict=False)
+    counts = {**graph_stats(graph).first().asDict(), "n_bad_lines": n_bad_lines}
     logger.info("loaded %s: %s", path, counts)
     return graph, counts
 

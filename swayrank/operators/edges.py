@@ -28,7 +28,9 @@ def dedup_edges(graph: Graph) -> Graph:
 def distinct_edges(graph: Graph) -> Graph:
     """Keep each ordered pair once and forget how often it came."""
     pairs = graph.edges.select("src", "dst")
-    return graph.with_edges(pairs if graph.counts_copies else pairs.distinct())
+    if graph.counts_copies:
+        return graph.with_edges(pairs, graph.is_stored)
+    return graph.with_edges(pairs.distinct())
 
 
 def simple_edges(graph: Graph) -> Graph:
@@ -74,11 +76,13 @@ def backlinks(graph: Graph) -> Graph:
 def add_backlinks(graph: Graph) -> Graph:
     """Repair dead ends: the edges and their backlinks, told apart by ``is_backlink``.
 
-    A sink then returns its rank to the nodes that point at it, and no sink remains.
+    A sink then returns its rank to the nodes that point at it, and no sink remains. Beside a
+    stored graph, only the backlinks are stored.
     """
     original = graph.edges.withColumn("is_backlink", F.lit(False))
-    added = backlinks(graph).edges.withColumn("is_backlink", F.lit(True))
-    return graph.with_edges(original.unionByName(added))
+    added = backlinks(graph).materialized() if graph.is_stored else backlinks(graph)
+    marked = added.edges.withColumn("is_backlink", F.lit(True))
+    return graph.with_edges(original.unionByName(marked), graph.is_stored)
 
 
 def add_backlinks_per_layer(graph: Graph, layers: Sequence[str]) -> Graph:

@@ -122,7 +122,8 @@ def rank_lanes(
     steps: dict[str, list[Step]] = {lane.name: [] for lane in lanes}
     with graph_loop(graph, work_per_edge=len(lanes)) as loop:
         weights = sorted({lane.weight for lane in lanes if lane.weight})
-        links = loop.lay_out(graph.with_edges(graph.edges.select("src", "dst", *weights)))
+        edges = graph.edges.select("src", "dst", *weights)
+        links = loop.lay_out(graph.with_edges(edges, graph.is_stored))
         first = _first_state(links.graph, lanes, node_values)
         state = loop.advance(first, keep=keep_history).rows
         history = [state.select(*columns)] if keep_history else []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
 from swayrank.plans.settings import HOT_KEY_ROWS, overridden, partitions_for
-from swayrank.plans.skew import KeyProfile, lookup_join, profile_keys
+from swayrank.plans.skew import SALT, KeyProfile, lookup_join, profile_keys
 from swayrank.plans.workspace import Checkpoint, materialize, scratch_folder
 from swayrank.sources.filesystem import SharedPath
 
@@ -26,23 +26,27 @@ logger = logging.getLogger(__name__)
 class Links:
     """The edges of ``graph``, laid out for sending per-node values from ``src`` to ``dst``.
 
-    The edges of heavy senders are spread by receiver instead, and the values of those senders, a
-    bounded number of rows, are broadcast to them.
+    The edges of the heaviest senders are spread by receiver instead, and the values of those
+    senders, a bounded number of rows, are broadcast to them. Other heavy senders are salted.
     """
 
     graph: Graph
+    _senders: KeyProfile
     _by_sender: DataFrame
-    _of_heavy_senders: DataFrame | None = None
-    _is_heavy: Column | None = None
+    _by_receiver: DataFrame | None = None
+    _by_salt: DataFrame | None = None
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge whose sender is a ``node`` of ``values``, with that node's columns."""
         senders = values.withColumnRenamed("node", "src")
         messages = self._by_sender.join(senders.hint("shuffle_hash"), "src")
-        if self._of_heavy_senders is None:
-            return messages
-        heavy = F.broadcast(senders.where(self._is_heavy))
-        return messages.unionByName(self._of_heavy_senders.join(heavy, "src"))
+        if self._by_receiver is not None:
+            heaviest = F.broadcast(senders.where(self._senders.is_hot("src")))
+            messages = messages.unionByName(self._by_receiver.join(heaviest, "src"))
+        if self._by_salt is not None:
+            copies = self._senders.with_every_salt(senders, "src").where(F.col(SALT) > 0)
+            messages = messages.unionByName(self._by_salt.join(copies, ["src", SALT]).drop(SALT))
+        return messages
 
     def gather(self, values: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per ``node`` that receives a value, with aggregates over what it receives."""
@@ -67,15 +71,25 @@ class Loop:
 
     def lay_out(self, graph: Graph) -> Links:
         """Store, partition and cache a graph's edges until the loop ends."""
-        edges = materialize(graph.edges, f"{self._edge_folder}/{len(self._cached)}")
+        edges = graph.edges
+        if not graph.is_stored:
+            edges = materialize(edges, f"{self._edge_folder}/{len(self._cached)}")
         senders = profile_keys(edges, ["src"]) if graph.profile.hot_hashes else graph.profile
         if not senders.hot_hashes:
             by_sender = self._cache(edges, "src")
-            return Links(graph.with_edges(by_sender), by_sender)
-        is_heavy = senders.is_hot("src")
-        by_sender = self._cache(edges.where(~is_heavy), "src")
-        spread = self._cache(edges.where(is_heavy), "dst")
-        return Links(graph.with_edges(by_sender.unionByName(spread)), by_sender, spread, is_heavy)
+            return Links(graph.with_edges(by_sender), senders, by_sender)
+
+        is_heaviest = senders.is_hot("src")
+        ordinary, by_salt = edges.where(~is_heaviest), None
+        by_receiver = others = self._cache(edges.where(is_heaviest), "dst")
+        if senders.salts is not None:
+            salted = senders.with_one_salt(ordinary, "src")
+            ordinary = salted.where(F.col(SALT) == 0).drop(SALT)
+            by_salt = self._cache(salted.where(F.col(SALT) > 0), "src", SALT)
+            others = others.unionByName(by_salt.drop(SALT))
+        by_sender = self._cache(ordinary, "src")
+        laid_out = graph.with_edges(by_sender.unionByName(others))
+        return Links(laid_out, senders, by_sender, by_receiver, by_salt)
 
     def by_node(self, rows: DataFrame) -> DataFrame:
         """Partition rows like the state, after a step that moved them by another key."""
@@ -102,8 +116,8 @@ class Loop:
             edges.unpersist()
         SharedPath(self._spark, self._edge_folder).remove()
 
-    def _cache(self, edges: DataFrame, key: str) -> DataFrame:
-        cached = edges.repartition(self._partitions, key).sortWithinPartitions(key).persist()
+    def _cache(self, edges: DataFrame, *keys: str) -> DataFrame:
+        cached = edges.repartition(self._partitions, *keys).persist()
         self._cached.append(cached)
         return cached
 

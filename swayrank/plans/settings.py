@@ -24,6 +24,9 @@ HOT_KEY_ROWS = Setting("spark.swayrank.hotKeyRows", 100_000)
 ROWS_PER_TASK = Setting("spark.swayrank.rowsPerTask", 4_000_000)
 """The most rows that one task of a loop or of a many-to-many join should handle."""
 
+ROWS_PER_BUCKET = Setting("spark.swayrank.rowsPerBucket", 1_000_000)
+"""The rows in one bucket of a stored table, and the keys that one lookup broadcasts to it."""
+
 _MIN_ROWS_PER_TASK = 40_000
 
 

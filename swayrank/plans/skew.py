@@ -3,17 +3,22 @@
 Sampling here only chooses a plan. Every row is joined whichever keys turn out to be hot.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.plans.settings import HOT_KEY_ROWS, partitions_for
+from swayrank.plans.workspace import lasting_folder, materialize
 
 MAX_HOT_KEYS = 2_000
-"""Bounds every broadcast below. A key that misses the list holds at most 1/2000 of the rows."""
+"""At most so many lookup rows are broadcast. Hot keys beyond them are salted."""
+
+SALT = "_salt"
+
+_N_CELLS = 1 << 20
+"""Keys are hashed into cells, so that a table saying how to split them is small enough to send."""
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_TILES_PER_KEY = 65_536
@@ -21,30 +26,59 @@ _MAX_TILES_PER_KEY = 65_536
 
 @dataclass(frozen=True)
 class KeyProfile:
-    """The estimated size of a table and the hashes of its hot keys."""
+    """A table's estimated size, the hashes of its hottest keys, and salts for other hot keys."""
 
     n_rows: int
     hot_hashes: tuple[int, ...] = ()
+    salts: DataFrame | None = None
 
     def is_hot(self, *keys: str) -> Column:
         return F.xxhash64(*keys).isin(*self.hot_hashes)
 
+    def with_one_salt(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Give each row one of its key's salts, by its content. An ordinary key has only 0."""
+        content = (rows[i] for i, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind)
+        return self._salted(rows, keys, lambda n_salts: F.pmod(F.xxhash64(*content), n_salts))
+
+    def with_every_salt(self, lookup: DataFrame, *keys: str) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._salted(lookup, keys, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+
+    def _salted(self, rows: DataFrame, keys: Sequence[str], salt) -> DataFrame:
+        joined = rows.join(F.broadcast(self.salts), _cell(*keys) == F.col("_cell"), "left")
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        return joined.withColumn(SALT, salt(n_salts)).drop("_cell", "_n_salts")
+
+
+def profile_keys(rows: DataFrame, keys: Sequence[str], *, salt_all: bool = False) -> KeyProfile:
+    """Estimate the row count and find the hot keys in one pass that shuffles only a sample.
 
-def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
-    """Estimate the row count and find the hot keys in one pass that shuffles only a sample."""
+    Choose ``salt_all`` where lookup rows may be too wide to broadcast.
+    """
     threshold = HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    heaviest = (
+    n_listed = 0 if salt_all else MAX_HOT_KEYS
+    hot = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(fraction=fraction, seed=0)
         .rollup("key_hash")
         .count()
         .where(F.col("key_hash").isNull() | (F.col("count") >= threshold * fraction))
-        .orderBy(F.desc("count"), "key_hash")
-        .take(MAX_HOT_KEYS + 1)
     )
-    counts = dict(heaviest)
-    return KeyProfile(n_rows=int(counts.pop(None, 0) / fraction), hot_hashes=tuple(counts))
+    counts = dict(hot.orderBy(F.desc("count"), "key_hash").take(n_listed + 2))
+    n_rows = int(counts.pop(None, 0) / fraction)
+    if len(counts) <= n_listed:
+        return KeyProfile(n_rows, tuple(counts))
+
+    listed = tuple(counts)[:n_listed]
+    salts = (
+        hot.where(F.isnotnull("key_hash") & ~F.col("key_hash").isin(*listed))
+        .groupBy(F.pmod("key_hash", F.lit(_N_CELLS)).alias("_cell"))
+        .agg((F.floor(F.max("count") / (threshold * fraction)) + 1).alias("_n_salts"))
+    )
+    # A graph keeps its profile, so this small table must outlast any scratch scope.
+    folder = lasting_folder(rows.sparkSession, "salts")
+    return KeyProfile(n_rows, listed, materialize(salts, folder))
 
 
 def lookup_join(
@@ -56,18 +90,25 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has at most one row per key.
 
-    Rows of hot keys stay where they are and meet their lookup rows, at most ``MAX_HOT_KEYS``
-    of them, by broadcast. All others take an ordinary join. ``how`` is inner, left, semi or
-    anti, and the keys have the same types on both sides. Without a ``profile``, ``rows`` is
-    read once more to make one.
+    Rows of the hottest keys stay where they are and meet their lookup rows, at most
+    ``MAX_HOT_KEYS`` of them, by broadcast. Any further hot keys are salted, and the others take an
+    ordinary join. ``how`` is inner, left, semi or anti, and the keys have the same types on both
+    sides. Without a ``profile``, ``rows`` is read once more to make one.
     """
     keys = list(keys)
     profile = profile or profile_keys(rows, keys)
+
+    def shuffled(part: DataFrame) -> DataFrame:
+        if profile.salts is None:
+            return part.join(lookup, keys, how)
+        copies = profile.with_every_salt(lookup, *keys)
+        return profile.with_one_salt(part, *keys).join(copies, [*keys, SALT], how).drop(SALT)
+
     if not profile.hot_hashes:
-        return rows.join(lookup, keys, how)
+        return shuffled(rows)
     hot = profile.is_hot(*keys)
-    ordinary = rows.where(~hot).join(lookup, keys, how)
-    return ordinary.unionByName(rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how))
+    in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
+    return shuffled(rows.where(~hot)).unionByName(in_place)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -78,13 +119,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     spark = left.sparkSession
     matches_per_tile = HOT_KEY_ROWS.get(spark)
-    n_matches, heavy = _match_counts(left, right, key, matches_per_tile)
+    left_sizes, right_sizes = (
+        side.groupBy(key).agg(F.count("*").cast("double").alias(name))
+        for side, name in ((left, "n_left"), (right, "n_right"))
+    )
+    sizes = left_sizes.join(right_sizes, key).selectExpr("*", "n_left * n_right AS n_matches")
+    n_matches, heaviest = sizes.agg(F.sum("n_matches"), F.max("n_matches")).fillna(0).first()
     on = [key]
-    if heavy:
-        grids = spark.createDataFrame(
-            [(key_hash, *_grid(*sizes, matches_per_tile)) for key_hash, *sizes in heavy],
-            "_key_hash long, _n_left_bands int, _n_right_bands int",
-        )
+    if heaviest > matches_per_tile:
+        grids = materialize(_grids(sizes, key, matches_per_tile))
         left = _place_in_grid(left, key, grids, own="left", other="right")
         right = _place_in_grid(right, key, grids, own="right", other="left")
         on += ["_left_band", "_right_band"]
@@ -95,36 +138,29 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return joined.drop("_left_band", "_right_band")
 
 
-def _match_counts(left: DataFrame, right: DataFrame, key: str, heavy_from: int):
-    """The size of the join, and (key hash, left rows, right rows) for its heaviest keys."""
-    left_sizes, right_sizes = (
-        side.groupBy(key).agg(F.count("*").cast("double").alias(name))
-        for side, name in ((left, "n_left"), (right, "n_right"))
-    )
-    matches = F.col("n_left") * F.col("n_right")
-    total = Observation()
-    heavy = (
-        left_sizes.join(right_sizes, key)
-        .observe(total, F.sum(matches).alias("matches"))
-        .where(matches > heavy_from)
-        .orderBy(matches.desc())
-        .select(F.xxhash64(key), "n_left", "n_right")
-        .take(MAX_HOT_KEYS)
-    )
-    return total.get.get("matches") or 0, heavy
+def _cell(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_N_CELLS))
 
 
-def _grid(n_left: float, n_right: float, matches_per_tile: int) -> tuple[int, int]:
+def _grids(sizes: DataFrame, key: str, matches_per_tile: int) -> DataFrame:
     """Bands per side for tiles as near to square as possible, which copies the fewest rows."""
-    tiles = min(math.ceil(n_left * n_right / matches_per_tile), _MAX_TILES_PER_KEY)
-    left_bands = min(math.ceil(math.sqrt(tiles * n_left / n_right)), tiles)
-    return left_bands, math.ceil(tiles / left_bands)
+    return (
+        sizes.where(F.col("n_matches") > matches_per_tile)
+        .groupBy(_cell(key).alias("_cell"))
+        .agg(
+            F.least(F.ceil(F.max("n_matches") / matches_per_tile), F.lit(_MAX_TILES_PER_KEY)),
+            F.max_by(F.col("n_left") / F.col("n_right"), "n_matches"),
+        )
+        .toDF("_cell", "n_tiles", "aspect")
+        .withColumn("_n_left_bands", F.expr("least(ceil(sqrt(n_tiles * aspect)), n_tiles)"))
+        .selectExpr("_cell", "_n_left_bands", "ceil(n_tiles / _n_left_bands) AS _n_right_bands")
+    )
 
 
 def _place_in_grid(rows: DataFrame, key: str, grids: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one band of its own side, with a copy for every band of the other."""
     own_bands, other_bands = (F.coalesce(f"_n_{side}_bands", F.lit(1)) for side in (own, other))
-    return rows.join(F.broadcast(grids), F.xxhash64(key) == F.col("_key_hash"), "left").select(
+    return rows.join(F.broadcast(grids), _cell(key) == F.col("_cell"), "left").select(
         *rows.columns,
         F.pmod(F.hash(*rows.columns), own_bands).alias(f"_{own}_band"),
         F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}_band"),

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,20 +25,31 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that goes at exit.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
         if not configured and not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="swayrank-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="swayrank-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return _noted(f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder that an enclosing :func:`scratch_scope` will remove."""
+    return _noted(lasting_folder(spark, purpose))
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -84,15 +97,17 @@ class Checkpoint:
         self.n_rows: int = self.measured.pop("n_rows")
 
         saved = self.rows._jdf.queryExecution().logical()
-        self._files = _noted(saved.rdd().getCheckpointFile().get())
+        self._folders = [_noted(saved.rdd().getCheckpointFile().get())]
         # A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a
         # loop the number soon has millions of digits and stalls planning; a table resets it.
         if _estimate_digits(saved.stats().simpleString()) > _MAX_ESTIMATE_DIGITS:
-            self.rows = materialize(self.rows)
+            self._folders.append(scratch_folder(rows.sparkSession, "table"))
+            self.rows = materialize(self.rows, self._folders[-1])
 
     def discard(self) -> None:
         """Remove the files that this checkpoint wrote. Its rows are unreadable afterwards."""
-        SharedPath(self.rows.sparkSession, self._files).remove()
+        for folder in self._folders:
+            SharedPath(self.rows.sparkSession, folder).remove()
 
 
 def _estimate_digits(statistics: str) -> int:

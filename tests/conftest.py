@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from swayrank.plans.settings import HOT_KEY_ROWS, overridden
+from swayrank.plans.settings import HOT_KEY_ROWS, ROWS_PER_BUCKET, overridden
 from tests.datasets import write_with_odd_rows
+from tests.support import plan_of
 
 _JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -37,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,3 +61,29 @@ def either_plan(request):
     """Run a test once with the ordinary plans and once with those for skew."""
     if request.param == "hot keys":
         request.getfixturevalue("low_hot_threshold")
+
+
+@pytest.fixture
+def small_buckets(spark):
+    """Split stored tables into buckets from a handful of rows on."""
+    with overridden(spark, {ROWS_PER_BUCKET.key: 10}):
+        yield
+
+
+@pytest.fixture
+def saved_plans(spark, monkeypatch) -> list[str]:
+    """Grows by the physical plan of every frame that is written as Parquet or checkpointed."""
+    plans = []
+
+    def recording(save, frame_of):
+        def record(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return save(self, *arguments, **options)
+
+        return record
+
+    frames = type(spark.range(0))
+    written = recording(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    monkeypatch.setattr(frames, "checkpoint", recording(frames.checkpoint, lambda frame: frame))
+    return plans
