@@ -60,9 +60,11 @@ def rank_leakage(graph: Graph, settings: RankSettings = LEAKY) -> DataFrame:
     )
 
 
-def top_contributors(graph: Graph, ranks: DataFrame, k: int = 3) -> DataFrame:
+def top_contributors(
+    graph: Graph, ranks: DataFrame, k: int = 3, *, backlinks: bool = False
+) -> DataFrame:
     """The ``k`` senders that pass each node the most, and their ``share`` of all it receives."""
-    sent = contributions(graph, ranks)
+    sent = contributions(graph, ranks, backlinks=backlinks)
     received = sent.select(F.col("dst").alias("node"), F.col("src").alias("sender"), "contribution")
     largest = top_per_group(received, ["node"], [F.desc("contribution"), "sender"], k)
     share = (F.col("contribution") / F.col("mass")).alias("share")

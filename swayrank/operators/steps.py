@@ -1,13 +1,17 @@
 """One ranking iteration taken apart, for inspecting it or advancing a stored vector once.
 
 A rank vector is a DataFrame of ``node`` and ``rank`` with one row per ranked node.
+
+With ``backlinks``, a function works on the graph as if its dead ends were repaired. That is cheaper
+than repairing it first, since one count per node yields both the sinks and their new out-degrees.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
-from swayrank.operators.nodes import out_degrees, src_nodes
+from swayrank.operators.edges import both_directions
+from swayrank.operators.nodes import all_nodes, out_degrees, src_nodes
 
 RESET = 0.15
 """The share of a rank that does not depend on what the node receives."""
@@ -19,29 +23,28 @@ def check_reset(reset: float) -> None:
         raise ValueError(f"reset must lie between 0 and 1, not {reset!r}")
 
 
-def transfer_weights(graph: Graph) -> DataFrame:
+def transfer_weights(graph: Graph, *, backlinks: bool = False) -> DataFrame:
     """Each sender's ``out_degree`` and ``weight``, the share of its rank that one edge carries."""
-    return out_degrees(graph).withColumn("weight", 1.0 / F.col("out_degree"))
+    return _senders(graph, backlinks).selectExpr("node", "out_degree", "1 / out_degree AS weight")
 
 
-def transition_edges(graph: Graph) -> Graph:
+def transition_edges(graph: Graph, *, backlinks: bool = False) -> Graph:
     """Each edge with its sender's ``out_degree`` and ``weight``."""
-    weighted = graph.attach(transfer_weights(graph), "src").edges
-    return graph.with_edges(weighted.select(*graph.edges.columns, "out_degree", "weight"))
+    edges = _outgoing_edges(graph, _senders(graph, backlinks), backlinks)
+    weight = (1.0 / F.col("out_degree")).alias("weight")
+    return graph.with_edges(edges.select(*graph.edges.columns, "out_degree", weight))
 
 
-def initial_ranks(graph: Graph) -> DataFrame:
-    """Rank 1 for every sender. Sinks start unranked."""
-    return src_nodes(graph).withColumn("rank", F.lit(1.0))
+def initial_ranks(graph: Graph, *, backlinks: bool = False) -> DataFrame:
+    """Rank 1 for every sender. Without backlinks, sinks start unranked."""
+    return (all_nodes if backlinks else src_nodes)(graph).withColumn("rank", F.lit(1.0))
 
 
-def contributions(graph: Graph, ranks: DataFrame) -> DataFrame:
+def contributions(graph: Graph, ranks: DataFrame, *, backlinks: bool = False) -> DataFrame:
     """The ``contribution`` that each edge of a ranked sender carries."""
-    shares = ranks.join(out_degrees(graph), "node").select(
-        "node", (F.col("rank") / F.col("out_degree")).alias("share")
-    )
-    carried = (F.col("share") * graph.copies).alias("contribution")
-    return graph.attach(shares, "src").edges.select("src", "dst", carried)
+    ranked = _senders(graph, backlinks).join(ranks.select("node", "rank"), "node")
+    carried = (F.col("rank") / F.col("out_degree") * graph.copies).alias("contribution")
+    return _outgoing_edges(graph, ranked, backlinks).select("src", "dst", carried)
 
 
 def incoming_mass(sent: DataFrame) -> DataFrame:
@@ -59,9 +62,11 @@ def apply_damping(masses: DataFrame, reset: float = RESET) -> DataFrame:
     return masses.withColumn("rank", damped(F.col("mass"), reset))
 
 
-def rank_step(graph: Graph, ranks: DataFrame, reset: float = RESET) -> DataFrame:
+def rank_step(
+    graph: Graph, ranks: DataFrame, reset: float = RESET, *, backlinks: bool = False
+) -> DataFrame:
     """The next ``mass`` and ``rank`` of all nodes. One that receives nothing is absent."""
-    return apply_damping(incoming_mass(contributions(graph, ranks)), reset)
+    return apply_damping(incoming_mass(contributions(graph, ranks, backlinks=backlinks)), reset)
 
 
 def rank_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -75,3 +80,19 @@ def rank_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
 def max_delta(deltas: DataFrame) -> DataFrame:
     """One row with the largest ``delta``, null if there is none."""
     return deltas.agg(F.max("delta").alias("max_delta"))
+
+
+def _senders(graph: Graph, backlinks: bool) -> DataFrame:
+    if not backlinks:
+        return out_degrees(graph)
+    sent = F.sum(F.when(F.col("sends"), graph.copies))
+    out_degree = F.coalesce(sent, F.sum(graph.copies)).alias("out_degree")
+    return graph.ends().groupBy("node").agg(out_degree, sent.isNull().alias("is_sink"))
+
+
+def _outgoing_edges(graph: Graph, senders: DataFrame, backlinks: bool) -> DataFrame:
+    """The edges that leave some rows of :func:`_senders`, with the columns of those rows."""
+    if not backlinks:
+        return graph.attach(senders, "src").edges
+    either_way = both_directions(graph, marker="is_original")
+    return either_way.attach(senders, "src").edges.where("is_original OR is_sink")

@@ -10,29 +10,29 @@ from swayrank.analytics.diagnostics import top_contributors
 from swayrank.analytics.runs import latest_ranks
 from swayrank.graph import Graph
 from swayrank.operators import steps
-from swayrank.operators.pagerank import MULTIGRAPH, SIMPLE
+from swayrank.operators.edges import dedup_edges, distinct_edges
 from swayrank.sources.dataset import Dataset
 
 
 def transfer_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its rank that each sender puts on one edge."""
-    return steps.transfer_weights(_graph(spark, data_dir)).select("node", "weight")
+    return steps.transfer_weights(_graph(spark, data_dir), backlinks=True).select("node", "weight")
 
 
 def transition_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of the repaired multigraph, with the share that one of its copies carries."""
-    graph = MULTIGRAPH.prepare(Dataset(spark, data_dir).follow_graph())
-    return steps.transition_edges(graph).edges.drop("is_backlink")
+    graph = dedup_edges(Dataset(spark, data_dir).follow_graph())
+    return steps.transition_edges(graph, backlinks=True).edges
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that a ranking from scratch starts with."""
-    return steps.initial_ranks(_graph(spark, data_dir))
+    return steps.initial_ranks(Dataset(spark, data_dir).follow_graph(), backlinks=True)
 
 
 def contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank that each edge carries."""
-    return steps.contributions(_graph(spark, data_dir), _ranks(spark, data_dir))
+    return steps.contributions(_graph(spark, data_dir), _ranks(spark, data_dir), backlinks=True)
 
 
 def incoming_mass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,14 @@ def incoming_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_damping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks after the first iteration from scratch."""
     graph = _graph(spark, data_dir)
-    masses = steps.incoming_mass(steps.contributions(graph, steps.initial_ranks(graph)))
+    start = steps.initial_ranks(graph, backlinks=True)
+    masses = steps.incoming_mass(steps.contributions(graph, start, backlinks=True))
     return steps.apply_damping(masses).select("node", "rank")
 
 
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vector advanced by one iteration."""
-    return steps.rank_step(_graph(spark, data_dir), _ranks(spark, data_dir))
+    return steps.rank_step(_graph(spark, data_dir), _ranks(spark, data_dir), backlinks=True)
 
 
 def rank_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +66,11 @@ def max_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every node, the three senders that pass it the most."""
-    return top_contributors(_graph(spark, data_dir), _ranks(spark, data_dir))
+    return top_contributors(_graph(spark, data_dir), _ranks(spark, data_dir), backlinks=True)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
-    return SIMPLE.prepare(Dataset(spark, data_dir).follow_graph())
+    return distinct_edges(Dataset(spark, data_dir).follow_graph())
 
 
 def _ranks(spark: SparkSession, data_dir: str, runs_back: int = 0) -> DataFrame:

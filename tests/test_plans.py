@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from swayrank import StopRule
+from swayrank import RankSettings, StopRule
+from swayrank.jobs.rank_files import rank_edge_files
 from swayrank.operators.iteration import Lane, rank_lanes
+from swayrank.plans import skew
 from swayrank.plans.loops import Loop, graph_loop
 from swayrank.plans.ordering import OrderedGroups, distinct_in_pages, top_per_group
 from swayrank.plans.settings import HOT_KEY_ROWS, ROWS_PER_TASK, overridden
 from swayrank.plans.skew import lookup_join, tiled_join
 from swayrank.plans.workspace import Checkpoint, materialize, scratch_scope, shared_folder
+from swayrank.queries.steps import rank_step
 from tests import brute_force
-from tests.support import SAMPLE, graph_of, plan_of, rows_of
+from tests.support import SAMPLE, graph_of, plan_of, rows_of, write_edge_file
 
 
 @pytest.fixture
@@ -55,6 +58,20 @@ def test_lookup_join_spreads_a_hot_key(spark, as_if_large, skewed, how):
     assert _largest_share(joined) < 0.2
 
 
+@pytest.fixture
+def one_listed_key(monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_hot_keys_beyond_the_broadcast_are_salted(spark, as_if_large, one_listed_key, how):
+    rows = spark.range(0, 3_000, 1, 8).selectExpr("id", "if(id % 4 > 0, id % 4, id) AS key")
+    lookup = spark.range(2, 500).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert _largest_share(joined.where("key <= 3")) < 0.3
+
+
 def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(spark, as_if_large):
     left = spark.range(150).selectExpr("id AS a", "if(id % 3 = 0, 0, id) AS key")
     right = spark.range(240).selectExpr("id AS b", "if(id % 3 = 0, 0, id) AS key")
@@ -93,6 +110,29 @@ def test_a_heavy_sender_is_spread_over_tasks(spark, as_if_large):
         assert _largest_share(sent) < 0.2
 
 
+def test_heavy_senders_beyond_the_broadcast_are_salted(spark, as_if_large, one_listed_key):
+    edges = [(node % 3 or node, node + 1) for node in range(3_000)]
+    graph = graph_of(spark, edges)
+    with graph_loop(graph) as loop:
+        links = loop.lay_out(graph)
+        sent = links.send(spark.range(3_000).toDF("node"))
+        assert rows_of(sent) == rows_of(links.graph.edges) == sorted(edges)
+        assert _largest_share(sent) < 0.25
+
+
+def test_one_step_with_backlinks_scans_the_edges_at_most_twice(spark, as_if_large, data_root):
+    with overridden(spark, {HOT_KEY_ROWS.key: HOT_KEY_ROWS.default}):
+        plan = plan_of(rank_step(spark, str(data_root / "sf0.001")))
+    assert 1 <= plan.count("FileScan parquet [src") <= 2
+
+
+def test_a_file_ranking_stores_only_its_edges_and_its_backlinks(spark, tmp_path, saved_plans):
+    settings = RankSettings(stop=StopRule(max_iterations=1))
+    rank_edge_files(spark, write_edge_file(tmp_path, SAMPLE), settings)
+    before_the_loop = [plan for plan in saved_plans if "InMemoryTableScan" not in plan]
+    assert ["LeftAnti" in plan and "Union" not in plan for plan in before_the_loop] == [False, True]
+
+
 def test_an_iteration_shuffles_only_its_messages(spark, monkeypatch, either_plan):
     plans, advance = [], Loop.advance
 
@@ -126,11 +166,12 @@ def test_a_loop_restores_the_session_and_keeps_only_its_result(spark):
 
 
 def test_size_estimates_do_not_compound_without_limit(spark):
-    state = spark.range(3).toDF("node")
+    state, entries = spark.range(3).toDF("node"), _scratch_entries(spark)
     with graph_loop(graph_of(spark, SAMPLE)) as loop:
         for _ in range(12):
             state = loop.advance(state.join(state, "node").join(state, "node")).rows
     assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**4_000
+    assert len(_scratch_entries(spark) - entries) <= 2
 
 
 def test_a_scope_removes_what_was_made_inside_it_and_nothing_else(spark):
