@@ -1,33 +1,51 @@
 """Edge list text files: one ``src dst`` pair per line.
 
-A folder holds either plain files, or files delivered in parts, as subfolders called
-``file_name=<name>``. The second layout lets many tasks write one huge file.
+A folder is read whole, subfolders included. It may hold plain files, and files delivered in parts,
+as subfolders called ``file_name=<name>``, which lets many tasks write one huge file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swayrank.functions.lines import is_edge, node_id
 from swayrank.graph import Graph
-from swayrank.sources.filesystem import SharedPath
+
+_LINE_SCHEMA = "line_text string"
+_PARTS_PREFIX = "file_name="
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+_SIGNATURE = "\ufeff"
+_LINES_PER_SIGNED_PART = 4_096
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or folder, as ``file_name`` and ``line_text``."""
-    return _with_file_name(spark.read.schema(_layout_schema(spark, path)).text(path))
+    return _with_file_name(spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, for files as they land. An empty folder expects plain files."""
-    reader = spark.readStream.schema(_layout_schema(spark, path))
+    """Like :func:`read_lines`, for files as they land."""
+    reader = spark.readStream.schema(_LINE_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_name(reader.text(path))
+    return _with_file_name(reader.text(path, recursiveFileLookup=True))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ``line_text`` to a new folder, in parts by ``file_name`` and without a shuffle."""
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(path)
+    """Write ``line_text`` to a new folder, in parts by ``file_name``, to read back unchanged.
+
+    Readers drop a U+FEFF that opens a file, as the signature of UTF-8. Lines that begin with one
+    therefore go to parts of their own, behind a real signature. No other line is shuffled.
+    """
+    lines = lines.select("file_name", F.coalesce("line_text", F.lit("")).alias("line_text"))
+    looks_signed, held_back = F.col("line_text").startswith(_SIGNATURE), Observation()
+    counted = lines.observe(held_back, F.count_if(looks_signed).alias("n"))
+    counted.where(~looks_signed).write.partitionBy("file_name").text(path)
+    if held_back.get.get("n"):
+        part = F.floor(F.monotonically_increasing_id() / _LINES_PER_SIGNED_PART)
+        content = F.concat(F.lit(_SIGNATURE), F.array_join(F.collect_list("line_text"), "\n"))
+        parts = lines.where(looks_signed).withColumn("part", part).groupBy("file_name", "part")
+        writer = parts.agg(content.alias("line_text")).drop("part").write.partitionBy("file_name")
+        writer.option("maxRecordsPerFile", 1).mode("append").text(path)
 
 
 def parse_lines(lines: DataFrame, *, strict: bool = True) -> DataFrame:
@@ -56,15 +74,19 @@ def read_edge_list(spark: SparkSession, path: str, *, strict: bool = True) -> Gr
     return parse_edges(read_lines(spark, path), strict=strict)
 
 
-def _layout_schema(spark: SparkSession, path: str) -> str:
-    in_parts = SharedPath(spark, path).children("file_name=*")
-    return "line_text string, file_name string" if in_parts else "line_text string"
-
-
 def _with_file_name(lines: DataFrame) -> DataFrame:
-    if "file_name" in lines.columns:
-        name = F.coalesce("file_name", F.lit(""))
-    else:
-        # Spark reports the name as in a URI, where a plus sign does not stand for a space.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # Spark escapes a name to make a folder of it, and the path once more to report it.
+    of_parts = _unescaped(_unescaped(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))))
+    name = (
+        F.when(~folder.startswith(_PARTS_PREFIX), _unescaped(F.col("_metadata.file_name")))
+        .when(folder == _PARTS_PREFIX + _UNNAMED, "")
+        .otherwise(of_parts)
+    )
     return lines.select(name.alias("file_name"), "line_text")
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo percent escapes. In a path, a plus sign does not stand for a space."""
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(name.contains("%"), decoded), name)

@@ -95,3 +95,19 @@ def test_written_ranks_keep_every_digit(spark, tmp_path, file_format):
     ranks = [(LOWEST_ID, 0.1 + 0.2), (0, 1e-300), (HIGHEST_ID, 123456789.123456789)]
     write_ranks(frame(spark, ranks, RANK_SCHEMA), f"{tmp_path}/ranks", file_format)
     assert rows_of(read_records(spark, f"{tmp_path}/ranks", RANK_SCHEMA, file_format)) == ranks
+
+
+def test_a_folder_of_plain_files_and_files_in_parts_is_read_whole(spark, tmp_path):
+    (tmp_path / "file_name=x").mkdir()
+    (tmp_path / "file_name=x" / "part-0").write_text("1 2")
+    (tmp_path / "plain.txt").write_text("3 4")
+    assert rows_of(read_lines(spark, str(tmp_path))) == [("plain.txt", "3 4"), ("x", "1 2")]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_line_that_looks_like_a_signature_reads_back_in_any_order(spark, tmp_path, step):
+    # Made up for the test: lines corrupted by stray byte order marks.
+    texts = ["\ufeff7 8", "1 2", "\ufeff", "\ufeff\ufeff9 9", "2 1"][::step]
+    lines = [(name, text) for name in ("a 100%+é", "b") for text in texts] + [("c", "\ufeff")]
+    write_lines(frame(spark, lines, "file_name string, line_text string"), f"{tmp_path}/files")
+    assert rows_of(read_lines(spark, f"{tmp_path}/files")) == sorted(lines)
