@@ -1,18 +1,21 @@
 """Models are accurate on held-out data and blind to it."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from swayrank.learning.classifier import area_under_roc, predict, train
+from swayrank.learning.embeddings import node_embeddings
 from swayrank.learning.follow_backs import predict_follow_backs
 from swayrank.learning.spam import latest_verdicts, spam_scores
 from swayrank.operators.changes import edge_changes
 from swayrank.queries import models, streams_sql
 from swayrank.sources.dataset import TABLE_SCHEMAS, Dataset
 from tests import brute_force
-from tests.support import at, edges_in, frame, rows_of, sql_rows
+from tests.support import at, edges_in, frame, graph_of, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -93,3 +96,16 @@ def test_neighbours_have_closer_embeddings_than_strangers(spark, odd_dataset):
         for other in vectors.keys() - {node}:
             (close if other in neighbours[node] else far).append(vector @ vectors[other])
     assert _chance_of_being_higher(close, far) >= 0.9
+
+
+@pytest.mark.parametrize("shape", ["sample", "sample with a huge hub", "star"])
+def test_embeddings_tell_neighbours_from_strangers_around_hubs(spark, data_root, shape):
+    edges = [] if shape == "star" else edges_in(data_root / "sf0.01")
+    if shape != "sample":
+        edges += [(10**6 + fan, 7) for fan in range(max(2_000, len(edges) // 2))]
+    vectors = dict(rows_of(node_embeddings(graph_of(spark, edges))))
+    linked = {tuple(sorted(edge)) for edge in edges if edge[0] != edge[1]}
+    rng, nodes = random.Random(0), list(vectors)
+    strangers = {tuple(sorted(rng.sample(nodes, 2))) for _ in range(20_000)} - linked
+    close, far = ([np.dot(vectors[a], vectors[b]) for a, b in kind] for kind in (linked, strangers))
+    assert _chance_of_being_higher(close, far) >= 0.85
