@@ -1,17 +1,18 @@
 """Rank by home area."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.functions.labels import clean_label
 from swayrank.graph import Graph
 from swayrank.operators.edges import add_backlinks, distinct_edges
-from swayrank.operators.iteration import Lane, StopRule, rank_lanes
+from swayrank.operators.iteration import StopRule
 from swayrank.operators.nodes import out_degrees
-from swayrank.plans.skew import lookup_join
-from swayrank.plans.workspace import materialize, no_rows
+from swayrank.operators.steps import damped
+from swayrank.plans.loops import graph_loop, with_received
+
+MAX_BROADCAST_AREAS = 100_000
+"""Up to this many areas, nodes learn by broadcast whether theirs still moves."""
 
 
 def home_areas(accounts: DataFrame) -> DataFrame:
@@ -49,34 +50,42 @@ def ranks_within_areas(graph: Graph, areas: DataFrame, stop: StopRule = StopRule
     """Rank each area's own network: ``node``, ``area``, ``rank`` and the area's ``iterations``.
 
     Without the edges between areas, the networks cannot affect each other and are ranked as one
-    graph, partitioned by node whatever their sizes. Each area then takes the vector of the first
-    iteration that met the tolerance for its own nodes.
+    graph, partitioned by node whatever their sizes. An area whose largest change meets the
+    tolerance is frozen: its nodes keep their ranks and send no more.
     """
-    inner = _edges_within(graph, areas)
-    if inner.edges.isEmpty():
-        return no_rows(graph.spark, "node long, area string, rank double, iterations int")
-    history = rank_lanes(add_backlinks(inner), [Lane()], stop, keep_history=True).history
-    vectors = (vector.withColumnRenamed("rank", f"rank_{i}") for i, vector in enumerate(history))
-    side_by_side = reduce(lambda left, right: left.join(right, "node"), vectors)
-    courses = materialize(
-        side_by_side.select("node", F.array(*side_by_side.columns[1:]).alias("ranks")).join(
-            areas, "node"
-        )
-    )
+    repaired = add_backlinks(_edges_within(graph, areas))
+    moves, rank = F.col("moves"), F.col("rank")
+    next_rank = F.when(moves, damped(F.col("mass"))).otherwise(rank)
+    update = {
+        "rank": next_rank,
+        "iterations": F.col("iterations") + moves.cast("int"),
+        "is_restless": moves & ~_meets(stop, F.abs(next_rank - rank)),
+    }
+    with graph_loop(repaired) as loop:
+        links = loop.lay_out(repaired)
+        start = {"rank": F.lit(1.0), "iterations": F.lit(0), "moves": F.lit(True)}
+        state = loop.advance(out_degrees(links.graph).join(areas, "node").withColumns(start)).rows
+        are_few = state.select("area").distinct().count() <= MAX_BROADCAST_AREAS
+        for _ in range(stop.max_iterations):
+            shares = state.where(moves).selectExpr("node", "rank / out_degree AS share")
+            received = with_received(state, links.gather(shares, F.sum("share").alias("mass")))
+            saved = loop.advance(
+                received.withColumns(update).drop("mass", "moves"),
+                F.count_if("is_restless").alias("n_restless"),
+            )
+            if not saved.measured["n_restless"]:
+                break
+            moving = saved.rows.where("is_restless").selectExpr("area", "true AS moves").distinct()
+            if are_few:
+                state = saved.rows.join(F.broadcast(moving), "area", "left")
+            else:
+                state = loop.look_up(saved.rows, moving, "area")
+            state = state.withColumn("moves", moves.isNotNull())
+    return saved.rows.select("node", "area", "rank", "iterations").dropna(subset="rank")
 
-    ranks, iteration = F.col("ranks"), F.col("iteration")
-    last = len(history) - 1
-    stops = (
-        courses.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(last))))
-        .groupBy("area", "iteration")
-        .agg(F.max(F.abs(ranks[iteration] - ranks[iteration - 1])).alias("max_delta"))
-        .where((F.col("max_delta") < F.lit(stop.tolerance)) | (iteration == last))
-        .groupBy("area")
-        .agg(F.min("iteration").alias("iterations"))
-    )
-    stopped = lookup_join(courses, stops, ["area"])
-    rank = ranks[F.col("iterations")].alias("rank")
-    return stopped.select("node", "area", rank, "iterations").dropna(subset="rank")
+
+def _meets(stop: StopRule, change: Column) -> Column:
+    return F.lit(False) if stop.tolerance is None else change < stop.tolerance
 
 
 def _edges_within(graph: Graph, areas: DataFrame) -> Graph:
