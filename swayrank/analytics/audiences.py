@@ -1,5 +1,6 @@
 """Accounts that share followers, or that follow the same accounts."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
 from swayrank.operators.edges import drop_self_loops, simple_edges
-from swayrank.operators.nodes import out_degrees
-from swayrank.plans.ordering import OrderedGroups
+from swayrank.operators.nodes import twins
 from swayrank.plans.skew import tiled_join
 from swayrank.plans.workspace import materialize
 
+_MIN_BAND_AGREEMENT = 0.1
+"""Bands are as wide as lets this share of them agree for a pair at the threshold."""
+
 
 def audience_overlap(graph: Graph, ranks: DataFrame, k: int = 100) -> DataFrame:
     """The followers shared by any two of the ``k`` best nodes, and their Jaccard similarity.
@@ -41,66 +44,65 @@ def audience_overlap(graph: Graph, ranks: DataFrame, k: int = 100) -> DataFrame:
 
 
 def lockstep_followers(
-    graph: Graph, min_jaccard: float = 0.7, min_following: int = 10
+    graph: Graph, min_jaccard: float = 0.7, min_following: int = 10, miss_rate: float = 1e-4
 ) -> DataFrame:
-    """All pairs of nodes that follow nearly the same nodes, with exact counts.
+    """The pairs of nodes that follow nearly the same nodes, with exact counts.
 
-    Two such nodes must share one of the rarest accounts they follow, so only those are compared
-    (Xiao et al., "Efficient similarity joins for near duplicate detection"). Following the same
-    celebrity brings no pair together.
+    Nodes with the very same follows are compared as one. The others become candidates when all
+    the MinHash values of a band agree, which takes several shared follows at once, so drawing on
+    the same celebrities or the same pool of accounts brings next to no pair together. A pair at
+    the threshold is missed with probability ``miss_rate``, and a closer one less often.
     """
-    if not 0 < min_jaccard <= 1:
-        raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
-    graph = simple_edges(graph)
-    sizes = out_degrees(graph).toDF("node", "size").where(F.col("size") >= min_following)
-    follows = graph.attach(sizes, "src").materialized()
-
-    candidates = materialize(_candidate_pairs(follows, threshold))
-    followed = follows.edges.select("src", "dst")
-    counted = (
-        tiled_join(candidates, followed.toDF("node_a", "dst"), "node_a")
-        .join(followed.toDF("node_b", "dst"), ["node_b", "dst"], "semi")
-        .groupBy("node_a", "node_b", "size_a", "size_b")
+    if not (0 < min_jaccard <= 1 and 0 < miss_rate < 1):
+        raise ValueError("min_jaccard and miss_rate must lie between 0 and 1")
+    graph = simple_edges(graph).materialized()
+    members = twins(graph).where(F.col("size") >= min_following)
+    follows = graph.attach(members.where("node = twin").drop("twin"), "src").materialized().edges
+
+    candidates = materialize(_candidate_pairs(follows, min_jaccard, miss_rate))
+    followed = follows.select("src", "dst")
+    similar = (
+        tiled_join(candidates, followed.toDF("twin_a", "dst"), "twin_a")
+        .join(followed.toDF("twin_b", "dst"), ["twin_b", "dst"], "semi")
+        .groupBy("twin_a", "twin_b", "size_a", "size_b")
         .agg(F.count("*").alias("n_shared"))
+        .where(_suffices(F.col("n_shared"), min_jaccard))
     )
-    return _with_jaccard(counted.where(_suffices(F.col("n_shared"), threshold)))
-
-
-def _candidate_pairs(follows: Graph, threshold: Fraction) -> DataFrame:
-    """A superset of the qualifying pairs, in which ``node_a`` follows no more than ``node_b``."""
-    popularity = follows.edges.groupBy(F.col("dst").alias("node")).count()
-    rated = follows.attach(popularity, "dst").materialized().edges
-    size, n_left = F.col("size"), F.col("n_left")
-    # If an account is the rarest that two nodes share, they share at most the n_left from it on.
-    rarest = materialize(
-        OrderedGroups.of_many(rated, ["src"], ["count", "dst"])
-        .count_before("n_rarer")
-        .rows.withColumn("n_left", size - F.col("n_rarer"))
-        .where((F.col("count") > 1) & _at_least(n_left, size, threshold))
-        .select("dst", "src", "size", "n_left")
-    )
-    of_smaller = rarest.where(_at_least(n_left, 2 * size - n_left, threshold))
-    meetings = tiled_join(
-        of_smaller.toDF("dst", "node_a", "size_a", "left_a"),
-        rarest.toDF("dst", "node_b", "size_b", "left_b"),
-        "dst",
+    equal = members.where("node != twin").select("twin", "twin", "size", "size", "size").distinct()
+    pairs = similar.union(equal)
+    for side in "ab":
+        named = members.select("twin", "node").toDF(f"twin_{side}", f"node_{side}")
+        pairs = tiled_join(materialize(pairs), named, f"twin_{side}")
+    return _with_jaccard(pairs.where("twin_a != twin_b OR node_a < node_b"))
+
+
+def _candidate_pairs(follows: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """The pairs that share a band and are near enough in size."""
+    width = max(w for w in range(1, 9) if w == 1 or min_jaccard**w >= _MIN_BAND_AGREEMENT)
+    agreement = min(min_jaccard**width, 1 - miss_rate)
+    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
+    minima = (F.min(F.xxhash64(F.lit(slot), "band", "dst")) for slot in range(width))
+    banded = materialize(
+        follows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("src", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
+    sides = (banded.toDF(f"twin_{side}", f"size_{side}", "bucket") for side in "ab")
     return (
-        meetings.where("size_a < size_b OR (size_a = size_b AND node_a < node_b)")
-        .where(_suffices(F.least("left_a", "left_b"), threshold))
-        .select("node_a", "node_b", "size_a", "size_b")
+        tiled_join(*sides, "bucket")
+        .where("twin_a < twin_b")
+        .where(_suffices(F.least("size_a", "size_b"), min_jaccard))
+        .drop("bucket")
         .distinct()
     )
 
 
-def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
-    """Whether ``part / whole >= share``, in exact integer arithmetic."""
-    return part * share.denominator >= whole * share.numerator
-
-
-def _suffices(n_shared: Column, threshold: Fraction) -> Column:
-    return _at_least(n_shared, F.col("size_a") + F.col("size_b") - n_shared, threshold)
+def _suffices(n_shared: Column, min_jaccard: float) -> Column:
+    """Whether so many shared follows reach the threshold, in exact integer arithmetic."""
+    share = Fraction(min_jaccard).limit_denominator(1_000_000)
+    n_either = F.col("size_a") + F.col("size_b") - n_shared
+    return n_shared * share.denominator >= n_either * share.numerator
 
 
 def _with_jaccard(pairs: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Whom to follow next: the accounts followed by the accounts that a node follows.
 
-Listing every two-step path is too much when a popular account itself follows a great many. For a
-node whose paths mostly run through one such account, its *anchor*, those paths are never listed.
-The node's other candidates are looked up among the anchor's follows instead. The rest of the
-anchor's follows have one path each, so only the best few of them can be suggested. The result is
-exact.
+Listing every two-step path is too much when popular accounts themselves follow a great many. Paths
+through such *wide* accounts are therefore counted once for all nodes that follow the same set of
+them, under one of those nodes, the *anchor*. A node lists only its other paths and looks their ends
+up in its anchor's counts. Of the anchor's remaining candidates only the best few can be suggested.
+The result is exact.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
 from swayrank.operators.edges import simple_edges
-from swayrank.operators.nodes import out_degrees
+from swayrank.operators.nodes import out_degrees, twins
 from swayrank.plans.ordering import OrderedGroups, top_per_group
 from swayrank.plans.skew import lookup_join, tiled_join
 from swayrank.plans.workspace import materialize
@@ -23,12 +23,16 @@ def follow_suggestions(
 ) -> DataFrame:
     """Each node's best ``k`` candidates: by ``n_paths``, then by rank, then by smaller id."""
     graph = simple_edges(graph).attach(ranks.select("node", "rank"), "dst", "left").materialized()
-    anchors = materialize(_anchors(graph, min_anchor_following))
-    if anchors.isEmpty():
+    wide = out_degrees(graph).where(F.col("out_degree") >= min_anchor_following)
+    if wide.isEmpty():
         candidates = _candidates(_paths(graph.edges, graph), graph.edges)
     else:
+        marks = wide.selectExpr("node", "true AS is_wide")
+        follows = graph.attach(marks, "dst", "left").materialized()
+        anchors = twins(follows.with_edges(follows.edges.where("is_wide")))
+        anchors = anchors.selectExpr("node", "twin AS anchor")
         plain = graph.attach(anchors, "src", "anti").edges
-        anchored = graph.attach(anchors, "src").materialized().edges
+        anchored = follows.attach(anchors, "src").materialized().edges
         candidates = _candidates(_paths(plain, graph), plain).unionByName(
             _anchored_candidates(anchored, graph, k)
         )
@@ -37,24 +41,9 @@ def follow_suggestions(
     return best.select("node", "position", "candidate", "n_paths")
 
 
-def _anchors(graph: Graph, min_following: int) -> DataFrame:
-    """For each node that has one, the wide account through which most of its paths run."""
-    widest = F.max("out_degree")
-    return (
-        graph.attach(out_degrees(graph), "dst")
-        .edges.groupBy(F.col("src").alias("node"))
-        .agg(
-            F.max_by("dst", "out_degree").alias("anchor"),
-            ((widest >= min_following) & (2 * widest > F.sum("out_degree"))).alias("dominates"),
-        )
-        .where("dominates")
-        .drop("dominates")
-    )
-
-
 def _paths(first_steps: DataFrame, graph: Graph) -> DataFrame:
     """One row per way of continuing an edge by another, with the first edge's other columns."""
-    first = first_steps.drop("rank").withColumnsRenamed({"src": "node", "dst": "middle"})
+    first = first_steps.withColumnsRenamed({"src": "node", "dst": "middle"}).drop("rank", "is_wide")
     second = graph.edges.withColumnsRenamed({"src": "middle", "dst": "candidate"})
     return tiled_join(first, second, "middle").drop("middle").withColumn("n_paths", F.lit(1))
 
@@ -78,27 +67,26 @@ def _candidates(paths: DataFrame, follows: DataFrame) -> DataFrame:
 
 def _anchored_candidates(follows: DataFrame, graph: Graph, k: int) -> DataFrame:
     """All candidates that can be among the best ``k`` of the senders of ``follows``."""
-    other_paths = _paths(follows.where("dst != anchor"), graph)
-    shortlists = _shortlists(follows, graph, k).withColumn("n_paths", F.lit(0))
+    through_wide = materialize(
+        _paths(follows.where("is_wide AND src = anchor"), graph)
+        .groupBy("anchor", "candidate")
+        .agg(F.max("rank").alias("rank"), F.count("*").alias("n_wide"))
+    )
+    other_paths = _paths(follows.where(F.isnull("is_wide")), graph)
+    shortlists = _shortlists(follows, through_wide, k).withColumn("n_paths", F.lit(0))
     candidates = materialize(_candidates(other_paths.unionByName(shortlists), follows))
-    through_anchor = graph.edges.selectExpr("src AS anchor", "dst AS candidate", "1 AS extra")
-    completed = lookup_join(candidates, through_anchor, ["anchor", "candidate"], "left")
-    n_paths = F.col("n_paths") + F.zeroifnull("extra")
+    completed = lookup_join(candidates, through_wide.drop("rank"), ["anchor", "candidate"], "left")
+    n_paths = F.col("n_paths") + F.zeroifnull("n_wide")
     return completed.select("node", "candidate", "rank", n_paths.alias("n_paths"))
 
 
-def _shortlists(follows: DataFrame, graph: Graph, k: int) -> DataFrame:
-    """The best follows of each node's anchor: enough to leave ``k`` that are new to the node."""
-    anchors = follows.selectExpr("anchor AS node").distinct()
-    offered = graph.attach(anchors, "src", "semi").edges
-    best_first = (
-        OrderedGroups.of_many(offered, ["src"], [F.desc_nulls_last("rank"), "dst"])
-        .count_before("place")
-        .rows.withColumnsRenamed({"src": "anchor", "dst": "candidate"})
-    )
+def _shortlists(follows: DataFrame, through_wide: DataFrame, k: int) -> DataFrame:
+    """The best candidates of each node's anchor: enough to leave ``k`` that are new to the node."""
+    order = [F.desc("n_wide"), F.desc_nulls_last("rank"), "candidate"]
+    best_first = OrderedGroups.of_many(through_wide, ["anchor"], order).count_before("place").rows
     # One place for every account that the node follows, one for the node itself and k more.
     numbered = OrderedGroups.of_many(follows, ["src"], ["dst"]).count_before("index").rows
     last = F.col("index") + k + 1
     places = F.sequence(F.when(F.col("index") == 0, 0).otherwise(last), last)
     wanted = numbered.select(F.col("src").alias("node"), "anchor", F.explode(places).alias("place"))
-    return lookup_join(wanted, best_first, ["anchor", "place"]).drop("place")
+    return lookup_join(wanted, best_first, ["anchor", "place"]).drop("place", "n_wide")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from swayrank.graph import Graph
 from swayrank.operators.edges import dedup_edges
 from swayrank.plans.ordering import OrderedGroups
+from swayrank.plans.skew import lookup_join
+from swayrank.plans.workspace import materialize
 
 
 def src_nodes(graph: Graph) -> DataFrame:
@@ -45,6 +47,18 @@ def out_degrees(graph: Graph) -> DataFrame:
     return by_sender.agg(F.sum(graph.copies).alias("out_degree"))
 
 
+def twins(graph: Graph) -> DataFrame:
+    """Each sender's ``size`` and its ``twin``: the smallest id that follows the very same nodes.
+
+    The graph's edges must be distinct. Sets are compared by a 128-bit hash.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(name), "dst")).alias(name) for name in ("high", "low"))
+    by_sender = graph.edges.groupBy(F.col("src").alias("node"))
+    sets = materialize(by_sender.agg(*halves, F.count("*").alias("size")))
+    firsts = sets.groupBy("high", "low").agg(F.min("node").alias("twin"))
+    return materialize(lookup_join(sets, firsts, ["high", "low"]).select("node", "size", "twin"))
+
+
 def node_degrees(graph: Graph) -> DataFrame:
     """Each node's edges and distinct partners in both directions, and its ``role``."""
     sends = F.col("sends")
