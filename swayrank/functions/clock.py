@@ -22,8 +22,12 @@ def floor_to(instant: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(step))))
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The number of the UTC day that holds an instant, counted from 1970."""
+    day = timedelta(days=1)
+    return (F.unix_seconds(floor_to(instant, day)) / day.total_seconds()).cast("int")
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC month that holds an instant."""
-    day = timedelta(days=1)
-    days = F.unix_seconds(floor_to(instant, day)) / day.total_seconds()
-    return F.trunc(F.date_from_unix_date(days.cast("int")), "month")
+    return F.trunc(F.date_from_unix_date(utc_day(instant)), "month")

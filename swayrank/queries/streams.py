@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swayrank.operators.iteration import NoCommonNodes
 from swayrank.plans.workspace import scratch_folder
 from swayrank.sources.dataset import Dataset
 from swayrank.sources.replay import replay_events, replay_lines
@@ -24,10 +25,13 @@ def stream_live_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking published after the last batch of events."""
+    """The ranking published after the last batch of events. Fails if no edge is left."""
     job = RankRefresh(spark, scratch_folder(spark, "refresh"))
     job.seed(Dataset(spark, data_dir).follow_graph())
-    return job.catch_up(_events(spark, data_dir, batches=2)).ranks()
+    job.catch_up(_events(spark, data_dir, batches=2))
+    if job.ranks().isEmpty():
+        raise NoCommonNodes("the final graph has no edge, so no node is ranked")
+    return job.ranks()
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:

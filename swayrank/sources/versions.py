@@ -2,14 +2,18 @@
 
 Every write goes to a new subfolder and becomes visible when a small commit file names it::
 
-    ranks/_commits/00000002.json
+    ranks/_commits/00/00/00/02.json
     ranks/00000002-5f0c9a1e/...
 
 A writer that stops half-way leaves a subfolder that no commit names, and readers keep seeing the
 version before. Nothing is overwritten or deleted. A folder takes one writer at a time.
+
+Commits are filed by pairs of digits, so finding the latest lists four short folders however long
+the history is.
 """
 
 import json
+import textwrap
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +24,8 @@ from pyspark.sql import SparkSession
 
 from swayrank.sources.filesystem import SharedPath
 
+_MAX_VERSIONS = 100**4
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,10 +45,9 @@ class VersionedFolder:
 
     def newest_first(self, before: int | None = None) -> Iterator[Version]:
         """The committed versions, optionally only those numbered below ``before``."""
-        for number in reversed(self._numbers()):
-            if before is None or number < before:
-                commit = json.loads(self._commit_file(number).read_text())
-                yield Version(number, f"{self.path}/{commit['folder']}", commit["notes"])
+        for number in self._numbers(_MAX_VERSIONS if before is None else before):
+            commit = json.loads(self._commit_file(number).read_text())
+            yield Version(number, f"{self.path}/{commit['folder']}", commit["notes"])
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -55,19 +60,31 @@ class VersionedFolder:
         return latest
 
     def next_number(self) -> int:
-        return max(self._numbers(), default=-1) + 1
+        return next(self._numbers(_MAX_VERSIONS), -1) + 1
 
     @contextmanager
     def commit(self, number: int | None = None, **notes: Any) -> Iterator[str]:
-        """Yield a new folder to write to, and publish it if the block succeeds."""
+        """Yield a new folder to write to, and publish it if the block succeeds.
+
+        The notes are saved as they stand when the block ends.
+        """
         number = self.next_number() if number is None else number
+        if not 0 <= number < _MAX_VERSIONS:
+            raise ValueError(f"a version's number must lie below {_MAX_VERSIONS}, not {number}")
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         self._commit_file(number).create_text(json.dumps({"folder": name, "notes": notes}))
 
-    def _numbers(self) -> list[int]:
-        names = SharedPath(self._spark, f"{self.path}/_commits").children("*.json")
-        return [int(name.removesuffix(".json")) for name in names]
+    def _numbers(self, before: int, pairs: tuple[str, ...] = ()) -> Iterator[int]:
+        """Commit numbers from the highest down, listing a folder only when its turn comes."""
+        for name in reversed(self._among_commits("/".join(pairs)).children("[0-9][0-9]{,.json}")):
+            path = (*pairs, name.removesuffix(".json"))
+            lowest = int("".join(path).ljust(8, "0"))
+            if lowest < before:
+                yield from [lowest] if name.endswith(".json") else self._numbers(before, path)
 
     def _commit_file(self, number: int) -> SharedPath:
-        return SharedPath(self._spark, f"{self.path}/_commits/{number:08d}.json")
+        return self._among_commits("/".join(textwrap.wrap(f"{number:08d}", 2)) + ".json")
+
+    def _among_commits(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self.path}/_commits/{name}")

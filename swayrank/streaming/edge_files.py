@@ -21,9 +21,8 @@ class EdgeFileIngest(StreamJob):
             spark, f"{folder}/rejected", "file_name string, line_text string, reason string"
         )
         # The parts of one file may arrive in different batches and must count as one file.
-        self._sightings = LogTable(
-            spark, f"{folder}/sightings", "file_name string, src long, dst long, copies long"
-        )
+        schema = "file_name string, src long, dst long, copies long"
+        self._sightings = LogTable(spark, f"{folder}/sightings", schema, lookup_keys=["file_name"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         keys = ["file_name", "src", "dst"]
@@ -32,12 +31,7 @@ class EdgeFileIngest(StreamJob):
         self._sightings.append(batch, valid.groupBy(*keys).agg(F.count("*").alias("copies")))
 
         arrived = self._sightings.written_by(batch)
-        names = arrived.agg(F.min("file_name"), F.max("file_name")).first()
-        earlier = (
-            self._sightings.read(before=batch)
-            .where(F.col("file_name").between(*names))
-            .join(arrived, keys, "semi")
-        )
+        earlier = self._sightings.matching(arrived, before=batch).join(arrived, keys, "semi")
         per_file = (
             arrived.unionByName(earlier.select(*keys), allowMissingColumns=True)
             .groupBy(*keys)

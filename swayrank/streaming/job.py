@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swayrank.functions.clock import shifted
+from swayrank.functions.clock import shifted, utc_day
 from swayrank.operators.changes import CHANGE_SCHEMA, edge_changes
-from swayrank.plans.workspace import scratch_scope
+from swayrank.plans.skew import lookup_join
+from swayrank.plans.workspace import materialize, scratch_scope
 from swayrank.sources.stored_tables import LogTable
 
 
@@ -51,11 +52,22 @@ class StreamJob(ABC):
 
 
 class EventJob(StreamJob):
-    """A job that sees each follow or unfollow once, however often it is delivered."""
+    """A job that sees each follow or unfollow once, however often it is delivered.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Events are stored by day and by ``key``, an integer that says which events belong together. A
+    batch reads back only its own keys and days, so a late event costs no other key anything.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: Column):
         super().__init__(spark, folder)
-        self._events = LogTable(spark, f"{folder}/events", CHANGE_SCHEMA)
+        self._key = key
+        self._events = LogTable(
+            spark,
+            f"{folder}/events",
+            f"{CHANGE_SCHEMA}, key long",
+            lookup_keys=["key"],
+            time_column="happened_at",
+        )
 
     def relevant(self, changes: DataFrame) -> DataFrame:
         """The changes that this job cares about."""
@@ -66,22 +78,34 @@ class EventJob(StreamJob):
         """Bring the tables up to date with events not seen before."""
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.relevant(edge_changes(rows))
-        lowest, highest = arrived.agg(F.min("event_id"), F.max("event_id")).first()
-        seen = self._events.read(before=batch).where(F.col("event_id").between(lowest, highest))
+        arrived = self.relevant(edge_changes(rows)).withColumn("key", self._key)
+        seen = self._events.matching(arrived.withColumn("day", utc_day("happened_at")), batch)
         # Unlike an anti join, grouping merges the copies of an event before they are shuffled.
         marked = arrived.selectExpr("*", "true AS is_new").union(seen.selectExpr("*", "false"))
         once = marked.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new"))
         self._events.append(batch, once.where("is_new"))
         self.update(self._events.written_by(batch), batch)
 
-    def events_between(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        """All events so far from the earliest ``start`` to the latest ``end`` of some rows."""
-        span = rows.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
-        return self._events.read().where(F.col("happened_at").between(first, last))
-
-    def events_near(self, events: DataFrame, margin: timedelta) -> DataFrame:
-        """All events so far in the time span of some events, widened by ``margin``."""
-        start, end = shifted("happened_at", -margin), shifted("happened_at", margin)
-        return self.events_between(events, start, end)
+    def events_in(self, stretches: DataFrame) -> DataFrame:
+        """All events so far in some stretches of time, each a ``key``, ``since`` and ``until``.
+
+        Stretches of one key that share a day are joined, with the time between them.
+        """
+        days = F.explode(F.sequence(utc_day("since"), utc_day("until")))
+        daily = materialize(
+            stretches.withColumn("day", days)
+            .groupBy("key", "day")
+            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        )
+        events = materialize(self._events.matching(daily).withColumn("day", utc_day("happened_at")))
+        placed = lookup_join(events, daily, ["key", "day"])
+        return placed.where("happened_at BETWEEN since AND until").drop("day", "since", "until")
+
+
+def stretches_around(events: DataFrame, margin: timedelta) -> DataFrame:
+    """For each ``key`` and day of some events, the time that they span, widened by ``margin``."""
+    per_day = events.groupBy("key", utc_day("happened_at")).agg(
+        shifted(F.min("happened_at"), -margin).alias("since"),
+        shifted(F.max("happened_at"), margin).alias("until"),
+    )
+    return per_day.select("key", "since", "until")

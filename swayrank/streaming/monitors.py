@@ -11,7 +11,6 @@ from swayrank.analytics.activity import (
     MIN_BURST_FOLLOWS,
     follow_backs,
     follow_bursts,
-    with_pair,
 )
 from swayrank.functions.clock import floor_to, micros, shifted
 from swayrank.operators.changes import CHANGE_SCHEMA, follows_of_others
@@ -19,14 +18,14 @@ from swayrank.plans.ordering import top_per_group
 from swayrank.plans.skew import lookup_join
 from swayrank.plans.workspace import materialize
 from swayrank.sources.stored_tables import KeyedTable, LogTable
-from swayrank.streaming.job import EventJob
+from swayrank.streaming.job import EventJob, stretches_around
 
 
 class HourlyChanges(EventJob):
     """Follows and unfollows per UTC hour. Events logged too long after the fact are set aside."""
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(days=1)):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=F.col("event_id"))
         self._max_delay = max_delay
         schema = "hour_start timestamp, n_follows long, n_unfollows long, n_late long"
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["hour_start"])
@@ -59,10 +58,11 @@ class TrendingAccounts(EventJob):
         slide: timedelta = timedelta(hours=6),
         k: int = 10,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=F.col("dst"))
         self._length, self._slide, self._k = length, slide, k
         schema = "window_start timestamp, position int, node long, n_new_followers long"
-        self.leaders = KeyedTable(spark, f"{folder}/leaders", schema, ["window_start", "position"])
+        keys = ["window_start", "position"]
+        self.leaders = KeyedTable(spark, f"{folder}/leaders", schema, keys, lookup_keys=keys[:1])
 
     def relevant(self, changes: DataFrame) -> DataFrame:
         return follows_of_others(changes)
@@ -70,7 +70,7 @@ class TrendingAccounts(EventJob):
     def update(self, fresh: DataFrame, batch: int) -> None:
         keys = ["window_start", "node"]
         touched = self._per_window(fresh).select(*keys).distinct()
-        nearby = self._per_window(self.events_near(fresh, self._length))
+        nearby = self._per_window(self.events_in(stretches_around(fresh, self._length)))
         recounted = (
             lookup_join(nearby, touched, keys, "semi")
             .groupBy(*keys)
@@ -105,37 +105,27 @@ class FollowBursts(EventJob):
         gap: timedelta = BURST_GAP,
         min_follows: int = MIN_BURST_FOLLOWS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=F.col("src"))
         self._gap, self._min_follows = gap, min_follows
         schema = (
             "src long, started_at timestamp, ended_at timestamp, n_follows long, n_targets long"
         )
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", schema, ["src", "started_at"])
+        keys = ["src", "started_at"]
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", schema, keys, lookup_keys=keys[:1])
 
     def relevant(self, changes: DataFrame) -> DataFrame:
         return changes.where("is_follow")
 
     def update(self, fresh: DataFrame, batch: int) -> None:
         # A session too short to be stored ends within this distance of an event that it touches.
-        reach = self._gap * self._min_follows
-        around = fresh.groupBy("src").agg(
-            shifted(F.min("happened_at"), -reach).alias("since"),
-            shifted(F.max("happened_at"), reach).alias("until"),
-        )
-        outdated = (
-            self.bursts.matching(around.select("src"), before=batch)
-            .join(around, "src")
-            .where("started_at <= until AND ended_at >= since")
+        around = stretches_around(fresh, self._gap * self._min_follows)
+        overlaps = F.expr("src = key AND started_at <= until AND ended_at >= since")
+        outdated = materialize(
+            self.bursts.matching(fresh, before=batch)
+            .join(around, overlaps, "semi")
             .select("src", "started_at", "ended_at")
         )
-        stretches = materialize(
-            around.union(outdated)
-            .groupBy("src")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        nearby = self.events_between(stretches, F.col("since"), F.col("until"))
-        in_stretch = F.col("happened_at").between(F.col("since"), F.col("until"))
-        events = lookup_join(nearby, stretches, ["src"]).where(in_stretch)
+        events = self.events_in(around.union(outdated))
         found = materialize(follow_bursts(events, self._gap, self._min_follows))
         absorbed = outdated.join(found, ["src", "started_at"], "anti")
         self.bursts.upsert(batch, found, removed=absorbed)
@@ -145,7 +135,8 @@ class FollowBacks(EventJob):
     """Follows that were returned. An answer may arrive before the follow that it answers."""
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = ANSWER_WINDOW):
-        super().__init__(spark, folder)
+        pair = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
+        super().__init__(spark, folder, key=pair)
         self._within = within
         schema = (
             "event_id long, src long, dst long, followed_at timestamp, answer_id long, "
@@ -157,8 +148,11 @@ class FollowBacks(EventJob):
         return follows_of_others(changes)
 
     def update(self, fresh: DataFrame, batch: int) -> None:
-        # The span has no holes, so an answer found inside it is the earliest one there is.
-        touched = with_pair(fresh).select("low", "high").distinct()
-        nearby = with_pair(self.events_near(fresh, self._within))
-        events = lookup_join(nearby, touched, ["low", "high"], "semi")
-        self.matches.upsert(batch, follow_backs(events, self._within))
+        nearby = self.events_in(stretches_around(fresh, self._within))
+        # Only around new events is the time read without a gap, and only their matches can change.
+        changed = (
+            follow_backs(nearby, self._within)
+            .withColumn("involved", F.explode(F.array("event_id", "answer_id")))
+            .join(fresh.selectExpr("event_id AS involved"), "involved", "semi")
+        )
+        self.matches.upsert(batch, changed.drop("involved").distinct())

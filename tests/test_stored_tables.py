@@ -1,10 +1,16 @@
 """Stored output changes atomically and takes each batch once."""
 
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
+from swayrank.plans.settings import overridden
+from swayrank.sources.filesystem import SharedPath
 from swayrank.sources.stored_tables import KeyedTable, LogTable, publish_table, read_published_table
 from swayrank.sources.versions import VersionedFolder
-from tests.support import frame, rows_of
+from tests.support import at, frame, rows_of
 
 SCHEMA = "key long, value long"
 
@@ -31,7 +37,7 @@ def test_a_version_cannot_be_committed_twice(spark, tmp_path):
 
 
 def test_a_log_takes_each_batch_once_across_compaction(spark, tmp_path):
-    log = LogTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    log = LogTable(spark, str(tmp_path), SCHEMA, max_parts=2)
     for batch in (1, 1, 2, 3):
         log.append(batch, frame(spark, [(7, batch)], SCHEMA))
     assert rows_of(log.read()) == [(7, 1), (7, 2), (7, 3)]
@@ -39,9 +45,9 @@ def test_a_log_takes_each_batch_once_across_compaction(spark, tmp_path):
     assert rows_of(log.written_by(2)) == [(7, 2)]
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_the_latest_write_of_a_key_wins(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every)
+@pytest.mark.parametrize("max_parts", [2, 100])
+def test_the_latest_write_of_a_key_wins(spark, tmp_path, max_parts):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_parts)
     table.upsert(1, frame(spark, [(1, 10), (2, 20), (3, 30), (4, 40)], SCHEMA))
     removed = frame(spark, [(2,), (3,)], "key long")
     table.upsert(2, frame(spark, [(1, None)], SCHEMA), removed)
@@ -56,3 +62,78 @@ def test_counters_add_up_once_and_vanish_at_zero(spark, tmp_path):
     for _ in range(2):
         table.increment(2, frame(spark, [(1, -2), (2, 1), (3, 1)], SCHEMA))
     assert rows_of(table.read()) == [(2, 6), (3, 1)]
+
+
+def numbers(spark, *bounds):
+    return spark.range(*bounds).selectExpr("id AS key", "id AS value")
+
+
+def spoil_other_partitions(folder: Path, keep) -> int:
+    """Corrupt on purpose the bucket files that hold no row to ``keep``, so reading one fails."""
+    others = [
+        file
+        for file in folder.glob("*/merged/*/*/*.parquet")
+        if not any(map(keep, pq.ParquetFile(file).read().to_pylist()))
+    ]
+    for file in others:
+        file.write_text("spoiled")
+    return len(others)
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, small_buckets):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(0, numbers(spark, 200))
+    assert spoil_other_partitions(tmp_path, lambda row: row["key"] in (7, 8)) >= 18
+    table.increment(1, numbers(spark, 8, 9))
+    assert rows_of(table.matching(numbers(spark, 7, 9))) == [(7, 7), (8, 16)]
+
+
+def test_a_lookup_reads_only_its_days(spark, tmp_path, small_buckets):
+    schema, day = "key long, time timestamp", 24 * 60
+    log = LogTable(spark, str(tmp_path), schema, lookup_keys=["key"], time_column="time")
+    log.append(0, frame(spark, [(key, at(d * day)) for key in (1, 2) for d in range(20)], schema))
+    assert spoil_other_partitions(tmp_path, lambda row: row["time"].day in (1, 20)) == 18
+    wanted = frame(spark, [(1, 19_723), (2, 19_742)], "key long, day int")
+    assert rows_of(log.matching(wanted)) == [(1, at(0)), (2, at(19 * day))]
+
+
+def test_a_batch_too_large_for_one_broadcast_leaves_the_table_in_place(
+    spark, tmp_path, small_buckets, saved_plans
+):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(0, numbers(spark, 200))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = table.matching(numbers(spark, 180, 215))
+    assert rows_of(found) == rows_of(numbers(spark, 180, 200))
+    assert set(re.findall(r"\w+Join", "".join(saved_plans))) == {"BroadcastHashJoin"}
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path, small_buckets):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_parts=2)
+    table.upsert(0, numbers(spark, 50))
+    for batch in range(1, 5):
+        table.upsert(batch, numbers(spark, 0), removed=numbers(spark, batch - 1, batch))
+    assert len(list(tmp_path.glob("*/merged/_day=0"))) == 1
+
+    superseded = [Path(folder) for folder in table.superseded_folders()]
+    assert [int(folder.name[:8]) for folder in superseded] == [1, 2]
+    assert not any(folder.name in str(table.read().inputFiles()) for folder in superseded)
+    assert rows_of(table.read()) == rows_of(numbers(spark, 4, 50))
+
+
+def test_finding_the_latest_commit_does_not_list_them_all(spark, tmp_path, monkeypatch):
+    versions, numbers = VersionedFolder(spark, str(tmp_path)), range(0, 20_000, 70)
+    for number in numbers:
+        with versions.commit(number):
+            pass
+    assert [version.number for version in versions.newest_first(10_150)] == [*numbers[144::-1]]
+
+    listed, children = [], SharedPath.children
+
+    def counting(path, pattern):
+        listed.extend(children(path))
+        return children(path, pattern)
+
+    monkeypatch.setattr(SharedPath, "children", counting)
+    assert versions.latest().number == numbers[-1]
+    assert len(listed) < 110

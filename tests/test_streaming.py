@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from swayrank import RankSettings, StopRule
+from swayrank import NoCommonNodes, RankSettings, StopRule
+from swayrank.queries.streams import stream_rank_refresh
 from swayrank.sources.edge_files import stream_lines
 from swayrank.sources.event_files import EVENT_SCHEMA, stream_events
 from swayrank.sources.versions import VersionedFolder
@@ -74,8 +75,9 @@ def test_a_file_counts_once_even_if_its_parts_arrive_apart(spark, tmp_path, stat
 
     job = EdgeFileIngest(spark, state).catch_up(land("a", "first", "1 2\n01 +2\n# note"))
     land("a", "second", "1 2\n3 4")
+    (tmp_path / "landing" / "plain.txt").write_text("3 4")
     catch_up_despite_stops(job, land("b", "only", "1 2\n5\t6"), "edges")
-    assert rows_of(job.edges.read()) == [(1, 2, 4, 2), (3, 4, 1, 1)]
+    assert rows_of(job.edges.read()) == [(1, 2, 4, 2), (3, 4, 2, 2)]
     assert rows_of(job.rejected.read()) == [("a", "# note", "comment"), ("b", "5\t6", "malformed")]
 
 
@@ -134,3 +136,30 @@ def test_answers_may_arrive_first_or_be_overtaken(spark, deliver, state, low_hot
         (1, 1, 2, at(10), 5, at(30)),
         (2, 1, 2, at(30), 9, at(50)),
     ]
+
+
+def test_a_late_event_rereads_only_its_own_pair_and_time(
+    spark, deliver, state, small_buckets, monkeypatch
+):
+    others = [follow(100 + day, 5, 6, day * DAY) for day in range(40)]
+    matched = [follow(1, 1, 2, 6 * DAY), follow(2, 2, 1, 9 * DAY), follow(3, 2, 1, 12 * DAY)]
+    job = FollowBacks(spark, state).catch_up(deliver(*others, *matched))
+    reread, events_in = [], FollowBacks.events_in
+
+    def recording(job, stretches):
+        events = events_in(job, stretches)
+        reread.extend(row.event_id for row in events.collect())
+        return events
+
+    monkeypatch.setattr(FollowBacks, "events_in", recording)
+    job.catch_up(deliver(follow(4, 1, 2, 0, delay=18 * DAY), follow(5, 1, 2, 18 * DAY)))
+    assert sorted(reread) == [1, 3, 4, 5]
+    assert rows_of(job.matches.read().select("event_id", "answer_id")) == [(1, 2), (3, 5)]
+
+
+def test_ranking_an_empty_final_graph_fails(spark, tmp_path):
+    pq.write_table(arrow_table([(1, 2)], "src long, dst long"), tmp_path / "follow_edges.parquet")
+    events = arrow_table([unfollow(1, 1, 2, 0)], EVENT_SCHEMA)
+    pq.write_table(events, tmp_path / "follow_events.parquet")
+    with pytest.raises(NoCommonNodes):
+        stream_rank_refresh(spark, str(tmp_path))
