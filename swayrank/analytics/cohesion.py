@@ -1,12 +1,11 @@
 """How tightly knit the graph is around each node, ignoring the direction of edges."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
-from swayrank.operators.edges import both_directions, neighbour_pairs
-from swayrank.operators.nodes import out_degrees
-from swayrank.plans.loops import Links, graph_loop, with_received
+from swayrank.operators.edges import neighbour_pairs
+from swayrank.plans.skew import lookup_join, profile_keys
 from swayrank.plans.workspace import materialize
 
 
@@ -29,7 +28,8 @@ def triangle_counts(graph: Graph) -> DataFrame:
     )
 
     sides = upward.selectExpr("node AS src", "explode(higher) AS dst", "higher AS src_higher")
-    closed = pairs.with_edges(sides).attach(upward, "dst").edges.select(
+    hubs = profile_keys(sides, ["dst"], salt_all=True)
+    closed = lookup_join(sides, upward.toDF("dst", "higher"), ["dst"], profile=hubs).select(
         "src", "dst", F.explode(F.array_intersect("src_higher", "higher")).alias("apex")
     )
     counts = (
@@ -40,42 +40,3 @@ def triangle_counts(graph: Graph) -> DataFrame:
     n_neighbours = F.col("n_neighbours").cast("double")
     clustering = F.try_divide(2 * F.col("n_triangles"), n_neighbours * (n_neighbours - 1))
     return degrees.join(counts, "node", "left").withColumn("clustering", clustering).fillna(0)
-
-
-def core_numbers(graph: Graph) -> DataFrame:
-    """For each node, the largest k such that a set with it gives all its nodes k neighbours.
-
-    Bounds start at the degree. A node lowers its bound to the largest k for which k neighbours
-    have a bound of k or more, until none can (Montresor et al., "Distributed k-core
-    decomposition"). Only nodes that a neighbour has dropped below are looked at again.
-    """
-    lowered = F.coalesce(F.col("supported") < F.col("bound"), F.lit(False)).alias("lowered")
-    next_state = ["node", F.least("bound", "supported").alias("bound"), lowered]
-    n_lowered = F.count_if("lowered").alias("n_lowered")
-    with graph_loop(graph, work_per_edge=2) as loop:
-        links = loop.lay_out(both_directions(neighbour_pairs(graph)))
-        degrees = out_degrees(links.graph).withColumnRenamed("out_degree", "bound")
-        saved = loop.advance(degrees.withColumn("lowered", F.lit(True)), n_lowered)
-        while saved.measured["n_lowered"]:
-            checked = with_received(saved.rows, _supported_bounds(links, saved.rows))
-            saved = loop.advance(checked.select(*next_state), n_lowered)
-    return saved.rows.select("node", F.col("bound").cast("int").alias("core_number"))
-
-
-def _supported_bounds(links: Links, state: DataFrame) -> DataFrame:
-    """The bound that the neighbours of each node in doubt can still support."""
-    lowest = links.gather(state.where("lowered"), F.min("bound").alias("lowest"))
-    in_doubt = with_received(state, lowest).where("lowest < bound").select("node", "bound")
-    neighbours = links.graph.with_edges(links.send(in_doubt)).attach(
-        state.selectExpr("node", "bound AS their_bound").hint("shuffle_hash"), "dst"
-    )
-    # Counting by level first leaves even a hub fewer than sqrt(4 * edges) rows to order.
-    levels = neighbours.edges.groupBy(
-        F.col("src").alias("node"), F.least("bound", "their_bound").alias("level")
-    ).count()
-    n_at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("level")))
-    return (
-        levels.select("node", F.least("level", n_at_least).alias("supported"))
-        .groupBy("node")
-        .agg(F.max("supported").alias("supported"))
-    )

@@ -1,18 +1,23 @@
 """Graph analyses against their brute-force versions."""
 
+import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from swayrank.analytics.brokers import broker_scores
-from swayrank.analytics.cohesion import core_numbers
+from swayrank.analytics import audiences, brokers, cores, suggestions
+from swayrank.analytics.brokers import broker_scores, pivots_needed
 from swayrank.analytics.communities import find_communities
 from swayrank.analytics.components import strong_components, weak_components
+from swayrank.analytics.cores import core_numbers
 from swayrank.analytics.reach import hops_from_lists
 from swayrank.analytics.runs import latest_ranks
 from swayrank.analytics.suggestions import follow_suggestions
 from swayrank.operators.iteration import MAX_LANES
-from swayrank.plans.loops import Loop
+from swayrank.plans import frontier
+from swayrank.plans.loops import Loop, graph_loop
+from swayrank.plans.workspace import scratch_folder
 from swayrank.queries import structure, structure_sql
 from swayrank.sources.dataset import Dataset
 from swayrank.sources.records import RANK_SCHEMA
@@ -41,6 +46,19 @@ def steps_taken(monkeypatch) -> list:
     return steps
 
 
+def sizes_of_results(monkeypatch, module, name: str) -> list[int]:
+    """Grows by the number of rows that a function, as a module knows it, gives in each call."""
+    sizes, function = [], getattr(module, name)
+
+    def counting(*arguments):
+        result = function(*arguments)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(module, name, counting)
+    return sizes
+
+
 def test_weak_components(spark, odd_dataset):
     expected = brute_force.weak_components(edges_in(odd_dataset))
     assert rows_of(structure.weak_components(spark, odd_dataset)) == expected
@@ -90,6 +108,30 @@ def test_core_numbers_around_hubs(spark, low_hot_threshold):
     assert dict(rows_of(core_numbers(graph_of(spark, edges)))) == brute_force.core_numbers(edges)
 
 
+def test_core_numbers_of_a_long_chain_take_few_steps(spark, steps_taken):
+    edges = [*pairwise(range(1_000)), *combinations(range(-4, 1), 2)]
+    assert dict(rows_of(core_numbers(graph_of(spark, edges)))) == brute_force.core_numbers(edges)
+    assert len(steps_taken) < 40
+
+
+def test_core_numbers_hold_when_settled_nodes_are_set_aside_early(spark, monkeypatch):
+    monkeypatch.setattr(cores, "_STEPS_PER_PHASE", 1)
+    edges = random_edges(5, n_nodes=300, n_edges=1_500)
+    assert dict(rows_of(core_numbers(graph_of(spark, edges)))) == brute_force.core_numbers(edges)
+
+
+def test_the_late_steps_of_a_search_follow_its_frontier(spark, monkeypatch):
+    written = sizes_of_results(monkeypatch, frontier, "materialize")
+    graph = graph_of(spark, [(0, -fan) for fan in range(1, 2_000)] + list(pairwise(range(20))))
+    starts = frame(spark, [(0, 70, 1)], "node long, search int, value long")
+    with graph_loop(graph) as loop:
+        folder = scratch_folder(spark, "levels")
+        levels = frontier.breadth_first(loop, loop.lay_out(graph), starts, F.sum, folder)
+        assert levels[-1].links.graph.edges.count() < 20
+    assert rows_of(levels[-1].rows) == [(19, 70, 1)] and levels[-1].hops == 19
+    assert max(written[-12:]) < 20
+
+
 def test_hops_from_lists(spark, odd_dataset):
     edges = edges_in(odd_dataset)
     lists = "SELECT list_name, list(node) FROM curated_lists WHERE list_name NOT NULL GROUP BY 1"
@@ -115,18 +157,57 @@ def test_suggestions_are_exact_when_wide_accounts_are_not_expanded(spark, odd_da
     assert_matches_sql(result, odd_dataset, structure_sql.FOLLOW_SUGGESTIONS)
 
 
-def test_betweenness_is_exact_with_a_pivot_for_every_sender(spark):
+def test_several_wide_accounts_are_expanded_once_for_all_their_followers(spark, monkeypatch):
+    expanded = sizes_of_results(monkeypatch, suggestions, "tiled_join")
+    edges = [(-wide, 1_000 * wide + place) for wide in (1, 2, 3) for place in range(2_500)]
+    edges += [(user, -wide) for user in range(500) for wide in (1, 2, 3)] + [(0, 3_000)]
+    result = follow_suggestions(graph_of(spark, edges), frame(spark, [], RANK_SCHEMA), k=1)
+    assert rows_of(result) == [(user, 1, 3_000 + (user == 0), 3) for user in range(500)]
+    assert sum(expanded) == 3 * 2_500
+
+
+def test_lockstep_work_grows_with_the_accounts_that_draw_on_one_pool(spark, monkeypatch):
+    joined, work = sizes_of_results(monkeypatch, audiences, "tiled_join"), []
+    for n_accounts in (1_000, 2_000):
+        rng = random.Random(0)
+        follows = {node: set(rng.sample(range(-100, 0), 12)) for node in range(n_accounts)}
+        follows |= {1: follows[0], 2: follows[0], 3: follows[0] | {-500}, 4: follows[5] | {-7, -8}}
+        edges = [(node, dst) for node, followed in follows.items() for dst in followed]
+        assert rows_of(audiences.lockstep_followers(graph_of(spark, edges))) == [
+            (a, b, len(follows[a] & follows[b]), jaccard)
+            for a, b in combinations(follows, 2)
+            if (jaccard := len(follows[a] & follows[b]) / len(follows[a] | follows[b])) >= 0.7
+        ]
+        work.append(sum(joined) - sum(work))
+    assert work[1] < 2.1 * work[0]
+
+
+@pytest.mark.parametrize("pivots_per_batch", [1_024, 50])
+def test_betweenness_is_exact_with_a_pivot_for_every_sender(spark, monkeypatch, pivots_per_batch):
+    monkeypatch.setattr(brokers, "PIVOTS_PER_BATCH", pivots_per_batch)
     edges = random_edges(4, n_nodes=64, n_edges=500)
-    assert len(brute_force.successors(edges)) == 64
-    scores = dict(rows_of(broker_scores(graph_of(spark, edges), n_pivots=64)))
+    edges += pairwise([edges[0][1], *range(1_000, 1_010)])
+    scores = dict(rows_of(broker_scores(graph_of(spark, edges))))
     assert scores == pytest.approx(brute_force.betweenness(edges))
 
 
+def test_a_smaller_error_takes_more_pivots_without_limit():
+    assert [pivots_needed(10**6, error, 0.9) for error in (0.1, 0.01)] == [841, 84_057]
+
+
+def test_the_broker_query_finds_most_of_the_exact_top_hundred(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    exact = brute_force.accumulated_betweenness(edges_in(folder))
+    found = dict(rows_of(structure.approx_broker_scores(spark, folder)))
+    best, estimated = (set(sorted(scores, key=scores.get)[-100:]) for scores in (exact, found))
+    assert len(best & estimated) >= 85
+
+
 def test_a_few_pivots_find_the_broker_between_two_circles(spark):
     circles = [pair for start in (0, 100) for pair in combinations(range(start, start + 30), 2)]
     ties = circles + [(50, node) for node in (0, 1, 2, 100, 101, 102)]
     edges = ties + brute_force.reversed_edges(ties)
-    scores = dict(rows_of(broker_scores(graph_of(spark, edges), n_pivots=16)))
+    scores = dict(rows_of(broker_scores(graph_of(spark, edges), max_error=0.48)))
     assert max(scores, key=scores.get) == 50
     assert scores[50] == pytest.approx(brute_force.betweenness(edges)[50], rel=0.1)
 
@@ -143,6 +224,17 @@ def test_a_shared_celebrity_does_not_merge_communities(spark, low_hot_threshold)
     assert tuple(found[77]) == (77, 77, 1, 77, None)
 
 
+def test_communities_are_connected_and_merged_while_that_pays(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    edges = edges_in(folder)
+    community = dict(rows_of(structure.communities(spark, folder).select("node", "community")))
+    assert brute_force.modularity(edges, community) >= 0.505
+    inner = [(src, dst) for src, dst in edges if community[src] == community[dst]]
+    linked = brute_force.successors(inner + brute_force.reversed_edges(inner))
+    reached = (brute_force.distances(linked, name) for name in set(community.values()))
+    assert sum(map(len, reached)) == len(community)
+
+
 def test_communities_are_denser_than_chance(spark, odd_dataset):
     edges = edges_in(odd_dataset)
     community = dict(rows_of(structure.communities(spark, odd_dataset).select("node", "community")))
