@@ -11,6 +11,7 @@ from swayrank.graph import Graph
 from swayrank.jobs.ingest import convert_dumps, load_edge_files
 from swayrank.jobs.publish import export_graph, publish_ranks
 from swayrank.jobs.rank_files import compare_edge_files, load_graph, rank_edge_files
+from swayrank.jobs.reconcile import reconcile_edge_files
 from swayrank.jobs.resumable import ResumableRanking
 from swayrank.operators.leaderboards import top_per_iteration
 from swayrank.operators.pagerank import PROFILES, RankSettings
@@ -103,6 +104,12 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     print(convert_dumps(read_lines(spark, args.input), args.output).folder)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check edge list files against a Parquet table and write the edges to add and to remove."""
+    stored = Graph.from_table(spark.read.parquet(args.table), args.src, args.dst, strict=False)
+    reconcile_edge_files(stored, args.input, args.output, strict=args.strict)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the graph of edge list files at each stage of its preparation."""
     graph, _ = load_graph(spark, args.input, strict=args.strict)
@@ -167,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     add("stats", _stats, _strict_option, needs_output=None)
     add("load", _load, _strict_option)
     add("convert", _convert)
+    reconcile = add("reconcile", _reconcile, _column_options, _strict_option)
+    reconcile.add_argument("table", help="the stored edges")
     add("export", _export, _strict_option)
     add("publish", _publish, _ranking_options, _column_options, _strict_option)
     add("resume", _resume, _ranking_options, _column_options, _strict_option)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swayrank.analytics.crawl_quality import audit_files, bad_lines, estimate_sizes
 from swayrank.jobs.ingest import convert_dumps, load_edge_files
 from swayrank.jobs.rank_files import FileRanking, compare_edge_files, rank_edge_files
+from swayrank.jobs.reconcile import reconcile_edge_files
 from swayrank.operators import nodes
 from swayrank.operators.iteration import StopRule
 from swayrank.operators.pagerank import LEAKY, MULTIGRAPH, SIMPLE, RankSettings
@@ -102,6 +103,12 @@ def approx_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_sizes(_lines(spark, data_dir))
 
 
+def reconcile_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl confirms, adds, removes or cannot judge each edge of ``follow_edges``."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "reconciled")
+    return reconcile_edge_files(data.follow_graph(), data.unpack_crawl(), output)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("edge_lines")
 

@@ -6,6 +6,7 @@ from swayrank.queries.common_sql import (
     NODES,
     PARSED_LINES,
     REPEATED_EDGES,
+    TABLE_ROWS,
     WITH_BACKLINKS,
     WITHOUT_BACKLINKS,
     ranking,
@@ -97,3 +98,16 @@ CONVERT_EDGE_DUMPS = statement(
     """SELECT file_name, line_no, line AS clean_line, line <> line_text AS changed
        FROM clean WHERE line IS NOT NULL""",
 )
+
+RECONCILE_CRAWL = statement(
+    PARSED_LINES,
+    TABLE_ROWS,
+    "crawled AS (SELECT DISTINCT src, dst, true AS is_crawled FROM parsed WHERE valid)",
+    "kept AS (SELECT DISTINCT src, dst, true AS is_kept FROM raw)",
+    """
+SELECT src, dst, CASE WHEN is_crawled AND is_kept THEN 'confirmed'
+                      WHEN is_crawled THEN 'add'
+                      WHEN src IN (SELECT src FROM crawled) THEN 'remove'
+                      ELSE 'unchecked' END AS status
+FROM crawled FULL JOIN kept USING (src, dst)""",
+)

@@ -38,6 +38,7 @@ SQL = {
     crawl.quarantine_bad_lines: crawl_sql.QUARANTINE_BAD_LINES,
     crawl.edge_file_audit: crawl_sql.EDGE_FILE_AUDIT,
     crawl.convert_edge_dumps: crawl_sql.CONVERT_EDGE_DUMPS,
+    crawl.reconcile_crawl: crawl_sql.RECONCILE_CRAWL,
     preparation.reverse_edges: preparation_sql.REVERSE_EDGES,
     preparation.drop_self_loops: preparation_sql.DROP_SELF_LOOPS,
     preparation.dedup_edges: preparation_sql.DEDUP_EDGES,
@@ -147,11 +148,11 @@ def _name(query) -> str:
 
 
 @pytest.mark.parametrize("query", SQL, ids=_name)
-def test_query_matches_its_sql(spark, odd_dataset, query):
+def test_query_matches_its_sql(spark, odd_dataset, saved_plans, query):
     result = query(spark, odd_dataset)
     assert_matches_sql(result, odd_dataset, SQL[query])
-    plan = plan_of(result)
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    plans = "".join([*saved_plans, plan_of(result)])
+    assert not any(node in plans for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
 @pytest.mark.parametrize("query", WITH_PLANS_FOR_SKEW, ids=_name)
