@@ -5,7 +5,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from swayrank.llm import queries
 from swayrank.llm.quality_model import FactorisationMachine, Features, fit_quality
@@ -85,18 +84,21 @@ def test_awkward_rows_and_no_rows(spark, fit, untrained):
     nothing = documents(spark, [])
     model = fit(nothing, labels)
     assert model.score(nothing).collect() == []
-    assert max(support.by_id(model.score(docs), "score").values()) == pytest.approx(untrained, abs=1e-6)
+    assert all(abs(row.score - untrained) < 1e-6 for row in model.score(docs).collect())
 
 
 @pytest.mark.parametrize(
     "query, label, fold, n_folds, least_f1",
-    [(queries.toxicity_scores, "toxic", 2, 4, 0.9), (queries.quality_scores, "quality", 0, 5, 0.99)],
+    [
+        (queries.toxicity_scores, "toxic", 2, 4, 0.9),
+        (queries.quality_scores, "quality", 0, 5, 0.99),
+    ],
     ids=["toxicity", "quality"],
 )
 def test_held_out_accuracy(spark, data_root, query, label, fold, n_folds, least_f1):
     folder = str(data_root / "sf0.1")
-    truth = queries.read_table(spark, folder, "labels").select("doc_id", F.col(label).alias("truth"))
-    rows = query(spark, folder).join(truth, "doc_id").collect()
+    labels = queries.read_table(spark, folder, "labels")
+    rows = query(spark, folder).join(labels, "doc_id").collect()
     assert all(r.held_out == (zlib.crc32(b"%d" % r.doc_id) % n_folds == fold) for r in rows)
-    held_out = np.array([(row.truth, row.predicted) for row in rows if row.held_out])
+    held_out = np.array([(row[label], row.predicted) for row in rows if row.held_out])
     assert 2 * held_out.all(axis=1).sum() / held_out.sum() >= least_f1

@@ -87,5 +87,5 @@ def test_query_finds_every_verbatim_item(spark, data_root):
     )
     expected = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
     found = queries.benchmark_leaks(spark, folder).collect()
-    assert expected
-    assert {(row.doc_id, m.item_id) for row in found for m in row.matches if not m.edits} == expected
+    verbatim = {(row.doc_id, m.item_id) for row in found for m in row.matches if not m.edits}
+    assert verbatim == expected != set()

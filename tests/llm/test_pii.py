@@ -24,7 +24,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = ["a", "@", ".", "b.c", "1", "25.", "256", "0.0", "4111", "1111" * 3, " ", "-", "+", "(", "é"]
+PIECES = [*"a@.1 -+(é", "b.c", "25.", "256", "0.0", "4111", "1111" * 3]
 FILLER = "and then the other one is at the end of it "
 
 

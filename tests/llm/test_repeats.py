@@ -42,7 +42,8 @@ def words_by_id(result) -> dict[int, list[str]]:
 def test_wavelet_tree_gives_range_minima(values, data):
     start = data.draw(st.integers(0, len(values) - 1))
     end = data.draw(st.integers(start + 1, len(values)))
-    assert WaveletTree(np.array(values)).minimum(np.array([[start], [end]])) == min(values[start:end])
+    tree = WaveletTree(np.array(values))
+    assert tree.minimum(np.array([[start], [end]])) == min(values[start:end])
 
 
 @given(st.lists(st.text("123", min_size=1, max_size=60), min_size=1, max_size=6), st.text("123"))
@@ -62,9 +63,9 @@ def test_matching_statistics_are_the_longest_earlier_suffixes(texts, query):
 @each_method
 @pytest.mark.parametrize("shard_words", [200_000, 1_500], ids=["whole anchors", "salted anchors"])
 def test_dense_repeats_match_brute_force(spark, remove, shard_words):
-    rng = random.Random(0)
+    rng, spaces = random.Random(0), [" ", "\n", "\t "]
     texts = [
-        "".join(rng.choice("abé") + rng.choice([" ", "\n", "\t "]) for _ in range(rng.randrange(90)))
+        "".join(rng.choice("abé") + rng.choice(spaces) for _ in range(rng.randrange(90)))
         for _ in range(120)
     ]
     texts += ["a " * 300, "b a " * 40, "a " * 9]
