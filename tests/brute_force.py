@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import count, permutations
 
+import numpy as np
+
 from tests.support import Edges
 
 
@@ -103,6 +105,23 @@ def betweenness(edges: Edges) -> dict[int, float]:
     return scores
 
 
+def accumulated_betweenness(edges: Edges) -> dict[int, float]:
+    """The same values for thousands of nodes, by passing credit back from each source's far end."""
+    nodes, ends = np.unique(list(set(edges)), return_inverse=True)
+    src, dst = ends.reshape(-1, 2).T.copy()
+    scores = np.zeros(len(nodes))
+    for source in range(len(nodes)):
+        paths, credit, levels = np.zeros(len(nodes)), np.zeros(len(nodes)), []
+        paths[source] = 1
+        while (onward := np.flatnonzero((paths > 0).take(src) & (paths == 0).take(dst))).size:
+            levels.append((src[onward], dst[onward]))
+            np.add.at(paths, dst[onward], paths[src[onward]])
+        for near, far in levels[:0:-1]:
+            np.add.at(credit, near, paths[near] / paths[far] * (1 + credit[far]))
+        scores += credit
+    return dict(zip(nodes.tolist(), scores))
+
+
 def modularity(edges: Edges, community: dict[int, int]) -> float:
     links = {(src, dst) for src, dst in edges if src != dst}
     inside = sum(community[src] == community[dst] for src, dst in links)
