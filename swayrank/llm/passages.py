@@ -152,10 +152,12 @@ def _search_shards(segments: DataFrame, windows: Windows, search: Search) -> Dat
 
 def _earliest_for_salted_routes(segments: DataFrame) -> DataFrame:
     """Copies of the segments in which salted windows first occur, for each route they are on."""
-    uses = segments.select(
-        F.explode("salted_windows").alias("window"),
-        "route",
-        F.struct("doc_id", "doc", "start").alias("segment"),
+    salted = segments.where(F.size("salted_windows") > 0)
+    # A crowded anchor mostly holds copies of a few segments, so those are merged first.
+    uses = (
+        salted.groupBy("route", "salted_windows")
+        .agg(F.min(F.struct("doc_id", "doc", "start")).alias("segment"))
+        .select(F.explode("salted_windows").alias("window"), "route", "segment")
     )
     per_route = stage(uses.groupBy("window", "route").agg(F.min("segment").alias("segment")))
     earliest = (
@@ -169,8 +171,7 @@ def _earliest_for_salted_routes(segments: DataFrame) -> DataFrame:
         .select("earliest.doc", "earliest.start", "route")
         .distinct()
     )
-    salted = segments.where(F.size("salted_windows") > 0).drop("route")
-    return wanted.join(salted, ["doc", "start"])
+    return wanted.join(salted.drop("route"), ["doc", "start"])
 
 
 def _locate_segments(words: Words, windows: Windows):
