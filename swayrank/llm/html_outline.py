@@ -42,7 +42,7 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar topbar".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-_DESCRIBING_PREFIXES = ("has-", "no-", "with-", "without-", "tag-", "category-")
+_DESCRIPTION = re.compile(r"(?:^(?:tag|category)|(?:^|[-_])(?:has|no|with|without))[-_]")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -125,7 +125,6 @@ class _Reader:
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._links: list[int] = []
-        self._after_break = False
 
     def add_text(self, text: str) -> None:
         inner = self._stack[-1]
@@ -134,10 +133,8 @@ class _Reader:
         if "&" in text:
             text = html.unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
         self._pieces.append(text)
-        if not text.isspace():
-            self._after_break = False
-            if inner.is_link:
-                self._links.append(len(" ".join(text.split())))
+        if inner.is_link and not text.isspace():
+            self._links.append(len(" ".join(text.split())))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -146,13 +143,15 @@ class _Reader:
             while self._stack[-1].nearest_block.tag in _CLOSES_SIBLING.get(tag, ()):
                 self._pop()
         elif tag == "br":
-            self._break_line()
+            self._end_block()
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         outer = self._stack[-1]
         element = Element(tag, outer.nearest_block, len(self._outline.blocks))
         element.is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
-        element.is_furniture = outer.is_furniture or self._classify(element, attributes)
+        # The main element is the content even where a wrapper is named after its sidebar.
+        inherited = outer.is_furniture and tag != "main"
+        element.is_furniture = inherited or self._classify(element, attributes)
         self._stack.append(element)
         self._n_open[tag] += 1
 
@@ -183,13 +182,6 @@ class _Reader:
             or ("style" in values and _INVISIBLE_STYLE.search(values["style"]) is not None)
         )
 
-    def _break_line(self) -> None:
-        """One line break is white space, and two in a row end the block."""
-        if self._after_break:
-            self._end_block()
-        self.add_text(" ")
-        self._after_break = True
-
     def _pop(self) -> Element:
         element = self._stack[-1]
         if element.nearest_block is element:
@@ -210,12 +202,12 @@ class _Reader:
 
 
 def _name_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The words that name an element. The id of a heading only repeats its text."""
+    """The words that name an element, unlike 'has-sidebar' or a heading's text used as its id."""
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     return frozenset(
         word.lower()
         for attribute in naming
         for name in attributes.get(attribute, "").split()
-        if not name.startswith(_DESCRIBING_PREFIXES)
+        if not _DESCRIPTION.search(name)
         for word in _NAME_WORD.findall(name)
     )

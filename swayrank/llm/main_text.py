@@ -29,7 +29,7 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments are left out. Character references are decoded, and white space inside a block becomes
-    one space.
+    one space. A line break ends a block.
 
     A null or empty page, or one with nothing but furniture, gives an empty text. Pages of any
     length or depth are read whole, each row on its own. Other columns pass through, and an earlier
