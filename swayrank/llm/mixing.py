@@ -87,22 +87,30 @@ class SourceSizes:
         )
 
 
-def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mixture:
-    """Draw a mixture from documents with a ``doc_id``, ``text`` and ``source``; words are tokens.
+def mix_sources(
+    docs: DataFrame, settings: MixSettings = MixSettings(), token_column: str | None = None
+) -> Mixture:
+    """Draw a mixture from documents with a ``doc_id``, ``text`` and ``source``.
+
+    Tokens are words, unless ``token_column`` holds the counts of the model's own tokenizer.
 
     ``documents`` has a row for each use of a document: its columns, the ``epoch`` from 0, and a
     ``position`` by which to sort so that sources interleave evenly. These two replace columns of
     the same names. A source falls short of its quota by less than one document, and a budget that
     ``max_epochs`` passes over everything cannot fill is lowered to that.
 
-    A null source is a source of its own, and ids may be null. Texts without words hold no tokens
-    and are left out, so such a table gives no rows. Repeated rows all count and are drawn together.
+    A null source is a source of its own, and ids may be null. Documents without tokens, such as
+    null or empty texts, are left out, and no rows give no rows. Repeated rows all count and are
+    drawn together.
     """
-    sized = materialize(
-        annotate(docs, lambda texts: (Words.of(texts).counts,), "tokens long", text_of())
-        .where("tokens > 0")
-        .select("source", _source_key().alias("key"), _draw(settings).alias("draw"), "tokens")
-    )
+    if token_column is None:
+        docs = docs.where(F.col("text").rlike(WORD_PATTERN))
+        counted = annotate(docs, lambda texts: (Words.of(texts).counts,), "tokens long", text_of())
+    else:
+        docs = docs.where(F.col(token_column) > 0)
+        counted = docs.withColumn("tokens", F.col(token_column).cast("long"))
+    keys = _source_key().alias("key"), _draw(settings).alias("draw")
+    sized = materialize(counted.select("source", *keys, "tokens"))
     totals = materialize(sized.groupBy("key", "source").agg(F.sum("tokens").alias("tokens")))
     histogram = sorted(totals.groupBy("tokens").count().collect())
     sizes = SourceSizes(*np.array(histogram, float).reshape(-1, 2).T)
@@ -159,9 +167,8 @@ class _Schedule:
         turn = self._turn(F.col(key), draw, plan["n_blocks"], epoch)
         fits = (turn < plan["turn"]) | ((turn == plan["turn"]) & (draw < plan["draw"]))
         length = plan["last_epoch"] + _unit_interval(plan["turn"])
-        keyed = docs.where(F.col("text").rlike(WORD_PATTERN)).withColumn(key, _source_key())
         return (
-            self._join(keyed, plans.toDF(key, name), key)
+            self._join(docs.withColumn(key, _source_key()), plans.toDF(key, name), key)
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), plan["last_epoch"])))
             .where((epoch < plan["last_epoch"]) | fits)
             .withColumn("position", F.try_divide(epoch + _unit_interval(turn), length))

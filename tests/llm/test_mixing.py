@@ -63,6 +63,12 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_plan(spark, monkeypatch, re
     assert drawn(docs.repartition(5), seed=0) == usual
 
 
+def test_given_token_counts_replace_words(spark):
+    docs = documents(spark, ["a"] * 100).selectExpr("*", "if(doc_id < 50, 10, null) AS pieces")
+    drawn = mix_sources(docs, MixSettings(budget_tokens=205), "pieces").documents.collect()
+    assert [row.pieces for row in drawn] == [10] * 20
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = support.awkward_documents(spark, "epoch", "position", "tokens", "draw")
     drawn = mix_sources(docs, MixSettings(budget_share=9, max_epochs=2)).documents
