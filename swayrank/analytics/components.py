@@ -16,7 +16,12 @@ _MERGE_RADIUS = 4
 
 
 def weak_components(graph: Graph) -> DataFrame:
-    """Each node's ``component``, ignoring direction, named by its smallest id, and its size.
+    """Each node's ``component``, ignoring direction, named by its smallest id, and its size."""
+    return _named_components(component_labels(graph))
+
+
+def component_labels(graph: Graph) -> DataFrame:
+    """A ``level`` and ``label`` that together name the weak component of each ``node``.
 
     In each phase every node takes the lowest label within a few hops, and nodes with the same
     label are merged. Even a long chain shrinks by a constant factor, and only the first phase sees
@@ -26,7 +31,7 @@ def weak_components(graph: Graph) -> DataFrame:
     while not merges or not remaining.edges.isEmpty():
         merges.append(_lowest_label_nearby(remaining))
         remaining = drop_self_loops(contract(remaining, merges[-1]))
-    return _named_components(materialize(final_labels(merges)))
+    return materialize(final_labels(merges))
 
 
 def strong_components(graph: Graph) -> DataFrame:
