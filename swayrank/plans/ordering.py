@@ -74,12 +74,11 @@ class OrderedGroups:
     def of_many(cls, rows: DataFrame, groups: Sequence[str], order: Order) -> OrderedGroups:
         """For many groups that are mostly small. Only the hot ones are sliced."""
         profile = profile_keys(rows, groups)
-        whole = rows.withColumn(_SLICE, F.lit(-1))
         if not profile.hot_hashes:
-            return cls(whole, groups, order, _has_slices=False)
-        hot = profile.is_hot(*groups)
-        sliced = cls.of_few(rows.where(hot), groups, order)
-        return cls(whole.where(~hot).unionByName(sliced._rows), groups, order)
+            return cls(rows.withColumn(_SLICE, F.lit(-1)), groups, order, _has_slices=False)
+        ordinary, hot = profile.split(rows, *groups)
+        sliced = cls.of_few(hot, groups, order)
+        return cls(ordinary.withColumn(_SLICE, F.lit(-1)).unionByName(sliced._rows), groups, order)
 
     @property
     def rows(self) -> DataFrame:

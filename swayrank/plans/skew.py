@@ -35,6 +35,15 @@ class KeyProfile:
     def is_hot(self, *keys: str) -> Column:
         return F.xxhash64(*keys).isin(*self.hot_hashes)
 
+    def split(self, rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of all hot ones."""
+        ordinary, hot = rows.where(~self.is_hot(*keys)), rows.where(self.is_hot(*keys))
+        if self.salts is None:
+            return ordinary, hot
+        salts, is_salted = F.broadcast(self.salts), _cell(*keys) == F.col("_cell")
+        salted = ordinary.join(salts, is_salted, "semi")
+        return ordinary.join(salts, is_salted, "anti"), hot.unionByName(salted)
+
     def with_one_salt(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Give each row one of its key's salts, by its content. An ordinary key has only 0."""
         content = (rows[i] for i, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind)

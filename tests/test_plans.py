@@ -92,6 +92,13 @@ def test_running_aggregates_cross_slices(as_if_large, skewed, build):
     assert rows_of(scanned.select("id", "total", "least")) == rows_of(expected)
 
 
+def test_large_groups_beyond_the_listed_ones_are_sliced(spark, as_if_large, one_listed_key):
+    rows = spark.range(0, 3_000, 1, 8).selectExpr("id", "id % 2 AS key")
+    numbered = OrderedGroups.of_many(rows, ["key"], ["id"]).count_before("index").rows
+    assert rows_of(numbered.select("id", "index")) == [(i, i // 2) for i in range(3_000)]
+    assert _largest_share(numbered) < 0.45
+
+
 def test_top_per_group_is_limited_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["key"], ["id"], 3))
     assert plan.index("Exchange") < plan.index("3, Partial")
