@@ -235,16 +235,29 @@ def _cut_segments(windows: Windows, docs, doc_ids, texts, shared: pa.ListArray):
 
 def _search_shard(windows: Windows, search: Search, docs, doc_ids, in_text, anchor_at, passages):
     """A segment's repeats all hold its anchor, so together they are one interval."""
-    words = Words.of(passages)
     owners = np.unique(doc_ids.to_numpy(), return_inverse=True)[1]
-    starts, ends = search(Shard(words, words.offsets[:-1] + anchor_at.to_numpy(), owners), windows)
+    examples, example_of = _distinct_cases(passages, owners)
+    words = Words.of(passages.take(examples))
+    origins = words.offsets[:-1]
+    shard = Shard(words, origins + anchor_at.to_numpy()[examples], owners[examples])
+    starts, ends = search(shard, windows)
+
     segments = words.row_of(starts)
-    first, last = words.offsets[1:].copy(), words.offsets[:-1].copy()
-    np.minimum.at(first, segments, starts)
-    np.maximum.at(last, segments, ends)
+    first, last = words.counts, np.zeros_like(origins)
+    np.minimum.at(first, segments, starts - origins[segments])
+    np.maximum.at(last, segments, ends - origins[segments])
+    first, last = (in_text.to_numpy() + bound[example_of] for bound in (first, last))
     found = np.flatnonzero(first < last)
-    shift = in_text.to_numpy()[found] - words.offsets[found]
-    return docs.take(found), first[found] + shift, last[found] + shift
+    return docs.take(found), first[found], last[found]
+
+
+def _distinct_cases(passages: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal segments, the earliest is searched, and one later one on behalf of all the rest."""
+    content = pc.dictionary_encode(passages).indices.to_numpy()
+    earliest = np.full(len(content), len(owners))
+    np.minimum.at(earliest, content, owners)
+    cases = 2 * content + (owners > earliest[content])
+    return np.unique(cases, return_index=True, return_inverse=True)[1:]
 
 
 def _cut_out(texts: pa.Array, is_null: pa.Array, intervals: pa.ListArray):
