@@ -5,6 +5,9 @@ last return the columns of ``DOCUMENT_COLUMNS``; any others are dropped, whateve
 stage reads whole texts, accepts nulls in any column, and gives no rows for no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from swayrank.llm.pii import label_by_patterns, mask_pii
 from swayrank.llm.pii_training import fit_pii_tagger
 from swayrank.llm.quality_rules import apply_quality_rules
 from swayrank.llm.queries import read_table
+from swayrank.plans.workspace import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -62,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the mixture as Parquet files, in reading order by file name."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixture")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    with scratch_scope(spark):
+        run(spark, args.input).orderBy("position", "doc_id").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
