@@ -30,7 +30,8 @@ def test_a_run_filters_deduplicates_decontaminates_masks_and_mixes(spark, folder
     docs = documents(spark, texts, lambda i: "rare" if i < len(rare) else "web")
     docs.write.parquet(f"{folder}/documents.parquet")
 
-    rows = corpus_pipeline.run(spark, folder).collect()
+    corpus_pipeline.main([folder, f"{folder}/mixture"])
+    rows = spark.read.parquet(f"{folder}/mixture").collect()
     assert {(row.doc_id, row.text) for row in rows if row.source == "rare"} == {
         (1, rare[1]),
         (4, f"{prose(90, seed=503)} [EMAIL]"),
