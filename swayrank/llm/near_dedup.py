@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swayrank.analytics.components import weak_components
+from swayrank.analytics.components import component_labels
 from swayrank.graph import Graph
 from swayrank.llm.bag_minhash import Bags, band_keys
 from swayrank.llm.kernels import annotate, doc_key, stage, text_of, unused_name
@@ -126,8 +126,8 @@ def _merged(labels: DataFrame, links: Graph) -> DataFrame:
     """Give one ``label`` to all bags whose labels are connected by the links."""
     if links.edges.isEmpty():
         return labels
-    components = weak_components(links).selectExpr("node AS label", "component")
-    joined = lookup_join(labels, components, ["label"], "left")
+    components = component_labels(links).select("node", F.xxhash64("level", "label"))
+    joined = lookup_join(labels, components.toDF("label", "component"), ["label"], "left")
     return stage(joined.select("bag", F.coalesce("component", "label").alias("label")))
 
 
@@ -150,7 +150,7 @@ def _named(sketches: DataFrame, labels: DataFrame) -> DataFrame:
     )
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc"))
     classes = labelled.groupBy("label").agg(first.alias("first"), F.count("*").alias("class_size"))
-    return lookup_join(labelled, classes, ["label"]).selectExpr(
+    return lookup_join(labelled, stage(classes), ["label"]).selectExpr(
         "doc",
         "doc_id",
         "first.doc_id AS class_id",

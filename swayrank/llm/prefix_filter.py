@@ -32,7 +32,7 @@ def pairs_across_classes(texts: DataFrame, shingle_words: int, threshold: float)
     ``texts`` is a stored table with one row per ``bag``, its ``text`` and its class's ``label``.
     Under each shingle the largest class is not paired with itself, however large it is.
     """
-    sizes = texts.groupBy("label").agg(F.count("*").alias("class_size"))
+    sizes = stage(texts.groupBy("label").agg(F.count("*").alias("class_size")))
     prefixes = stage(_prefixes(lookup_join(texts, sizes, ["label"]), shingle_words, threshold))
     contested = (
         prefixes.groupBy("shingle")
