@@ -17,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 
 from swayrank.llm.arrays import GOLDEN, group_sums, ranges, run_starts, scramble
+from swayrank.llm.kernels import CHUNK_ROWS
 from swayrank.llm.words import Words
 
-_SHINGLE_BITS = np.uint64(52)
-"""The other 12 bits of a cell hold its row, which is enough for the rows of a chunk."""
+_SHINGLE_BITS = np.uint64(64 - (CHUNK_ROWS - 1).bit_length())
+"""A cell is a shingle's hash below the bits that number the rows of a chunk."""
 
 
 @dataclass(frozen=True)

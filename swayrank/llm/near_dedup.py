@@ -19,7 +19,7 @@ from swayrank.llm.bag_minhash import Bags, band_keys
 from swayrank.llm.kernels import annotate, doc_key, stage, text_of, unused_name
 from swayrank.llm.prefix_filter import pairs_across_classes
 from swayrank.operators.contraction import contract
-from swayrank.plans.skew import lookup_join
+from swayrank.plans.skew import lookup_join, profile_keys
 from swayrank.plans.workspace import scratch_folder, scratch_scope
 
 _SKETCH = "bag long, bands array<long>"
@@ -115,11 +115,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Gra
         bags = (Bags.of(side, similarity.shingle_words) for side in (left, right))
         return (Bags.similarity(*bags),)
 
-    candidates = Graph(stage(pairs.distinct()))
-    both = candidates.attach_to_both_ends(texts.toDF("node", "text")).edges
+    both = candidates = stage(pairs.distinct())
+    for end in ("src", "dst"):
+        # A text can be of any size, so that of a popular leader is salted and not broadcast.
+        popular = profile_keys(candidates, [end], salt_all=True)
+        both = lookup_join(both, texts.toDF(end, f"{end}_text"), [end], profile=popular)
     compared = annotate(both, compare, "similarity double", "src_text", "dst_text")
     links = compared.where(F.col("similarity") >= similarity.threshold).select("src", "dst")
-    return candidates.with_edges(stage(links))
+    return Graph(stage(links))
 
 
 def _merged(labels: DataFrame, links: Graph) -> DataFrame:

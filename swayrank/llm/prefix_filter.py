@@ -22,7 +22,7 @@ from swayrank.plans.skew import lookup_join, tiled_join
 MAX_COMMON_SHINGLES = 100_000
 """The frequencies of at most so many shingles are sent to all tasks; the others are joined."""
 
-_COMMON_FROM = 20
+_LEAST_COMMON = 20
 _ROUNDING = 1e-9
 
 
@@ -62,17 +62,13 @@ def _prefixes(texts: DataFrame, shingle_words: int, threshold: float) -> DataFra
     listing = partial(_list_shingles, shingle_words)
     shingles = stage(emit(texts.select("bag", "text"), listing, "bag long, shingle long"))
     shared = stage(shingles.groupBy("shingle").count().where("count > 1"))
-    common = (
-        shared.where(F.col("count") >= _COMMON_FROM)
-        .orderBy(F.desc("count"), "shingle")
-        .limit(MAX_COMMON_SHINGLES)
-    )
+    is_common = F.col("count") >= _common_from(shared)
     others = (
-        lookup_join(shingles, shared.join(F.broadcast(common), "shingle", "anti"), ["shingle"])
+        lookup_join(shingles, shared.where(~is_common), ["shingle"])
         .groupBy("bag")
         .agg(F.collect_list(F.struct("shingle", "count")).alias("others"))
     )
-    known = [column.to_numpy() for column in common.toArrow().columns]
+    known = [column.to_numpy() for column in shared.where(is_common).toArrow().columns]
     return emit(
         texts.join(others, "bag", "left").select("bag", "label", "class_size", "text", "others"),
         partial(_take_prefixes, shingle_words, threshold, known),
@@ -80,6 +76,17 @@ def _prefixes(texts: DataFrame, shingle_words: int, threshold: float) -> DataFra
     )
 
 
+def _common_from(shared: DataFrame) -> int:
+    """The lowest count that few enough shingles reach. N shingles have under sqrt(2N) counts."""
+    histogram = shared.groupBy(F.col("count").alias("frequency")).count()
+    n_shingles = 0
+    for frequency, count in sorted(histogram.collect(), reverse=True):
+        n_shingles += count
+        if n_shingles > MAX_COMMON_SHINGLES:
+            return max(frequency + 1, _LEAST_COMMON)
+    return _LEAST_COMMON
+
+
 def _list_shingles(shingle_words: int, bag_ids: pa.Array, texts: pa.Array):
     bags = Bags.of(texts, shingle_words)
     return bag_ids.take(bags.rows), bags.shingles.view(np.int64)
