@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from swayrank.graph import Graph
 from swayrank.operators.edges import drop_self_loops, simple_edges
 from swayrank.operators.nodes import twins
-from swayrank.plans.skew import tiled_join
+from swayrank.plans.ordering import OrderedGroups
+from swayrank.plans.skew import lookup_join, tiled_join
 from swayrank.plans.workspace import materialize
 
+_MAX_PAIRED_BUCKET = 8
 _MIN_BAND_AGREEMENT = 0.1
 """Bands are as wide as lets this share of them agree for a pair at the threshold."""
 
@@ -49,18 +51,19 @@ def lockstep_followers(
     """The pairs of nodes that follow nearly the same nodes, with exact counts.
 
     Nodes with the very same follows are compared as one. The others become candidates when all
-    the MinHash values of a band agree, which takes several shared follows at once, so drawing on
-    the same celebrities or the same pool of accounts brings next to no pair together. A pair at
-    the threshold is missed with probability ``miss_rate``, and a closer one less often.
+    the MinHash values of a band agree, which takes several shared follows at once. Where many
+    agree, they must also share one of their rarest follows. So neither a common pool of accounts
+    nor common celebrities bring a pair together. A pair at the threshold is missed with probability
+    ``miss_rate``, and a closer one less often.
     """
     if not (0 < min_jaccard <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_jaccard and miss_rate must lie between 0 and 1")
     graph = simple_edges(graph).materialized()
     members = twins(graph).where(F.col("size") >= min_following)
-    follows = graph.attach(members.where("node = twin").drop("twin"), "src").materialized().edges
+    follows = graph.attach(members.where("node = twin").drop("twin"), "src").materialized()
 
     candidates = materialize(_candidate_pairs(follows, min_jaccard, miss_rate))
-    followed = follows.select("src", "dst")
+    followed = follows.edges.select("src", "dst")
     similar = (
         tiled_join(candidates, followed.toDF("twin_a", "dst"), "twin_a")
         .join(followed.toDF("twin_b", "dst"), ["twin_b", "dst"], "semi")
@@ -76,28 +79,64 @@ def lockstep_followers(
     return _with_jaccard(pairs.where("twin_a != twin_b OR node_a < node_b"))
 
 
-def _candidate_pairs(follows: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
-    """The pairs that share a band and are near enough in size."""
+def _bucket_members(follows: Graph, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """Each ``src`` in each band's ``bucket`` that it shares, with the ``count`` of nodes there."""
     width = max(w for w in range(1, 9) if w == 1 or min_jaccard**w >= _MIN_BAND_AGREEMENT)
     agreement = min(min_jaccard**width, 1 - miss_rate)
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
     minima = (F.min(F.xxhash64(F.lit(slot), "band", "dst")) for slot in range(width))
     banded = materialize(
-        follows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        follows.edges.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .groupBy("src", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
-    sides = (banded.toDF(f"twin_{side}", f"size_{side}", "bucket") for side in "ab")
+    sizes = banded.groupBy("bucket").count().where("count > 1")
+    return materialize(lookup_join(banded, sizes, ["bucket"]))
+
+
+def _candidate_pairs(follows: Graph, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """The pairs that share a band and could overlap enough, the smaller node first."""
+    members = _bucket_members(follows, min_jaccard, miss_rate).withColumn("n_left", F.col("size"))
+    is_crowded = F.col("count") > _MAX_PAIRED_BUCKET
+    crowded = members.where(is_crowded).drop("n_left")
+    if not crowded.isEmpty():
+        split = crowded.join(_rarest_follows(follows, min_jaccard), "src")
+        narrower = split.withColumn("bucket", F.xxhash64("bucket", "dst")).drop("dst")
+        members = materialize(members.where(~is_crowded).unionByName(narrower))
+
+    smaller, larger = (
+        members.selectExpr("bucket", f"src AS twin_{x}", f"size AS size_{x}", f"n_left AS left_{x}")
+        for x in "ab"
+    )
+    # The smaller of two nodes must have enough left even for a partner of its own size.
+    as_equals = smaller.withColumn("size_b", F.col("size_a"))
+    smaller = as_equals.where(_suffices(F.col("left_a"), min_jaccard)).drop("size_b")
     return (
-        tiled_join(*sides, "bucket")
-        .where("twin_a < twin_b")
-        .where(_suffices(F.least("size_a", "size_b"), min_jaccard))
-        .drop("bucket")
+        tiled_join(smaller, larger, "bucket")
+        .where("size_a < size_b OR (size_a = size_b AND twin_a < twin_b)")
+        .where(_suffices(F.least("left_a", "left_b"), min_jaccard))
+        .select("twin_a", "twin_b", "size_a", "size_b")
         .distinct()
     )
 
 
+def _rarest_follows(follows: Graph, min_jaccard: float) -> DataFrame:
+    """So many of each node's least popular follows that two similar nodes share one of them.
+
+    If a follow is the rarest that two nodes share, they share at most the ``n_left`` from it on.
+    """
+    popularity = follows.edges.groupBy(F.col("dst").alias("node")).count()
+    rated = follows.attach(popularity, "dst").materialized().edges
+    return (
+        OrderedGroups.of_many(rated, ["src"], ["count", "dst"])
+        .count_before("n_rarer")
+        .rows.withColumn("n_left", F.col("size") - F.col("n_rarer"))
+        .where((F.col("count") > 1) & (F.col("n_left") >= min_jaccard * F.col("size") - 1e-6))
+        .select("src", "dst", "n_left")
+    )
+
+
 def _suffices(n_shared: Column, min_jaccard: float) -> Column:
     """Whether so many shared follows reach the threshold, in exact integer arithmetic."""
     share = Fraction(min_jaccard).limit_denominator(1_000_000)

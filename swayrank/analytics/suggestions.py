@@ -27,10 +27,8 @@ def follow_suggestions(
     if wide.isEmpty():
         candidates = _candidates(_paths(graph.edges, graph), graph.edges)
     else:
-        marks = wide.selectExpr("node", "true AS is_wide")
-        follows = graph.attach(marks, "dst", "left").materialized()
-        anchors = twins(follows.with_edges(follows.edges.where("is_wide")))
-        anchors = anchors.selectExpr("node", "twin AS anchor")
+        follows = _with_shared_marks(graph, wide)
+        anchors = _twins_by_shared(follows).selectExpr("node", "twin AS anchor")
         plain = graph.attach(anchors, "src", "anti").edges
         anchored = follows.attach(anchors, "src").materialized().edges
         candidates = _candidates(_paths(plain, graph), plain).unionByName(
@@ -41,9 +39,36 @@ def follow_suggestions(
     return best.select("node", "position", "candidate", "n_paths")
 
 
+def _with_shared_marks(graph: Graph, wide: DataFrame) -> Graph:
+    """Mark the follows whose paths are left to an anchor: those of wide accounts.
+
+    A node whose set of them too few others have leaves only its widest, which many more will share.
+    """
+    sized = graph.attach(wide, "dst", "left").materialized().edges
+    follows = graph.with_edges(sized.withColumn("is_shared", F.isnotnull("out_degree")))
+    sets = _twins_by_shared(follows)
+    loners = (
+        follows.edges.where("is_shared")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.sum("out_degree").alias("total"), F.max(F.struct("out_degree", "dst")).alias("top"))
+        .join(lookup_join(sets, sets.groupBy("twin").count(), ["twin"]), "node")
+        .where("total - top.out_degree < total / count")
+        .selectExpr("node", "top.dst AS widest")
+    )
+    marked = follows.attach(loners, "src", "left").edges.selectExpr(
+        "src", "dst", "rank", "is_shared AND dst = ifnull(widest, dst) AS is_shared"
+    )
+    return graph.with_edges(marked).materialized()
+
+
+def _twins_by_shared(follows: Graph) -> DataFrame:
+    return twins(follows.with_edges(follows.edges.where("is_shared")))
+
+
 def _paths(first_steps: DataFrame, graph: Graph) -> DataFrame:
     """One row per way of continuing an edge by another, with the first edge's other columns."""
-    first = first_steps.withColumnsRenamed({"src": "node", "dst": "middle"}).drop("rank", "is_wide")
+    first = first_steps.drop("rank", "is_shared")
+    first = first.withColumnsRenamed({"src": "node", "dst": "middle"})
     second = graph.edges.withColumnsRenamed({"src": "middle", "dst": "candidate"})
     return tiled_join(first, second, "middle").drop("middle").withColumn("n_paths", F.lit(1))
 
@@ -68,11 +93,11 @@ def _candidates(paths: DataFrame, follows: DataFrame) -> DataFrame:
 def _anchored_candidates(follows: DataFrame, graph: Graph, k: int) -> DataFrame:
     """All candidates that can be among the best ``k`` of the senders of ``follows``."""
     through_wide = materialize(
-        _paths(follows.where("is_wide AND src = anchor"), graph)
+        _paths(follows.where("is_shared AND src = anchor"), graph)
         .groupBy("anchor", "candidate")
         .agg(F.max("rank").alias("rank"), F.count("*").alias("n_wide"))
     )
-    other_paths = _paths(follows.where(F.isnull("is_wide")), graph)
+    other_paths = _paths(follows.where("NOT is_shared"), graph)
     shortlists = _shortlists(follows, through_wide, k).withColumn("n_paths", F.lit(0))
     candidates = materialize(_candidates(other_paths.unionByName(shortlists), follows))
     completed = lookup_join(candidates, through_wide.drop("rank"), ["anchor", "candidate"], "left")

@@ -166,8 +166,28 @@ def test_several_wide_accounts_are_expanded_once_for_all_their_followers(spark,
     assert sum(expanded) == 3 * 2_500
 
 
+def test_a_huge_account_is_expanded_once_beside_many_different_wide_ones(spark, monkeypatch):
+    expanded = sizes_of_results(monkeypatch, suggestions, "tiled_join")
+    edges = [(-1, 1_000 + place) for place in range(5_000)]
+    edges += [(100 + user, 1_000 + user + place) for user in range(50) for place in range(20)]
+    edges += [(user, middle) for user in range(50) for middle in (-1, 100 + user)]
+    result = follow_suggestions(graph_of(spark, edges), frame(spark, [], RANK_SCHEMA), 1, 20)
+    assert rows_of(result) == [(user, 1, 1_000 + user, 2) for user in range(50)]
+    assert sum(expanded) == 5_000 + 50 * 20
+
+
+def test_common_celebrities_bring_few_pairs_together(spark, monkeypatch):
+    joined = sizes_of_results(monkeypatch, audiences, "tiled_join")
+    edges = [(node, -star) for node in range(2_000) for star in range(1, 8)]
+    edges += [(node, 10_000 * own + max(node, 1)) for node in range(2_000) for own in (1, 2, 3)]
+    result = audiences.lockstep_followers(graph_of(spark, [*edges, (0, -99)]))
+    assert rows_of(result) == [(0, 1, 10, 10 / 11)]
+    assert sum(joined) < 5_000
+
+
 def test_lockstep_work_grows_with_the_accounts_that_draw_on_one_pool(spark, monkeypatch):
     joined, work = sizes_of_results(monkeypatch, audiences, "tiled_join"), []
+    stored = sizes_of_results(monkeypatch, audiences, "materialize")
     for n_accounts in (1_000, 2_000):
         rng = random.Random(0)
         follows = {node: set(rng.sample(range(-100, 0), 12)) for node in range(n_accounts)}
@@ -178,7 +198,7 @@ def test_lockstep_work_grows_with_the_accounts_that_draw_on_one_pool(spark, monk
             for a, b in combinations(follows, 2)
             if (jaccard := len(follows[a] & follows[b]) / len(follows[a] | follows[b])) >= 0.7
         ]
-        work.append(sum(joined) - sum(work))
+        work.append(sum(joined + stored) - sum(work))
     assert work[1] < 2.1 * work[0]
 
 
