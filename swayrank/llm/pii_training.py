@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from swayrank.llm.bilstm_crf import BiLstmCrf
-from swayrank.llm.kernels import emit, text_of
+from swayrank.llm.kernels import emit, stage, text_of
 from swayrank.llm.pii_patterns import HINT_PATTERN, KINDS, Span
 from swayrank.llm.pii_tagger import N_SYMBOLS, PiiTagger, allowed_transitions, symbols_of, tags_of
 from swayrank.llm.training import Adam
-from swayrank.plans.ordering import top_per_group
+from swayrank.plans.workspace import scratch_scope
 
 _CONTEXT = 80
 _MAX_SPAN = 256
@@ -62,15 +62,25 @@ def fit_pii_tagger(
         _cut_excerpts,
         "stratum string, text string, tags binary, start int, end int",
     )
-    order = [F.xxhash64(F.lit(seed), "text", "tags", "start")]
-    strata = defaultdict(list)
-    for row in sorted(top_per_group(excerpts, ["stratum"], order, max_excerpts).collect()):
-        strata[row.stratum].append(row)
+    strata = _sample_strata(excerpts, max_excerpts, seed)
     if strata.keys().isdisjoint(KINDS):
         return PiiTagger()
     return PiiTagger(_train(*_examples(strata, Random(seed)), steps, np.random.default_rng(seed)))
 
 
+def _sample_strata(excerpts: DataFrame, size: int, seed: int) -> dict[str, list[Row]]:
+    """Thin each stratum by hash to about twice ``size`` where it lies, and keep the lowest."""
+    draw = F.xxhash64(F.lit(seed), *excerpts.columns) / 2.0**64 + 0.5
+    with scratch_scope(excerpts.sparkSession):
+        distinct = stage(excerpts.distinct().select(draw.alias("draw"), "*"))
+        counted = distinct.join(F.broadcast(distinct.groupBy("stratum").count()), "stratum")
+        drawn = counted.where(F.col("draw") * F.col("count") <= 2 * size).collect()
+    strata = defaultdict(list)
+    for row in sorted(drawn):
+        strata[row.stratum].append(row)
+    return {stratum: rows[:size] for stratum, rows in strata.items()}
+
+
 def _cut_excerpts(texts: pa.Array, labels: pa.ListArray):
     has_hint = pc.match_substring_regex(texts, HINT_PATTERN).to_pylist()
     excerpts = []
@@ -109,7 +119,7 @@ def _examples(strata: dict[str, list[Row]], random: Random) -> tuple[np.ndarray,
                 if random.random() < 0.15:
                     middle += [(None, " "), random.choice(values)]
                 if random.random() < 0.3:
-                    excerpt = random.choice(strata["anywhere"])
+                    excerpt = random.choice(strata.get("anywhere", excerpts))
                     middle = [(None, " "), *middle, (None, random.choice((" ", ". ", ", ", "\n")))]
             elif random.random() < 0.4:
                 middle = [(None, f" {_harmless_number(random)} ")]
