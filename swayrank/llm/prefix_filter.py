@@ -42,14 +42,22 @@ def pairs_across_classes(texts: DataFrame, shingle_words: int, threshold: float)
         )
         .where("is_contested")
     )
+    share = threshold / (1 + threshold)
+    # The smaller text of a pair has enough left even for a partner of its own size. Two entries
+    # that both come too late for that take different sides of the key and never meet.
+    is_early = F.col("rest") >= 2 * share * F.col("size") - _ROUNDING
     entries = stage(
-        lookup_join(prefixes, contested, ["shingle"]).selectExpr(
-            "shingle", "label = largest AS in_largest", "struct(bag, label, size, rest) AS entry"
+        lookup_join(prefixes, contested, ["shingle"]).select(
+            (2 * F.col("shingle")).alias("key"),
+            is_early.cast("int").alias("early"),
+            F.expr("label = largest AS in_largest"),
+            F.struct("bag", "label", "size", "rest").alias("entry"),
         )
     )
-    outsiders = entries.where("NOT in_largest").selectExpr("shingle", "entry AS a")
-    pairs = tiled_join(outsiders, entries.withColumnRenamed("entry", "b"), "shingle")
-    needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - _ROUNDING
+    outsiders = entries.where("NOT in_largest").selectExpr("key + 1 - early AS key", "entry AS a")
+    partners = entries.withColumn("key", F.expr("explode(sequence(key, key + early))"))
+    pairs = tiled_join(outsiders, partners.withColumnRenamed("entry", "b"), "key")
+    needed = share * (F.col("a.size") + F.col("b.size")) - _ROUNDING
     return (
         pairs.where("in_largest OR a.label < b.label")
         .where(F.least("a.rest", "b.rest") >= needed)

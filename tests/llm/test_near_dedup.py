@@ -94,6 +94,22 @@ def test_prefix_filter_keeps_similar_pairs_and_skips_boilerplate(spark, monkeypa
     assert set(map(tuple, pairs)) == similar_pairs(texts)
 
 
+def test_texts_that_are_nearly_all_boilerplate_are_not_even_joined(spark, monkeypatch):
+    joined, join = [], prefix_filter.tiled_join
+
+    def counting(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(prefix_filter, "tiled_join", counting)
+    footer = prose(89, seed=0)
+    rows = [(i, i, " ".join([*(f"w{i}.{j}" for j in range(15)), footer])) for i in range(1, 300)]
+    table = spark.createDataFrame([*rows, (0, 0, footer)], "bag long, label long, text string")
+    pairs = prefix_filter.pairs_across_classes(table, 5, 0.8).distinct().collect()
+    assert sorted(pairs) == [(0, i) for i in range(1, 300)]
+    assert joined[0].count() < 20 * 300
+
+
 def test_awkward_rows_and_no_rows(spark):
     docs = support.awkward_documents(spark, "class_id", "bag")
     assert Counter(map(tuple, near_duplicate_classes(docs).collect())) == {
