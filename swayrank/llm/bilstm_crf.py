@@ -86,16 +86,21 @@ class BiLstmCrf:
         return scores
 
     def decode(self, emissions: np.ndarray) -> np.ndarray:
-        """The best tags of every sequence.
+        """The best tags of every sequence, by Viterbi's algorithm.
 
-        Where tag 0 leads everywhere by more than two transitions can make up, it is the answer.
+        Scores are taken relative to the path of all zeros, and only paths that beat it are traced.
         """
-        transitions = self.transitions
-        lead = (emissions[:, 0] - emissions[:, 1:].max(axis=1)).min(axis=0)
-        contested = np.flatnonzero(lead <= 2 * (transitions.max() - transitions[0, 0]))
+        moves = self.transitions - self.transitions[0, 0]
+        best = emissions - emissions[:, :1]
+        for step in range(1, len(best)):
+            best[step] += (best[step - 1][:, None] + moves[:, :, None]).max(axis=0)
+
         tags = np.zeros(emissions.shape[::2], np.int8)
-        if contested.size:
-            tags[:, contested] = _viterbi(emissions.take(contested, axis=2), transitions)
+        better = np.flatnonzero(best[-1].max(axis=0) > 0)
+        traced, onward = best.take(better, axis=2), 0
+        for step in reversed(range(len(best))):
+            tags[step, better] = chosen = (traced[step] + onward).argmax(axis=0)
+            onward = moves.take(chosen, axis=1)
         return tags
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray):
@@ -142,18 +147,6 @@ class BiLstmCrf:
         ]
 
 
-def _viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    best = emissions.copy()
-    for step in range(1, len(best)):
-        best[step] += (best[step - 1][:, None] + transitions[:, :, None]).max(axis=0)
-        best[step] -= best[step, 0]
-    tags = np.empty(best.shape[::2], np.int8)
-    tags[-1] = best[-1].argmax(axis=0)
-    for step in reversed(range(len(best) - 1)):
-        tags[step] = (best[step] + transitions.take(tags[step + 1], axis=1)).argmax(axis=0)
-    return tags
-
-
 def _crf_loss(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray):
     """Forward-backward with rescaling. Gradients are expected counts less the observed ones."""
     peaks = emissions.max(axis=1, keepdims=True).astype(np.float64)

@@ -73,6 +73,13 @@ def test_decoding_likelihood_and_gradients_equal_those_of_all_paths():
     assert np.exp(-losses).sum() == pytest.approx(1)
     assert np.array_equal(network.decode(network.emissions(symbols)), paths[losses.argmin()])
 
+    mostly_zero = random.normal(size=(4, 3, 500)) + [[2], [0], [0]]
+    scores = [
+        mostly_zero[range(4), path[:, 0]].sum(0) + network.transitions[path[:-1], path[1:]].sum()
+        for path in paths
+    ]
+    assert np.array_equal(network.decode(mostly_zero), np.hstack(paths)[:, np.argmax(scores, 0)])
+
     for index, parameter in enumerate(network.parameters):
         before, gradients = network.loss_and_gradients(symbols, paths[11])
         nudge = 1e-7 * random.normal(size=parameter.shape)
