@@ -8,29 +8,16 @@ each other. What it adds must still pass the checks of its kind.
 from collections.abc import Iterable
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.llm.kernels import annotate, text_of
-from swayrank.llm.pii_patterns import HINT_PATTERN, KINDS, Span, is_plausible, pattern_spans
+from swayrank.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans_by_text
 from swayrank.llm.pii_tagger import PiiTagger, tags_of
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """Add ``spans`` to train a tagger on where no hand-made labels exist.
-
-    Card numbers are labelled by their shape alone, since a tagger cannot learn a checksum.
-    """
-
-    def label(texts):
-        return (_by_patterns(texts, checksums=False),)
-
-    return annotate(docs, label, f"spans {_SPANS}", text_of())
-
-
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Add the ``pattern_spans`` of each ``text``, and in ``spans`` these with the tagger's.
 
@@ -55,16 +42,8 @@ def mask_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     return annotate(docs, mask, "text string", text_of(), F.col("text").isNull())
 
 
-def _by_patterns(texts: pa.Array, checksums: bool = True) -> list[list[Span]]:
-    hinted = pc.match_substring_regex(texts, HINT_PATTERN).to_pylist()
-    return [
-        list(pattern_spans(text.as_py(), checksums)) if has_hint else []
-        for text, has_hint in zip(texts, hinted)
-    ]
-
-
 def _find(tagger: PiiTagger, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
-    standard, strings = _by_patterns(texts), texts.to_pylist()
+    standard, strings = pattern_spans_by_text(texts), texts.to_pylist()
     return standard, list(map(_combined, strings, standard, tagger.spans(strings)))
 
 

@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 KINDS = ("email", "ip", "card", "phone")
 
 HINT_PATTERN = "[0-9@]"
@@ -40,6 +43,15 @@ def pattern_spans(text: str, checksums: bool = True) -> Iterator[Span]:
                     yield Span(kind, *match.span())
 
 
+def pattern_spans_by_text(texts: pa.Array, checksums: bool = True) -> list[list[Span]]:
+    """:func:`pattern_spans` for a chunk, passing quickly over texts that cannot hold any."""
+    hinted = pc.match_substring_regex(texts, HINT_PATTERN).to_pylist()
+    return [
+        list(pattern_spans(text.as_py(), checksums)) if has_hint else []
+        for text, has_hint in zip(texts, hinted)
+    ]
+
+
 def is_plausible(kind: str, value: str, checksums: bool = True) -> bool:
     """Addresses have four parts up to 255, cards 16 to 19 digits and phone numbers 8 to 15."""
     if kind == "email":

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from swayrank.llm.bilstm_crf import BiLstmCrf
 from swayrank.llm.kernels import emit, stage, text_of
-from swayrank.llm.pii_patterns import HINT_PATTERN, KINDS, Span
+from swayrank.llm.pii_patterns import HINT_PATTERN, KINDS, Span, pattern_spans_by_text
 from swayrank.llm.pii_tagger import N_SYMBOLS, PiiTagger, allowed_transitions, symbols_of, tags_of
 from swayrank.llm.training import Adam
 from swayrank.plans.workspace import scratch_scope
@@ -46,9 +46,16 @@ _HARMLESS_SHAPES = (
 
 
 def fit_pii_tagger(
-    labelled: DataFrame, max_excerpts: int = 500, steps: int = 600, seed: int = 0
+    docs: DataFrame,
+    span_column: str | None = None,
+    max_excerpts: int = 500,
+    steps: int = 600,
+    seed: int = 0,
 ) -> PiiTagger:
-    """Train on rows with a ``text`` and its ``spans`` (``kind``, ``start``, ``end``).
+    """Train on each ``text`` and its labelled spans (``kind``, ``start``, ``end``).
+
+    Without a ``span_column``, the patterns label the texts. They then mark card numbers by shape
+    alone, since a tagger cannot learn a checksum.
 
     At most ``max_excerpts`` short excerpts are drawn by hash from each of six strata: around spans
     of each kind, around other digits and at signs, and anywhere. Labelled values are also shown in
@@ -56,12 +63,12 @@ def fit_pii_tagger(
     more than the labels hold. Null texts, null spans and unknown kinds are skipped. With no span
     at all, the tagger finds nothing.
     """
-    spans = F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    excerpts = emit(
-        labelled.select(text_of(), spans.alias("spans")),
-        _cut_excerpts,
-        "stratum string, text string, tags binary, start int, end int",
-    )
+    columns = [text_of()]
+    if span_column is not None:
+        spans = F.transform(span_column, lambda s: F.struct(s["kind"], s["start"], s["end"]))
+        columns.append(spans.alias("spans"))
+    schema = "stratum string, text string, tags binary, start int, end int"
+    excerpts = emit(docs.select(*columns), _cut_excerpts, schema)
     strata = _sample_strata(excerpts, max_excerpts, seed)
     if strata.keys().isdisjoint(KINDS):
         return PiiTagger()
@@ -81,14 +88,22 @@ def _sample_strata(excerpts: DataFrame, size: int, seed: int) -> dict[str, list[
     return {stratum: rows[:size] for stratum, rows in strata.items()}
 
 
-def _cut_excerpts(texts: pa.Array, labels: pa.ListArray):
+def _labelled_spans(texts: pa.Array, labels: pa.ListArray | None) -> list[list[Span]]:
+    if labels is None:
+        return pattern_spans_by_text(texts, checksums=False)
+    return [
+        [Span(*span.values()) for span in spans or () if span and None not in span.values()]
+        for spans in labels.to_pylist()
+    ]
+
+
+def _cut_excerpts(texts: pa.Array, labels: pa.ListArray | None = None):
     has_hint = pc.match_substring_regex(texts, HINT_PATTERN).to_pylist()
     excerpts = []
-    for text, labelled, hinted in zip(texts.to_pylist(), labels.to_pylist(), has_hint):
+    for text, labelled, hinted in zip(texts.to_pylist(), _labelled_spans(texts, labels), has_hint):
         if not text:
             continue
-        spans = [Span(*s.values()) for s in labelled or () if s and None not in s.values()]
-        spans = [s for s in spans if s.kind in KINDS and 0 <= s.start < s.end <= len(text)]
+        spans = [s for s in labelled if s.kind in KINDS and 0 <= s.start < s.end <= len(text)]
         tags, draw = tags_of(len(text), spans), zlib.crc32(text.encode())
         places = [span for span in spans if span.end - span.start <= _MAX_SPAN]
         places.append(Span("anywhere", draw % len(text), draw % len(text)))

@@ -10,7 +10,7 @@ from swayrank.llm.decontamination import find_contamination
 from swayrank.llm.main_text import extract_main_text
 from swayrank.llm.mixing import mix_sources
 from swayrank.llm.near_dedup import near_duplicate_classes
-from swayrank.llm.pii import find_pii, label_by_patterns
+from swayrank.llm.pii import find_pii
 from swayrank.llm.pii_patterns import KINDS
 from swayrank.llm.pii_training import fit_pii_tagger
 from swayrank.llm.quality_model import fit_quality
@@ -94,7 +94,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the patterns' spans, and those with the tagger's."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_pii(docs, fit_pii_tagger(label_by_patterns(docs)))
+    found = find_pii(docs, fit_pii_tagger(docs))
     counts = (
         F.expr(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}")
         for kind in KINDS

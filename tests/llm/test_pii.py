@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from swayrank.llm import queries
 from swayrank.llm.bilstm_crf import BiLstmCrf
-from swayrank.llm.pii import find_pii, label_by_patterns, mask_pii
+from swayrank.llm.pii import find_pii, mask_pii
 from swayrank.llm.pii_patterns import KINDS, pattern_spans
 from swayrank.llm.pii_tagger import CORE, PiiTagger
 from swayrank.llm.pii_training import fit_pii_tagger
@@ -50,7 +50,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 @pytest.fixture(scope="module")
 def tagger(spark, data_root) -> PiiTagger:
     docs = queries.read_table(spark, str(data_root / "sf0.1"), "documents")
-    return fit_pii_tagger(label_by_patterns(docs.where("doc_id % 4 > 0")))
+    return fit_pii_tagger(docs.where("doc_id % 4 > 0"))
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
@@ -118,15 +118,28 @@ def test_the_tagger_adds_other_spellings_and_leaves_harmless_numbers(spark, tagg
     assert texts == [f"{FILLER}{mask} {FILLER}" for mask in masks.values()]
 
 
+def test_hand_made_labels_teach_a_spelling_that_no_pattern_knows(spark):
+    def text(seed):
+        return f"{support.prose(30, seed)} 0555/0100/143 {support.prose(30, -seed)}"
+
+    def span(seed):
+        return ("phone", text(seed).index("0555"), text(seed).index("0555") + 13)
+
+    rows = [(text(seed), [span(seed), None, ("name", 0, 2)]) for seed in range(60)]
+    schema = "text string, marks array<struct<kind: string, start: int, end: int>>"
+    labelled = spark.createDataFrame([*rows, (None, [span(0)]), ("no labels", None)], schema)
+    assert fit_pii_tagger(labelled, "marks", steps=200).spans([text(99)]) == [[span(99)]]
+
+
 def test_awkward_rows_and_no_rows(spark, tagger):
     docs = support.awkward_documents(spark, "spans")
     found = find_pii(docs, tagger)
     support.assert_rows_pass_through(found)
     assert [row.spans for row in found.collect()] == [[]] * len(support.awkward_pairs())
     assert mask_pii(docs, tagger).collect() == docs.collect()
-    assert fit_pii_tagger(label_by_patterns(docs)).network is None
+    assert fit_pii_tagger(docs).network is None
     nothing = documents(spark, [])
-    assert find_pii(nothing, fit_pii_tagger(label_by_patterns(nothing))).collect() == []
+    assert find_pii(nothing, fit_pii_tagger(nothing)).collect() == []
 
 
 def test_query_reports_every_pattern_span(spark, data_root):
