@@ -15,7 +15,7 @@ from swayrank.llm.decontamination import find_contamination
 from swayrank.llm.kernels import stage
 from swayrank.llm.mixing import mix_sources
 from swayrank.llm.near_dedup import drop_near_duplicates
-from swayrank.llm.pii import label_by_patterns, mask_pii
+from swayrank.llm.pii import mask_pii
 from swayrank.llm.pii_training import fit_pii_tagger
 from swayrank.llm.quality_rules import apply_quality_rules
 from swayrank.llm.queries import read_table
@@ -42,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data in every row and count ``n_chars`` anew. A null text stays null."""
-    masked = mask_pii(docs, fit_pii_tagger(label_by_patterns(docs)))
+    masked = mask_pii(docs, fit_pii_tagger(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
