@@ -33,9 +33,18 @@ _LEARNING_RATE = 0.3
 _MIN_EVIDENCE = 8.0
 """The log-likelihood ratio from which a term's link with toxic documents is taken seriously."""
 
-_UNEXPLAINED = 0.003
+_MIN_ODDS_RATIO = 10.0
+"""How far a term must raise the odds of a toxic label. In a large sample, weak links look real."""
+
+_UNEXPLAINED = 0.02
 """The chance of a toxic label without cause. It keeps wrong labels from being blamed on words."""
 
+_OVERLOOKED = 0.3
+"""The chance that a toxic sentence played no part in its document's toxic label.
+
+No sentence then explains a label fully, so insults that mostly come with others are learnt too.
+"""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -75,7 +84,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), penalty: float = 0.01
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), penalty: float = 0.003
 ) -> ToxicityModel:
     """Fit on at most ``bound`` of the documents that ``labels`` (``doc_id``, ``label``) marks.
 
@@ -117,20 +126,25 @@ def _occurrences(words: Words, bounds: np.ndarray, wanted: np.ndarray):
 
 
 def _suspect_terms(sample: pa.RecordBatch) -> np.ndarray:
-    """Terms that occur in toxic documents far more often than chance would have it."""
+    """Terms that occur in toxic documents far more often than chance would have it.
+
+    A document counts once for each of its distinct words, so that repeating a word adds no
+    evidence, while a stem gains from every ending that it is seen with.
+    """
     tally = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
     for texts, labels in chunks(sample["text"], sample["label"]):
         words = Words.plain(texts)
-        terms = _terms(words)
-        in_document = terms + scramble(words.rows.view(np.uint64))[:, None]
+        in_document = words.hashes + scramble(words.rows.view(np.uint64))
         once = np.unique(in_document, return_index=True)[1]
-        toxic = labels.to_numpy()[words.rows[once // terms.shape[1]]]
-        tally = _tally(*map(np.concatenate, zip(tally, (terms.ravel()[once], toxic, 1 - toxic))))
+        terms = _terms(words)[once]
+        toxic = labels.to_numpy()[words.rows[once]].repeat(terms.shape[1])
+        tally = _tally(*map(np.concatenate, zip(tally, (terms.ravel(), toxic, 1 - toxic))))
     vocabulary, toxic, clean = tally
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     observed = np.clip(toxic / (toxic + clean), 1e-9, 1 - 1e-9)
     evidence = toxic * np.log(observed / share) + clean * np.log((1 - observed) / (1 - share))
-    return vocabulary[(observed > share) & (evidence >= _MIN_EVIDENCE) & (vocabulary != 0)]
+    is_strong = observed * (1 - share) >= _MIN_ODDS_RATIO * share * (1 - observed)
+    return vocabulary[is_strong & (evidence >= _MIN_EVIDENCE) & (vocabulary != 0)]
 
 
 def _tally(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -166,17 +180,24 @@ class _Bags:
 
 
 def _maximise_likelihood(bags: _Bags, toxic: np.ndarray, penalty: float):
-    """With hazard = sum of softplus(logit) over its sentences, a text is clean at exp(-hazard)."""
+    """A text is clean at exp(-hazard), where each sentence of chance p adds -log(1 - p).
+
+    Softplus gives that term from a logit. In toxic texts p is lowered by ``_OVERLOOKED``, which
+    comes to the difference of two softplus terms.
+    """
     weights, bias = np.zeros(bags.n_suspects), np.array(_FIRST_LOGIT)
     optimiser = Adam([weights, bias], decays=(0.8, 0.9))
+    doc, clean = bags.sentence_doc, 1 - toxic
     for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):
         logits = bias + np.bincount(bags.token_sentence, weights[bags.token_term])
-        hazard = bags.n_other_sentences * np.logaddexp(0, bias)
-        hazard += np.bincount(bags.sentence_doc, np.logaddexp(0, logits), len(toxic))
-        by_hazard = 1 - toxic - toxic / np.expm1(np.minimum(hazard + _UNEXPLAINED, 50))
-        by_logit = by_hazard[bags.sentence_doc] * sigmoid(logits)
+        overlooked = logits + np.log(_OVERLOOKED)
+        noticed = np.logaddexp(0, logits) - np.logaddexp(0, overlooked)
+        hazard = bags.n_other_sentences * np.logaddexp(0, bias) + _UNEXPLAINED
+        hazard += np.bincount(doc, noticed, len(toxic))
+        blame = toxic / np.expm1(np.minimum(hazard, 50))
+        by_logit = (clean - blame)[doc] * sigmoid(logits) + blame[doc] * sigmoid(overlooked)
         by_weight = np.bincount(bags.token_term, by_logit[bags.token_sentence], len(weights))
-        by_bias = by_logit.sum() + by_hazard @ bags.n_other_sentences * sigmoid(bias)
+        by_bias = by_logit.sum() + (clean - blame) @ bags.n_other_sentences * sigmoid(bias)
         optimiser.step([by_weight + penalty * weights, by_bias], rate)
         np.maximum(weights, 0, out=weights)
     return weights, float(bias)

@@ -37,6 +37,26 @@ def test_document_labels_are_enough_to_locate_toxic_sentences(spark):
     assert every.score == pytest.approx(1 - np.prod([1 - s.score for s in every.toxic_sentences]))
 
 
+def test_an_insult_that_always_came_with_another_is_found_alone(spark):
+    def text(i):
+        insults = ["Du zorblax."] * (i % 5 == 0) + ["Du quenk."] * (i % 10 == 0)
+        return " ".join([prose(30, seed=i), "Du.", *insults])
+
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], LABELS)
+    model = fit_toxicity(documents(spark, map(text, range(600))), labels)
+    found = model.score(documents(spark, [f"{prose(30, seed=-1)} Du quenk."])).first()
+    assert [found.text[start:end] for start, end, _ in found.toxic_sentences] == ["Du quenk"]
+
+
+def test_two_documents_teach_a_stem_through_its_many_forms(spark):
+    texts = [prose(40, seed=i) + " Quenk." * (i % 8 == 0) for i in range(200)]
+    texts[1] += " Zorblaxa. Zorblaxes. Zorblaxy."
+    texts[2] += " Zorblaxo. Zorblaxum. Zorblaxling."
+    rows = [(i, int(i % 8 == 0 or i < 3)) for i in range(200)]
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(rows, LABELS))
+    assert model.score(documents(spark, [f"{prose(40, seed=999)} Zorblaxing."])).first().score > 0.5
+
+
 def test_the_linear_time_score_and_gradient_equal_those_of_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorisationMachine(0.3, random.normal(size=(6, 4)))
