@@ -1,8 +1,9 @@
 """Many breadth-first searches at once, at a cost that follows their frontiers.
 
-A step writes only the nodes that it reaches for the first time. Every few steps, what the searches
-have seen is packed into bits, and the edges into nodes that all running searches have seen are
-dropped, so a long tail is walked on a small graph.
+Searches travel in bundles, so those that stand on one node share a row and a message per edge
+(Then et al., "The More the Merrier: Efficient Multi-Source Graph Traversal"). A step writes only
+the nodes that it reaches for the first time. Every few steps, the edges into nodes that all running
+searches have seen are dropped, so a long tail is walked on a small graph.
 """
 
 import itertools
@@ -16,67 +17,97 @@ from pyspark.sql import functions as F
 from swayrank.plans.loops import Links, Loop
 from swayrank.plans.workspace import materialize
 
+BUNDLE_KEY = ["node", "bundle"]
+
+VALUES = [f"value_{slot}" for slot in range(16)]
+"""A column for each search of a bundle, null where that search does not stand on the row's node."""
+
 _STEPS_PER_PACKING = 8
-_KEY = ["node", "word"]
-_AS_BITS = ("node", "shiftright(search, 6) AS word", "shiftleft(1L, search & 63) AS bits")
+_BITS = " | ".join(f"if({name} IS NULL, 0L, {1 << slot}L)" for slot, name in enumerate(VALUES))
 
 
 @dataclass(frozen=True)
 class Level:
-    """The ``node``, ``search`` and ``value`` of all that are so many hops from a search's start.
+    """The nodes that are so many hops from a search's start.
 
-    ``links`` holds at least the edges from these nodes to those of the next level.
+    ``bundles`` has the columns of ``BUNDLE_KEY`` and ``VALUES``. ``links`` holds at least the edges
+    from these nodes to those of the next level.
     """
 
     hops: int
-    rows: DataFrame
+    bundles: DataFrame
     links: Links
 
+    @property
+    def rows(self) -> DataFrame:
+        """Each ``node``, ``search`` and ``value``."""
+        return unbundled(self.bundles)
+
 
 def breadth_first(
     loop: Loop, links: Links, starts: DataFrame, combine: Callable[[str], Column], folder: str
 ) -> list[Level]:
-    """Search from ``starts`` to any depth, storing each level under ``folder`` as ``hops=<n>``.
+    """Search from ``starts`` to any depth, storing the bundles under ``folder`` as ``hops=<n>``.
 
-    ``starts`` has a ``node``, a ``search`` numbered from 0, and a ``value``. A node that is reached
-    takes the aggregate ``combine`` over the values of the nodes that it is reached from.
+    ``starts`` has a ``node``, a ``search`` numbered from 0, and a ``value`` that is not null. A
+    node that is reached takes the aggregate ``combine`` over the values that it is reached from.
     """
-    frontier = starts.select("node", "search", "value")
+    combined = [combine(name).alias(name) for name in VALUES]
+    unseen = [
+        f"if(ifnull(bits, 0) & {1 << slot} = 0, {name}, NULL) AS {name}"
+        for slot, name in enumerate(VALUES)
+    ]
+    frontier = _bundled(starts)
     levels, seen, n_edges = [], [], links.graph.edges.count()
     for hops in itertools.count():
         size = Observation()
-        counted = frontier.observe(size, F.expr("count(1) AS n"))
-        level = materialize(counted, f"{folder}/hops={hops}")
+        counted = frontier.selectExpr("*", f"{_BITS} AS bits").where("bits != 0")
+        level = materialize(counted.observe(size, F.expr("count(1) AS n")), f"{folder}/hops={hops}")
         if not size.get.get("n"):
             return levels
-        seen.append(level.selectExpr(*_AS_BITS))
+        seen.append(level.select(*BUNDLE_KEY, "bits"))
         if hops and hops % _STEPS_PER_PACKING == 0:
             links, n_edges, packed = _shrunk(loop, links, n_edges, _merged(seen), level)
             seen = [packed]
-        levels.append(Level(hops, level, links))
+        bundles = level.drop("bits")
+        levels.append(Level(hops, bundles, links))
+
+        arrivals = links.send(bundles).groupBy(F.col("dst").alias("node"), "bundle").agg(*combined)
+        beside_seen = arrivals.join(_merged(seen).hint("shuffle_hash"), BUNDLE_KEY, "left")
+        frontier = beside_seen.selectExpr(*BUNDLE_KEY, *unseen)
+
 
-        by_search = links.send(level).groupBy(F.col("dst").alias("node"), "search")
-        arrivals = by_search.agg(combine("value").alias("value"))
-        frontier = (
-            arrivals.selectExpr(*_AS_BITS, "search", "value")
-            .join(_merged(seen).toDF("node", "word", "seen").hint("shuffle_hash"), _KEY, "left")
-            .where("bits & ifnull(seen, 0) = 0")
-            .select("node", "search", "value")
-        )
+def unbundled(bundles: DataFrame, *more: str) -> DataFrame:
+    """Each ``node``, ``search`` and ``value`` in some bundles, with ``more`` of their columns."""
+    slots = F.posexplode(F.array(*VALUES)).alias("slot", "value")
+    return (
+        bundles.select(*BUNDLE_KEY, slots, *more)
+        .where("value IS NOT NULL")
+        .selectExpr("node", f"bundle * {len(VALUES)} + slot AS search", "value", *more)
+    )
+
+
+def _bundled(rows: DataFrame) -> DataFrame:
+    width = len(VALUES)
+    values = (
+        F.expr(f"max(if(search % {width} = {slot}, value, NULL)) AS {name}")
+        for slot, name in enumerate(VALUES)
+    )
+    return rows.groupBy("node", F.expr(f"int(search div {width}) AS bundle")).agg(*values)
 
 
 def _merged(seen: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, seen).groupBy(*_KEY).agg(F.bit_or("bits").alias("bits"))
+    return reduce(DataFrame.union, seen).groupBy(*BUNDLE_KEY).agg(F.bit_or("bits").alias("bits"))
 
 
 def _shrunk(loop: Loop, links: Links, n_edges: int, seen: DataFrame, level: DataFrame):
     """The links and the bits that still matter. Edges are laid out anew once half can go."""
-    running = level.selectExpr(*_AS_BITS).groupBy("word").agg(F.bit_or("bits")).collect()
+    running = level.groupBy("bundle").agg(F.bit_or("bits")).collect()
     masks = F.create_map(*(F.lit(value).cast("long") for row in running for value in row))
-    relevant = seen.withColumn("bits", F.col("bits").bitwiseAND(masks[F.col("word")]))
-    packed = materialize(relevant.where("bits != 0"))
+    mask = masks[F.col("bundle")]
+    packed = materialize(seen.withColumn("bits", mask.bitwiseAND(F.col("bits"))).where("bits != 0"))
     finished = (
-        packed.where(F.col("bits") == masks[F.col("word")])
+        packed.where(F.col("bits") == mask)
         .groupBy("node")
         .count()
         .where(F.col("count") == len(running))

@@ -132,6 +132,17 @@ def test_the_late_steps_of_a_search_follow_its_frontier(spark, monkeypatch):
     assert max(written[-12:]) < 20
 
 
+def test_searches_on_the_same_nodes_share_rows_and_keep_their_own_values(spark):
+    graph = graph_of(spark, [(0, 1), (0, 2), (1, 3), (2, 3)])
+    searches = range(2 * len(frontier.VALUES) + 1)
+    starts = frame(spark, [(0, s, s) for s in searches], "node long, search int, value long")
+    with graph_loop(graph) as loop:
+        folder = scratch_folder(spark, "levels")
+        last = frontier.breadth_first(loop, loop.lay_out(graph), starts, F.sum, folder)[-1]
+    assert last.bundles.count() == 3
+    assert sorted(rows_of(last.rows)) == [(3, search, 2 * search) for search in searches]
+
+
 def test_hops_from_lists(spark, odd_dataset):
     edges = edges_in(odd_dataset)
     lists = "SELECT list_name, list(node) FROM curated_lists WHERE list_name NOT NULL GROUP BY 1"
