@@ -7,6 +7,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+PROSE_CHARS = 80
+"""A block this long is taken for running text."""
+
 # Tag names by the part they play in HTML.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary th".split())
@@ -38,11 +41,15 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
     "copyright dialog disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply search share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar topbar".split()
+    "notice pager pagination paywall popup promo recommended related replies reply respond "
+    "responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-_DESCRIPTION = re.compile(r"(?:^(?:tag|category)|(?:^|[-_])(?:has|no|with|without))[-_]")
+_LAYOUT_WORDS = frozenset("layout page site wrap wrapper".split())
+_DESCRIPTION = re.compile(
+    r"(?:^(?:tag|category)|(?:^|[-_])(?:has|no|with|without))[-_]|[-_](?:open|enabled|disabled)$"
+)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -53,6 +60,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|["'\s])/$""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -87,15 +95,24 @@ class Block:
 
 @dataclass
 class Outline:
-    """The blocks of a page in order, without furniture, and the block elements that hold any."""
+    """The blocks of a page in order, without furniture, and the block elements that hold any.
+
+    ``marks_article`` says that an element outside the furniture is tagged or named as the article,
+    even if it is empty.
+    """
 
     blocks: list[Block] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
+    marks_article: bool = False
+
 
+def read_outline(page: str, open_wrappers: bool = False) -> Outline:
+    """Read a page in one pass, in time linear in its length and without recursion.
 
-def read_outline(page: str, keep_forms: bool = False) -> Outline:
-    """Read a page in one pass, in time linear in its length and without recursion."""
-    reader, position = _Reader(keep_forms), 0
+    With ``open_wrappers``, read also inside furniture that may enclose a whole page: forms, layouts
+    named after their sidebar, and a menu or header whose end tag was left out before the article.
+    """
+    reader, position = _Reader(open_wrappers), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])
@@ -108,7 +125,7 @@ def read_outline(page: str, keep_forms: bool = False) -> Outline:
             reader.close(tag)
         elif tag not in _END_OF_RAW_TEXT:
             reader.open(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif not _SELF_CLOSING.search(attributes):
             end = _END_OF_RAW_TEXT[tag].search(page, position)
             position = end.end() if end else len(page)
     reader.add_text(page[position:])
@@ -118,13 +135,14 @@ def read_outline(page: str, keep_forms: bool = False) -> Outline:
 class _Reader:
     """Tracks the open elements, closing those whose end tags are left out as a browser would."""
 
-    def __init__(self, keep_forms: bool):
-        self._furniture_tags = _FURNITURE_TAGS - {"form"} if keep_forms else _FURNITURE_TAGS
+    def __init__(self, open_wrappers: bool):
+        self._open_wrappers = open_wrappers
         self._outline = Outline()
         self._stack = [Element("body", None)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._links: list[int] = []
+        self._article_has_prose = False
 
     def add_text(self, text: str) -> None:
         inner = self._stack[-1]
@@ -137,6 +155,9 @@ class _Reader:
             self._links.append(len(" ".join(text.split())))
 
     def open(self, tag: str, attributes: str) -> None:
+        if tag == "article" and self._open_wrappers:
+            self.close("nav")
+            self.close("header")
         if tag in _BLOCKS:
             self._end_block()
             self.close("p")
@@ -152,6 +173,8 @@ class _Reader:
         # The main element is the content even where a wrapper is named after its sidebar.
         inherited = outer.is_furniture and tag != "main"
         element.is_furniture = inherited or self._classify(element, attributes)
+        if not element.is_furniture and (tag in ("article", "main") or element.named_as_article):
+            self._outline.marks_article = True
         self._stack.append(element)
         self._n_open[tag] += 1
 
@@ -170,17 +193,31 @@ class _Reader:
     def _classify(self, element: Element, attributes: str) -> bool:
         """Note whether an element is named like an article, and say whether it is furniture."""
         values = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
-        words = _name_words(element.tag, values) if values else frozenset()
+        tag = element.tag
+        # In a listing, names such as 'comment' only colour the code.
+        is_named = values and not (self._n_open["pre"] or self._n_open["code"])
+        words = _name_words(tag, values) if is_named else frozenset()
         element.named_as_article = not words.isdisjoint(_ARTICLE_WORDS)
-        if element.tag == "header" or "header" in words:
-            return not self._n_open["article"] and not element.named_as_article
-        return (
-            element.tag in self._furniture_tags
-            or (element.tag != "main" and not words.isdisjoint(_FURNITURE_WORDS))
-            or "hidden" in values
-            or values.get("aria-hidden") == "true"
-            or ("style" in values and _INVISIBLE_STYLE.search(values["style"]) is not None)
-        )
+        furniture_words = words & _FURNITURE_WORDS
+        if _is_hidden(values):
+            return True
+        if tag == "main":
+            return False
+        if self._open_wrappers and furniture_words == {"sidebar"} and words & _LAYOUT_WORDS:
+            return False
+        if furniture_words:
+            return True
+        if tag == "header" or "header" in words:
+            return not (self._n_open["article"] or self._n_open["main"] or element.named_as_article)
+        if tag == "article":
+            return self._follows_own_article()
+        return tag in _FURNITURE_TAGS and not (self._open_wrappers and tag == "form")
+
+    def _follows_own_article(self) -> bool:
+        """An article nested after the prose of another is a reader's comment or a teaser."""
+        if not self._n_open["article"]:
+            self._article_has_prose = False
+        return self._article_has_prose
 
     def _pop(self) -> Element:
         element = self._stack[-1]
@@ -198,9 +235,18 @@ class _Reader:
         if text := " ".join("".join(self._pieces).split()):
             owner = self._stack[-1].nearest_block
             self._outline.blocks.append(Block(text, sum(self._links), len(self._links), owner))
+            self._article_has_prose |= len(text) >= PROSE_CHARS and owner.tag not in HEADINGS
         self._pieces, self._links = [], []
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or ("style" in attributes and _INVISIBLE_STYLE.search(attributes["style"]) is not None)
+    )
+
+
 def _name_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words that name an element, unlike 'has-sidebar' or a heading's text used as its id."""
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")

@@ -11,14 +11,23 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from swayrank.llm.html_outline import HEADINGS, PARAGRAPHS, Block, Element, Outline, read_outline
+from swayrank.llm.html_outline import (
+    HEADINGS,
+    PARAGRAPHS,
+    PROSE_CHARS,
+    Block,
+    Element,
+    Outline,
+    read_outline,
+)
 from swayrank.llm.kernels import annotate, text_of
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16)
 _TAG_POINTS = {"article": 25, "main": 15}
 _NAME_POINTS = 15
+_HEADLINE_FACTOR = 4
 _SIBLING_SHARE = 0.2
-_PROSE_CHARS = 80
+_INSERTS = PARAGRAPHS | frozenset("blockquote dl figure ol table ul".split())
 _MAX_PROSE_LINK_DENSITY = 0.25
 _MENU_LINKS = 3
 _MENU_LINK_DENSITY = 0.7
@@ -45,11 +54,13 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
 def main_text(page: str) -> str:
     """The article of one page."""
     outline = read_outline(page)
-    if not outline.blocks:
+    if not outline.marks_article and all(map(_is_mostly_links, outline.blocks)):
         # Some frameworks wrap the whole page in a form, which then holds prose and not only fields.
-        outline = read_outline(page, keep_forms=True)
-        if not any(len(block.text) >= _PROSE_CHARS for block in outline.blocks):
-            return ""
+        opened = read_outline(page, open_wrappers=True)
+        if any(len(block.text) >= PROSE_CHARS for block in opened.blocks):
+            outline = opened
+    if not outline.blocks:
+        return ""
     return "\n".join(block.text for block in _ScoredTree(outline).article())
 
 
@@ -59,6 +70,7 @@ class _ScoredTree:
         self._chars = [0, *accumulate(len(block.text) for block in self._blocks)]
         self._link_chars = [0, *accumulate(block.link_chars for block in self._blocks)]
         self._links = [0, *accumulate(block.n_links for block in self._blocks)]
+        self._headlines = [0, *accumulate(block.owner.tag == "h1" for block in self._blocks)]
 
         points: dict[Element, float] = defaultdict(float)
         for block in self._blocks:
@@ -66,18 +78,15 @@ class _ScoredTree:
             container = owner.parent if owner.tag in PARAGRAPHS else owner
             for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container)):
                 points[ancestor] += share * earned
-        self._scores = {
-            element: (total + _head_start(element)) * (1 - self._link_density(element))
-            for element, total in points.items()
-        }
+        self._scores = {element: self._score(element, total) for element, total in points.items()}
 
     def article(self) -> list[Block]:
         """The blocks of the best container and its related siblings, without menus inside them."""
         best = self._best_container()
-        around = set(_lineage(best))
+        around, parts = set(_lineage(best)), self._parts(best)
         depth = [0] * (len(self._blocks) + 1)
         for element in self._elements:
-            if element is best or (element.parent is best.parent and self._belongs(element, best)):
+            if element in parts:
                 change = 1
             elif self._is_menu(element) and element not in around:
                 change = -1
@@ -85,7 +94,30 @@ class _ScoredTree:
                 continue
             depth[element.first] += change
             depth[element.end] -= change
-        return [block for block, inside in zip(self._blocks, accumulate(depth)) if inside > 0]
+        loose_owner = None if best.tag in _TAG_POINTS else best.parent
+        return [
+            block
+            for block, inside in zip(self._blocks, accumulate(depth))
+            if inside > 0 or (block.owner is loose_owner and _is_prose(block))
+        ]
+
+    def _score(self, element: Element, points: float) -> float:
+        """An article under the page's headline must outscore even a long thread of replies."""
+        points += _TAG_POINTS.get(element.tag, 0) + _NAME_POINTS * element.named_as_article
+        if element.tag == "article" and _inside(self._headlines, element):
+            points *= _HEADLINE_FACTOR
+        return points * (1 - self._link_density(element))
+
+    def _parts(self, best: Element) -> set[Element]:
+        """The best container, its related siblings, and the headings and lists between those."""
+        siblings = [element for element in self._elements if element.parent is best.parent]
+        parts = {best, *(sibling for sibling in siblings if self._belongs(sibling, best))}
+        first, end = min(part.first for part in parts), max(part.end for part in parts)
+        return parts | {
+            sibling
+            for sibling in siblings
+            if sibling.tag in _INSERTS and first < sibling.end < end and not self._is_menu(sibling)
+        }
 
     def _best_container(self) -> Element:
         """The top scorer, widened to the article it is part of or to wrappers that add no text."""
@@ -96,16 +128,20 @@ class _ScoredTree:
         while best.parent and (best.parent.first, best.parent.end) == (best.first, best.end):
             self._scores[best.parent] = self._scores[best]
             best = best.parent
+        if best.tag == "section" and (best.parent.tag == "main" or best.parent.named_as_article):
+            return best.parent
         return best
 
     def _belongs(self, sibling: Element, best: Element) -> bool:
+        if best.tag in _TAG_POINTS and sibling.tag != best.tag:
+            return False
         if sibling.tag not in PARAGRAPHS:
             return self._scores.get(sibling, 0) >= _SIBLING_SHARE * self._scores.get(best, 0) > 0
-        if best.tag in _TAG_POINTS or self._link_density(sibling) > _MAX_PROSE_LINK_DENSITY:
+        if self._link_density(sibling) > _MAX_PROSE_LINK_DENSITY:
             return False
         if sibling.tag in HEADINGS:
             return sibling.first < best.first
-        is_long = _inside(self._chars, sibling) >= _PROSE_CHARS
+        is_long = _inside(self._chars, sibling) >= PROSE_CHARS
         return is_long or self._blocks[sibling.end - 1].text.endswith((".", "!", "?"))
 
     def _is_menu(self, element: Element) -> bool:
@@ -125,8 +161,13 @@ def _points(block: Block) -> float:
     return min(length / 25, 1) + min(length / 100, 3) + commas
 
 
-def _head_start(element: Element) -> float:
-    return _TAG_POINTS.get(element.tag, 0) + _NAME_POINTS * element.named_as_article
+def _is_mostly_links(block: Block) -> bool:
+    return block.link_chars > _MENU_LINK_DENSITY * len(block.text)
+
+
+def _is_prose(block: Block) -> bool:
+    length = len(block.text)
+    return length >= PROSE_CHARS and block.link_chars <= _MAX_PROSE_LINK_DENSITY * length
 
 
 def _inside(running_totals: list[int], element: Element) -> int:
