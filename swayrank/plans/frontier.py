@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swayrank.plans.loops import Links, Loop
@@ -41,7 +41,7 @@ class Level:
     @property
     def rows(self) -> DataFrame:
         """Each ``node``, ``search`` and ``value``."""
-        return unbundled(self.bundles)
+        return _unbundled(self.bundles)
 
 
 def breadth_first(
@@ -77,8 +77,14 @@ def breadth_first(
         frontier = beside_seen.selectExpr(*BUNDLE_KEY, *unseen)
 
 
-def unbundled(bundles: DataFrame, *more: str) -> DataFrame:
-    """Each ``node``, ``search`` and ``value`` in some bundles, with ``more`` of their columns."""
+def read_levels(spark: SparkSession, folder: str, value_type: str) -> DataFrame:
+    """Each ``node``, ``search``, ``value`` and ``hops`` that :func:`breadth_first` stored."""
+    values = ", ".join(f"{name} {value_type}" for name in VALUES)
+    stored = spark.read.schema(f"node long, bundle int, {values}, hops int").parquet(folder)
+    return _unbundled(stored, "hops")
+
+
+def _unbundled(bundles: DataFrame, *more: str) -> DataFrame:
     slots = F.posexplode(F.array(*VALUES)).alias("slot", "value")
     return (
         bundles.select(*BUNDLE_KEY, slots, *more)
