@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from swayrank.llm import queries
+from swayrank.llm import pii_training, queries
 from swayrank.llm.bilstm_crf import BiLstmCrf
 from swayrank.llm.pii import find_pii, mask_pii
 from swayrank.llm.pii_patterns import KINDS, pattern_spans
@@ -153,3 +154,14 @@ def test_query_reports_every_pattern_span(spark, data_root):
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in KINDS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_training_sample_is_the_lowest_hashes_however_often_excerpts_repeat(spark):
+    text = "string(if(id < 3000, id, id % 50)) AS text"
+    excerpts = spark.range(30_000).selectExpr("if(id < 7, 'rare', 'common') AS stratum", text)
+    by_hash = excerpts.distinct().orderBy(F.xxhash64(F.lit(0), "stratum", "text")).collect()
+    strata = pii_training._sample_strata(excerpts, size=100, seed=0)
+    assert {name: [row.text for row in rows] for name, rows in strata.items()} == {
+        name: [row.text for row in by_hash if row.stratum == name][:100]
+        for name in ("rare", "common")
+    }
