@@ -1,5 +1,9 @@
 """Influence ranking and analysis of large follower graphs on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from swayrank.graph import Graph
 from swayrank.operators.iteration import NoCommonNodes, StopRule
 from swayrank.operators.leaderboards import top_k
@@ -13,6 +17,9 @@ from swayrank.operators.pagerank import (
 )
 from swayrank.sources.edge_files import read_edge_list
 
+# Array code travels with its tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "LEAKY",
     "MULTIGRAPH",
