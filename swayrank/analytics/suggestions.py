@@ -5,38 +5,61 @@ through such *wide* accounts are therefore counted once for all nodes that follo
 them, under one of those nodes, the *anchor*. A node lists only its other paths and looks their ends
 up in its anchor's counts. Of the anchor's remaining candidates only the best few can be suggested.
 The result is exact.
+
+On the way, a ``candidate`` is known by its place in the order of all nodes by rank and id. That one
+small number both names it and settles its ties, so no path has to carry a rank.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
 from swayrank.operators.edges import simple_edges
-from swayrank.operators.nodes import out_degrees, twins
+from swayrank.operators.nodes import twins
 from swayrank.plans.ordering import OrderedGroups, top_per_group
-from swayrank.plans.skew import lookup_join, tiled_join
+from swayrank.plans.settings import partitions_for
+from swayrank.plans.skew import MAX_HOT_KEYS, lookup_join, tiled_join
 from swayrank.plans.workspace import materialize
 
+_Counter = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def follow_suggestions(
     graph: Graph, ranks: DataFrame, k: int = 10, min_anchor_following: int = 2_000
 ) -> DataFrame:
     """Each node's best ``k`` candidates: by ``n_paths``, then by rank, then by smaller id."""
-    graph = simple_edges(graph).attach(ranks.select("node", "rank"), "dst", "left").materialized()
-    wide = out_degrees(graph).where(F.col("out_degree") >= min_anchor_following)
-    if wide.isEmpty():
-        candidates = _candidates(_paths(graph.edges, graph), graph.edges)
+    graph = simple_edges(graph).materialized()
+    nodes = _nodes_by_merit(graph, ranks)
+    graph = graph.attach(nodes.select("node", "candidate"), "dst").materialized()
+    wide = nodes.where(F.col("out_degree") >= max(min_anchor_following, 1))
+    wide = materialize(wide.select("node", "out_degree"))
+    widest = [row.node for row in wide.orderBy(F.desc("out_degree")).take(MAX_HOT_KEYS)]
+    count_paths = _path_counter(nodes, widest, min_anchor_following)
+    if not widest:
+        candidates = count_paths(_paths(graph.edges, graph), graph.edges)
     else:
         follows = _with_shared_marks(graph, wide)
         anchors = _twins_by_shared(follows).selectExpr("node", "twin AS anchor")
-        plain = graph.attach(anchors, "src", "anti").edges
+        plain = graph.attach(anchors, "src", "anti").materialized().edges
         anchored = follows.attach(anchors, "src").materialized().edges
-        candidates = _candidates(_paths(plain, graph), plain).unionByName(
-            _anchored_candidates(anchored, graph, k)
+        candidates = count_paths(_paths(plain, graph), plain).unionByName(
+            _anchored_candidates(anchored, graph, k, count_paths)
         )
-    order = [F.desc("n_paths"), F.desc_nulls_last("rank"), "candidate"]
-    best = top_per_group(candidates, ["node"], order, k)
-    return best.select("node", "position", "candidate", "n_paths")
+    best = materialize(top_per_group(candidates, ["node"], [F.desc("n_paths"), "candidate"], k))
+    named = lookup_join(best, nodes.selectExpr("candidate", "node AS id"), ["candidate"])
+    return named.selectExpr("node", "position", "id AS candidate", "n_paths")
+
+
+def _nodes_by_merit(graph: Graph, ranks: DataFrame) -> DataFrame:
+    """Each node's degrees, and its number as a ``candidate``."""
+    degrees = graph.ends().groupBy("node").agg(
+        F.count_if("sends").alias("out_degree"), F.count_if(~F.col("sends")).alias("in_degree")
+    )
+    ranked = materialize(degrees.join(ranks.select("node", "rank"), "node", "left"))
+    ordered = OrderedGroups.of_few(ranked, [], [F.desc_nulls_last("rank"), "node"])
+    return materialize(ordered.count_before("candidate").rows.drop("rank"))
 
 
 def _with_shared_marks(graph: Graph, wide: DataFrame) -> Graph:
@@ -56,7 +79,7 @@ def _with_shared_marks(graph: Graph, wide: DataFrame) -> Graph:
         .selectExpr("node", "top.dst AS widest")
     )
     marked = follows.attach(loners, "src", "left").edges.selectExpr(
-        "src", "dst", "rank", "is_shared AND dst = ifnull(widest, dst) AS is_shared"
+        "src", "dst", "candidate", "is_shared AND dst = ifnull(widest, dst) AS is_shared"
     )
     return graph.with_edges(marked).materialized()
 
@@ -67,47 +90,63 @@ def _twins_by_shared(follows: Graph) -> DataFrame:
 
 def _paths(first_steps: DataFrame, graph: Graph) -> DataFrame:
     """One row per way of continuing an edge by another, with the first edge's other columns."""
-    first = first_steps.drop("rank", "is_shared")
+    first = first_steps.drop("candidate", "is_shared")
     first = first.withColumnsRenamed({"src": "node", "dst": "middle"})
-    second = graph.edges.withColumnsRenamed({"src": "middle", "dst": "candidate"})
+    second = graph.edges.selectExpr("src AS middle", "candidate")
     return tiled_join(first, second, "middle").drop("middle").withColumn("n_paths", F.lit(1))
 
 
-def _candidates(paths: DataFrame, follows: DataFrame) -> DataFrame:
-    """Sum the paths per pair, leaving out the node itself and those it already ``follows``."""
-    known = follows.selectExpr("src AS node", "dst AS candidate", "true AS is_followed")
-    carried = paths.drop("node", "candidate", "n_paths").columns
-    return (
-        paths.where("node != candidate")
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("node", "candidate")
-        .agg(
-            F.sum("n_paths").alias("n_paths"),
-            *(F.max(column).alias(column) for column in [*carried, "is_followed"]),
+def _path_counter(nodes: DataFrame, widest: Sequence[int], min_anchor_following: int) -> _Counter:
+    """Sums the paths per pair, leaving out the node itself and those it already follows.
+
+    A node's paths meet in one task, which passes on only its best candidates. Those of the
+    ``widest`` nodes are spread over all tasks.
+    """
+    listed = F.least("out_degree", F.lit(min_anchor_following)) + 1.0
+    n_rows = nodes.agg(F.sum(F.col("in_degree") * listed)).first()[0] or 0
+    partitions = partitions_for(nodes.sparkSession, n_rows)
+    band = F.when(F.col("node").isin(*widest), F.col("candidate")).otherwise(0)
+
+    def count_paths(paths: DataFrame, follows: DataFrame) -> DataFrame:
+        known = nodes.select("node", "candidate").union(follows.select("src", "candidate"))
+        carried = paths.drop("node", "candidate", "n_paths").columns
+        return (
+            paths.unionByName(known, allowMissingColumns=True)
+            .withColumn("band", band)
+            .repartition(partitions, "node", "band")
+            .groupBy("node", "band", "candidate")
+            .agg(
+                F.sum("n_paths").alias("n_paths"),
+                F.bool_or(F.isnull("n_paths")).alias("is_known"),
+                *(F.max(column).alias(column) for column in carried),
+            )
+            .where("NOT is_known")
+            .drop("band", "is_known")
         )
-        .where(F.isnull("is_followed"))
-        .drop("is_followed")
-    )
 
+    return count_paths
 
-def _anchored_candidates(follows: DataFrame, graph: Graph, k: int) -> DataFrame:
+
+def _anchored_candidates(
+    follows: DataFrame, graph: Graph, k: int, count_paths: _Counter
+) -> DataFrame:
     """All candidates that can be among the best ``k`` of the senders of ``follows``."""
     through_wide = materialize(
         _paths(follows.where("is_shared AND src = anchor"), graph)
         .groupBy("anchor", "candidate")
-        .agg(F.max("rank").alias("rank"), F.count("*").alias("n_wide"))
+        .agg(F.count("*").alias("n_wide"))
     )
     other_paths = _paths(follows.where("NOT is_shared"), graph)
     shortlists = _shortlists(follows, through_wide, k).withColumn("n_paths", F.lit(0))
-    candidates = materialize(_candidates(other_paths.unionByName(shortlists), follows))
-    completed = lookup_join(candidates, through_wide.drop("rank"), ["anchor", "candidate"], "left")
+    candidates = materialize(count_paths(other_paths.unionByName(shortlists), follows))
+    completed = lookup_join(candidates, through_wide, ["anchor", "candidate"], "left")
     n_paths = F.col("n_paths") + F.zeroifnull("n_wide")
-    return completed.select("node", "candidate", "rank", n_paths.alias("n_paths"))
+    return completed.select("node", "candidate", n_paths.alias("n_paths"))
 
 
 def _shortlists(follows: DataFrame, through_wide: DataFrame, k: int) -> DataFrame:
     """The best candidates of each node's anchor: enough to leave ``k`` that are new to the node."""
-    order = [F.desc("n_wide"), F.desc_nulls_last("rank"), "candidate"]
+    order = [F.desc("n_wide"), "candidate"]
     best_first = OrderedGroups.of_many(through_wide, ["anchor"], order).count_before("place").rows
     # One place for every account that the node follows, one for the node itself and k more.
     numbered = OrderedGroups.of_many(follows, ["src"], ["dst"]).count_before("index").rows
