@@ -91,15 +91,21 @@ class EventJob(StreamJob):
 
         Stretches of one key that share a day are joined, with the time between them.
         """
-        days = F.explode(F.sequence(utc_day("since"), utc_day("until")))
-        daily = materialize(
-            stretches.withColumn("day", days)
-            .groupBy("key", "day")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        stretch = F.struct(
+            "since", "until", utc_day("since").alias("first"), utc_day("until").alias("last")
+        )
+        wanted = materialize(stretches.groupBy("key").agg(F.collect_list(stretch).alias("spans")))
+        covered = wanted.select(F.inline("spans")).select(F.explode(F.sequence("first", "last")))
+        days = [day for (day,) in covered.distinct().collect()]
+        events = materialize(self._events.matching(wanted, days=days))
+        day = utc_day("happened_at")
+        on_its_day = F.filter("spans", lambda span: day.between(span["first"], span["last"]))
+        return (
+            lookup_join(events, wanted, ["key"])
+            .withColumn("spans", on_its_day)
+            .where("happened_at BETWEEN array_min(spans.since) AND array_max(spans.until)")
+            .drop("spans")
         )
-        events = materialize(self._events.matching(daily).withColumn("day", utc_day("happened_at")))
-        placed = lookup_join(events, daily, ["key", "day"])
-        return placed.where("happened_at BETWEEN since AND until").drop("day", "since", "until")
 
 
 def stretches_around(events: DataFrame, margin: timedelta) -> DataFrame:
