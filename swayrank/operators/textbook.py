@@ -1,7 +1,9 @@
 """Rankings in their textbook form, in which no node drops out."""
 
 import itertools
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from swayrank.graph import Graph
 from swayrank.operators.edges import add_backlinks, distinct_edges, reverse_edges
 from swayrank.operators.nodes import all_nodes
 from swayrank.operators.steps import RESET, damped
-from swayrank.plans.loops import Links, graph_loop, with_received
+from swayrank.plans.blocks import Blocks, Flow, Outcome, Vectors, or_zero
+from swayrank.plans.loops import graph_loop, with_received
 
 # A multiple of the lengths of the smallest and most common rings.
 _RING_PERIOD = 12
@@ -19,19 +22,21 @@ _RESCALE_ABOVE = 1e100
 
 def normalized_ranks(graph: Graph, reset: float = RESET, iterations: int = 25) -> DataFrame:
     """PageRank as probabilities that sum to 1, with sinks spreading their rank over all nodes."""
-    n_nodes = F.count("*").alias("n_nodes")
-    at_sinks = F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("at_sinks")
+
+    def update(from_sinks: float, nodes: Vectors, masses: Vectors) -> Outcome:
+        rank = damped(or_zero(masses["rank"]) + from_sinks, reset) if masses else nodes["rank"]
+        figures = {"n_nodes": len(rank), "at_sinks": rank[nodes["out_degree"] == 0].sum()}
+        return Outcome({"rank": rank}, _shares(nodes, rank), figures)
+
+    totals = {"n_nodes": F.sum, "at_sinks": F.sum}
     with graph_loop(graph) as loop:
-        links = loop.lay_out(distinct_edges(graph))
+        blocks = Blocks(loop, distinct_edges(graph), {"rank": Flow()}, _even_start)
         # Ranks are kept at a mean of 1 inside the loop and scaled down at the end.
-        saved = loop.advance(_even_start(links), n_nodes, at_sinks)
-        size = max(saved.measured["n_nodes"], 1)
+        measured = blocks.advance(partial(update, 0.0), totals)
+        size = measured["n_nodes"] or 1
         for _ in range(iterations):
-            from_sinks = (saved.measured["at_sinks"] or 0.0) / size
-            rank = damped(F.col("mass") + from_sinks, reset).alias("rank")
-            state = _with_mass(links, saved.rows).select("node", "out_degree", rank)
-            saved = loop.advance(state, at_sinks)
-    return saved.rows.select("node", (F.col("rank") / size).alias("rank"))
+            measured = blocks.advance(partial(update, (measured["at_sinks"] or 0.0) / size), totals)
+    return blocks.rows("rank").withColumn("rank", F.col("rank") / size)
 
 
 def converged_ranks(
@@ -50,26 +55,29 @@ def converged_ranks(
     """
     if min(reset, max_relative_error, mean_error) <= 0:
         raise ValueError("reset and both error bounds must be positive")
-    rank = damped(F.col("mass"), reset)
-    update = {"rank": rank, "change": F.abs(rank - F.col("rank"))}
-    too_far = (
-        (F.max("change") > max_relative_error * reset)
-        | (F.avg("change") * (1 - reset) > mean_error * reset)
-    ).alias("too_far")
     decay = (1 - reset) ** _RING_PERIOD
-    extrapolated = (F.col("rank") - decay * F.col("earlier")) / (1 - decay)
+
+    def update(iteration: int, nodes: Vectors, masses: Vectors) -> Outcome:
+        rank = damped(or_zero(masses["rank"]), reset) if iteration else nodes["rank"]
+        change, state = np.abs(rank - nodes.get("extrapolated", nodes["rank"])), {"rank": rank}
+        if _RING_PERIOD <= iteration < 2 * _RING_PERIOD:
+            state["earlier"] = nodes.get("earlier", rank)
+        elif iteration == 2 * _RING_PERIOD:
+            state["extrapolated"] = ((rank - decay * nodes["earlier"]) / (1 - decay)).clip(reset)
+        figures = {"largest": change.max(), "total": change.sum(), "n_nodes": len(rank)}
+        return Outcome(state, _shares(nodes, state.get("extrapolated", rank)), figures)
+
+    changes = {"largest": F.max, "total": F.sum, "n_nodes": F.sum}
     with graph_loop(graph) as loop:
-        links = loop.lay_out(add_backlinks(distinct_edges(graph)))
-        state = loop.advance(_even_start(links)).rows
+        blocks = Blocks(loop, add_backlinks(distinct_edges(graph)), {"rank": Flow()}, _even_start)
+        blocks.advance(partial(update, 0), {})
         for iteration in itertools.count(1):
-            saved = loop.advance(_with_mass(links, state).withColumns(update).drop("mass"), too_far)
-            state = saved.rows
-            if not saved.measured["too_far"]:
-                return state.select("node", "rank")
-            if iteration == _RING_PERIOD:
-                state = state.withColumn("earlier", F.col("rank"))
-            elif iteration == 2 * _RING_PERIOD:
-                state = state.withColumn("rank", F.greatest(extrapolated, F.lit(reset)))
+            change = blocks.advance(partial(update, iteration), changes)
+            if not change["n_nodes"] or (
+                change["largest"] <= max_relative_error * reset
+                and change["total"] / change["n_nodes"] * (1 - reset) <= mean_error * reset
+            ):
+                return blocks.rows("rank")
 
 
 def hubs_and_authorities(graph: Graph, iterations: int = 25) -> DataFrame:
@@ -99,12 +107,10 @@ def hubs_and_authorities(graph: Graph, iterations: int = 25) -> DataFrame:
     return saved.rows.withColumns({name: F.col(name) / saved.measured[name] for name in largest})
 
 
-def _even_start(links: Links) -> DataFrame:
-    by_node = links.graph.ends().groupBy("node")
+def _even_start(graph: Graph) -> DataFrame:
+    by_node = graph.ends().groupBy("node")
     return by_node.agg(F.count_if("sends").alias("out_degree"), F.lit(1.0).alias("rank"))
 
 
-def _with_mass(links: Links, state: DataFrame) -> DataFrame:
-    shares = state.selectExpr("node", "try_divide(rank, out_degree) AS share")
-    received = links.gather(shares, F.sum("share").alias("mass"))
-    return with_received(state, received).fillna(0.0, ["mass"])
+def _shares(nodes: Vectors, rank: np.ndarray) -> Vectors:
+    return {"rank": rank / np.maximum(nodes["out_degree"], 1)}
