@@ -16,12 +16,15 @@ from swayrank.analytics.components import weak_components
 from swayrank.graph import Graph
 from swayrank.operators.edges import both_directions, neighbour_pairs
 from swayrank.operators.nodes import out_degrees
-from swayrank.plans.loops import Links, graph_loop, with_received
+from swayrank.plans.loops import Links, Loop, graph_loop, with_received
 from swayrank.plans.skew import lookup_join
 from swayrank.plans.workspace import Checkpoint, materialize
 
 _STEPS_PER_PHASE = 12
 
+# Asking a neighbour moves several times the bytes of being told, so it pays only once few fall.
+_ASK_BELOW_SHARE = 0.02
+
 
 def core_numbers(graph: Graph) -> DataFrame:
     """For each node, the largest k such that a set with it gives all its nodes k neighbours."""
@@ -56,30 +59,52 @@ def _lower_bounds(graph: Graph, state: DataFrame, floor: int) -> Checkpoint:
         "bound": F.least(bound, supported),
         "fell_from": F.when(supported < bound, bound),
     }
-    measures = F.min(F.when(fell, bound)).alias("floor"), F.max("fell_from").alias("ceiling")
+    measures = (
+        F.min(F.when(fell, bound)).alias("floor"),
+        F.max("fell_from").alias("ceiling"),
+        F.count("fell_from").alias("n_fallen"),
+    )
     with graph_loop(graph) as loop:
         links = loop.lay_out(graph)
-        state = in_doubt = loop.advance(loop.by_node(state)).rows
+        state, in_doubt = loop.advance(loop.by_node(state)).rows, None
         for _ in range(_STEPS_PER_PHASE):
-            checked = with_received(state, _supported_bounds(links, state, in_doubt, floor))
+            heard = loop.by_node(_neighbours_bounds(links, state, in_doubt))
+            checked = with_received(state, _supported_bounds(heard, state, floor))
             saved = loop.advance(checked.withColumns(next_state).drop("supported"), *measures)
             if saved.measured["floor"] is None:
                 break
-            state = saved.rows
-            lowest = links.gather(state.where(fell), F.min("bound").alias("lowest"))
-            in_doubt = with_received(state, lowest).where("lowest < bound")
+            state, in_doubt = saved.rows, None
+            if saved.measured["n_fallen"] < _ASK_BELOW_SHARE * saved.n_rows:
+                lowest = links.gather(state.where(fell), F.min("bound").alias("lowest"))
+                in_doubt = with_received(state, lowest).where("lowest < bound")
     return saved
 
 
-def _supported_bounds(links: Links, state: DataFrame, in_doubt: DataFrame, floor: int) -> DataFrame:
-    """The bound that the neighbours of each node in doubt can still support."""
-    questions = links.send(in_doubt.select("node", "bound", "n_firm"))
-    neighbours = links.graph.with_edges(questions).attach(
-        state.selectExpr("node", "bound AS their_bound").hint("shuffle_hash"), "dst"
-    )
-    # Counting by level first leaves even a hub fewer than sqrt(4 * edges) rows to order.
+def _neighbours_bounds(links: Links, state: DataFrame, in_doubt: DataFrame | None) -> DataFrame:
+    """For every ``node``, or those in doubt, each neighbour's bound with a ``count``."""
+    bounds, profile = state.selectExpr("node", "bound AS their_bound"), links.graph.profile
+    if in_doubt is None:
+        heard = links.send(bounds).selectExpr("dst AS node", "their_bound")
+    else:
+        questions = links.graph.with_edges(links.send(in_doubt.select("node")))
+        answers = questions.attach(bounds.hint("shuffle_hash"), "dst").edges
+        heard = answers.selectExpr("src AS node", "their_bound")
+    if not profile.hot_hashes:
+        return heard.withColumn("count", F.lit(1))
+    # Counting by bound first leaves even a hub fewer than sqrt(4 * edges) rows to order.
+    ordinary, by_hubs = profile.split(heard, "node")
+    counted = by_hubs.groupBy("node", "their_bound").count()
+    return ordinary.withColumn("count", F.lit(1)).unionByName(counted)
+
+
+def _supported_bounds(heard: DataFrame, state: DataFrame, floor: int) -> DataFrame:
+    """The bound that the neighbours that each node has ``heard`` from can still support."""
     level = F.least("bound", "their_bound").alias("level")
-    levels = neighbours.edges.groupBy(F.col("src").alias("node"), "bound", "n_firm", level).count()
+    levels = (
+        heard.join(state.hint("shuffle_hash"), "node")
+        .groupBy("node", "bound", "n_firm", level)
+        .agg(F.sum("count").alias("count"))
+    )
     n_at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("level")))
     options = F.least("bound", "n_firm"), F.least("level", n_at_least + F.col("n_firm"))
     return (
