@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
-from swayrank.operators.edges import add_backlinks, distinct_edges, reverse_edges
+from swayrank.operators.edges import add_backlinks, distinct_edges
 from swayrank.operators.nodes import all_nodes
 from swayrank.operators.steps import RESET, damped
 from swayrank.plans.blocks import Blocks, Flow, Outcome, Vectors, or_zero
-from swayrank.plans.loops import graph_loop, with_received
+from swayrank.plans.loops import graph_loop
 
 # A multiple of the lengths of the smallest and most common rings.
 _RING_PERIOD = 12
@@ -87,24 +87,28 @@ def hubs_and_authorities(graph: Graph, iterations: int = 25) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError(f"iterations must be 1 or more, not {iterations}")
-    authority, hub = F.sum("hub").alias("authority"), F.sum("authority").alias("hub")
-    largest = {score: F.max(score).alias(score) for score in ("hub", "authority")}
+    flows = {"hub": Flow(), "authority": Flow(backward=True)}
+
+    def to_authorities(scale: float, is_last: bool, _: Vectors, sums: Vectors) -> Outcome:
+        scores = {"authority": or_zero(sums["hub"]) / scale}
+        return Outcome(scores if is_last else {}, scores, {"authority": scores["authority"].max()})
+
+    def to_hubs(is_last: bool, nodes: Vectors, sums: Vectors) -> Outcome:
+        hub = or_zero(sums["authority"]) if sums else np.ones(len(nodes["node"]))
+        if is_last:
+            return Outcome({"hub": hub, "authority": nodes["authority"]}, {}, {"hub": hub.max()})
+        return Outcome({}, {"hub": hub}, {"hub": hub.max()})
+
     with graph_loop(graph) as loop:
-        forward = loop.lay_out(distinct_edges(graph))
-        graph = forward.graph
-        backward = loop.lay_out(reverse_edges(graph))
-        hubs = all_nodes(graph).withColumn("hub", F.lit(1.0))
-        for _ in range(iterations - 1):
-            authorities = forward.gather(hubs, authority)
-            saved = loop.advance(backward.gather(authorities, hub), largest["hub"])
-            hubs = saved.rows
+        blocks = Blocks(loop, distinct_edges(graph), flows, all_nodes)
+        largest = blocks.advance(partial(to_hubs, False), {"hub": F.max})
+        for iteration in range(1, iterations + 1):
             # Scaling commutes with the sums, so it can wait until the values threaten to overflow.
-            if (saved.measured["hub"] or 0) > _RESCALE_ABOVE:
-                hubs = hubs.withColumn("hub", F.col("hub") / saved.measured["hub"])
-        authorities = forward.gather(hubs, authority)
-        scores = with_received(all_nodes(graph), backward.gather(authorities, hub))
-        saved = loop.advance(with_received(scores, authorities).fillna(0.0), *largest.values())
-    return saved.rows.withColumns({name: F.col(name) / saved.measured[name] for name in largest})
+            scale = largest["hub"] if (largest["hub"] or 0) > _RESCALE_ABOVE else 1.0
+            is_last = iteration == iterations
+            largest = blocks.advance(partial(to_authorities, scale, is_last), {"authority": F.max})
+            largest |= blocks.advance(partial(to_hubs, is_last), {"hub": F.max})
+    return blocks.rows(*flows).withColumns({name: F.col(name) / largest[name] for name in flows})
 
 
 def _even_start(graph: Graph) -> DataFrame:
