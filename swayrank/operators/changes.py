@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from swayrank.graph import Graph
 from swayrank.plans.ordering import OrderedGroups
+from swayrank.plans.settings import partitions_for
+from swayrank.plans.skew import profile_keys
 from swayrank.plans.workspace import materialize
 
 CHANGE_SCHEMA = (
@@ -15,6 +17,9 @@ CHANGE_SCHEMA = (
     "logged_at timestamp"
 )
 
+_TIMES_HELD = 3
+"""A task that turns changes into periods holds them in a sort and in two aggregations at once."""
+
 
 def edge_changes(log: DataFrame) -> DataFrame:
     """The complete follows and unfollows of a batch or stream of events. Repeats stay."""
@@ -58,12 +63,24 @@ def follow_periods(initial: Graph, changes: DataFrame) -> DataFrame:
 
     ``valid_from`` is null for an edge of the initial graph, and ``valid_to`` for one still there.
     """
-    history = materialize(as_changes(initial).unionByName(changes.drop("logged_at")).distinct())
+    pair, order = ["src", "dst"], ["happened_at", "event_id"]
+    history = as_changes(initial).unionByName(changes.drop("logged_at"))
+    profile = profile_keys(history, pair)
+    ordinary, busy = profile.split(history, *pair) if profile.hot_hashes else (history, None)
+    partitions = partitions_for(initial.spark, _TIMES_HELD * profile.n_rows)
+    # A copy of a change only repeats the state, so copies need not be removed first.
+    periods = _periods(OrderedGroups.of_small(ordinary.repartition(partitions, *pair), pair, order))
+    if busy is None:
+        return periods
+    sliced = OrderedGroups.of_few(materialize(busy.distinct()), pair, order)
+    return periods.unionByName(_periods(sliced))
+
+
+def _periods(histories: OrderedGroups) -> DataFrame:
     is_follow = F.col("is_follow")
     # What remains of a pair's changes, once those that repeat its state are gone, alternates.
     flips = (
-        OrderedGroups.of_many(history, ["src", "dst"], ["happened_at", "event_id"])
-        .max_before("before", change_in_order())
+        histories.max_before("before", change_in_order())
         .where(is_follow != F.coalesce("before.is_follow", F.lit(False)))
         .sum_before("n_opened", is_follow.cast("int"))
         .rows
