@@ -10,6 +10,7 @@ from swayrank.graph import Graph
 from swayrank.operators.edges import drop_self_loops, simple_edges
 from swayrank.operators.nodes import twins
 from swayrank.plans.ordering import OrderedGroups
+from swayrank.plans.settings import HOT_KEY_ROWS, partitions_for
 from swayrank.plans.skew import lookup_join, tiled_join
 from swayrank.plans.workspace import materialize
 
@@ -84,13 +85,23 @@ def _bucket_members(follows: Graph, min_jaccard: float, miss_rate: float) -> Dat
     width = max(w for w in range(1, 9) if w == 1 or min_jaccard**w >= _MIN_BAND_AGREEMENT)
     agreement = min(min_jaccard**width, 1 - miss_rate)
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
-    minima = (F.min(F.xxhash64(F.lit(slot), "band", "dst")) for slot in range(width))
-    banded = materialize(
-        follows.edges.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("src", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )
+    minima = [F.min(F.xxhash64(F.lit(slot), "band", "dst")) for slot in range(width)]
+
+    def buckets(edges: DataFrame) -> DataFrame:
+        return (
+            edges.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+            .groupBy("src", "size", "band")
+            .agg(F.xxhash64(*minima).alias("bucket"))
+            .drop("band")
+        )
+
+    # A node's follows meet before they are repeated per band, unless they are too many for a task.
+    is_hub = F.col("size") >= HOT_KEY_ROWS.get(follows.spark)
+    n_nodes = follows.edges.agg(F.sum(1 / F.col("size"))).first()[0] or 0
+    n_rows = max(follows.estimated_edges, n_nodes * n_bands * width)
+    partitions = partitions_for(follows.spark, n_rows)
+    together = follows.edges.where(~is_hub).repartition(partitions, "src")
+    banded = materialize(buckets(together).unionByName(buckets(follows.edges.where(is_hub))))
     sizes = banded.groupBy("bucket").count().where("count > 1")
     return materialize(lookup_join(banded, sizes, ["bucket"]))
 
