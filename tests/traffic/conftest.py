@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import pytest
 
+from swayrank.plans.settings import HOT_KEY_ROWS, REGROUPED_EDGES, ROWS_PER_TASK, overridden
+
 
 class Shuffle(NamedTuple):
     n_rows: int
@@ -33,3 +35,11 @@ def shuffles(spark, monkeypatch) -> list[list[Shuffle]]:
 
     monkeypatch.setattr(frames, "checkpoint", recording)
     return steps
+
+
+@pytest.fixture
+def several_blocks(spark):
+    """Lay out a few thousand edges like a large graph."""
+    settings = {HOT_KEY_ROWS.key: 100, ROWS_PER_TASK.key: 2_000, REGROUPED_EDGES.key: 1_000}
+    with overridden(spark, settings):
+        yield
