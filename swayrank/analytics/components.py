@@ -43,18 +43,20 @@ def strong_components(graph: Graph) -> DataFrame:
     to search for longer cycles.
     """
     graph = distinct_edges(graph).materialized()
-    friends = weak_components(mutual_pairs(graph))
+    friends = weak_components(mutual_pairs(graph).materialized())
     merge = materialize(
         all_nodes(graph)
         .join(friends, "node", "left")
         .select("node", F.coalesce("component", "node").alias("label"))
     )
-    cycles = find_cycles(drop_self_loops(contract(graph, merge))).toDF("label", "phase", "cycle")
+    merged = contract(graph, merge)
+    cycles = find_cycles(drop_self_loops(merged)).toDF("label", "phase", "cycle")
     labelled = lookup_join(merge, cycles, ["label"], "left").selectExpr(
         "node", "ifnull(phase, -1) AS level", "ifnull(cycle, label) AS label"
     )
     components = materialize(_named_components(materialize(labelled)))
-    marked = lookup_join(components, _traps(graph, components), ["component"])
+    # Merged nodes are named after a member, and their inner edges remain as a self-loop.
+    marked = lookup_join(components, _traps(merged, components), ["component"])
     return marked.select("node", "component", "component_size", "is_trap")
 
 

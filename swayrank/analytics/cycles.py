@@ -59,7 +59,7 @@ def _labelling(graph: Graph, phase: int) -> _Labelling:
 def _colour(graph: Graph, label_of: _Labelling) -> DataFrame:
     """The ``colour`` of each node that is not peeled off."""
     receives = ~F.col("sends")
-    only_sender = F.when(F.count_if(receives) == 1, F.max(F.when(receives, label_of("src"))))
+    only_sender = F.when(F.count_if(receives) == 1, F.max(F.when(receives, F.col("src"))))
     n_changed = F.count_if(F.expr("changed AND n_in > 0")).alias("n_changed")
     with graph_loop(graph) as loop:
         links = loop.lay_out(graph)
@@ -96,8 +96,10 @@ def _spread_and_peel(links: Links, state: DataFrame) -> DataFrame:
 
 def _ask_owners(loop: Loop, state: DataFrame) -> DataFrame:
     """Take over the colour that the owner of one's own colour has by now."""
-    answers = state.selectExpr("label AS colour", "colour AS offer")
-    return _take_offers(loop.look_up(state, answers, "colour"))
+    askers = state.where(f"n_in > 0 AND colour != label AND colour != {_LOWEST_LABEL}L")
+    answers = state.where("colour != label").selectExpr("label AS colour", "colour AS offer")
+    replies = loop.look_up(askers.select("node", "colour"), answers, "colour")
+    return _take_offers(with_received(state, replies.drop("colour")))
 
 
 def _ask_guides(loop: Loop, state: DataFrame) -> DataFrame:
@@ -105,11 +107,13 @@ def _ask_guides(loop: Loop, state: DataFrame) -> DataFrame:
 
     The guide's guide is adopted, so the distance doubles until it reaches the head of the path.
     """
+    askers = state.where("n_in > 0 AND guide IS NOT NULL").select("node", "guide")
     answers = state.selectExpr(
-        "label AS guide", "colour AS offer", "guide AS further", "n_in <= 0 AS cut_off"
+        "node AS guide", "colour AS offer", "guide AS further", "n_in <= 0 AS cut_off"
     )
     learned = {"guide": F.coalesce("further", "guide"), "n_in": F.expr("if(cut_off, 0, n_in)")}
-    answered = loop.look_up(state, answers, "guide").withColumns(learned)
+    replies = loop.look_up(askers, answers, "guide").drop("guide")
+    answered = with_received(state, replies).withColumns(learned)
     return _take_offers(answered.drop("further", "cut_off"))
 
 
