@@ -25,7 +25,7 @@ def for_each_page_of_lists(
     the graph, so a list without such a member is never named.
     """
     named = lists.select("list_name", "node").dropna().distinct()
-    members = materialize(named.join(all_nodes(graph), "node"))
+    members = materialize(named.join(all_nodes(graph, among=named), "node"))
     result = no_rows(graph.spark, schema)
     for names in distinct_in_pages(members, "list_name", MAX_LANES):
         result = result.unionByName(compute(members.where(F.col("list_name").isin(names)), names))

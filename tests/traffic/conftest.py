@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pytest
 
 from swayrank.plans.settings import HOT_KEY_ROWS, REGROUPED_EDGES, ROWS_PER_TASK, overridden
+from swayrank.plans.workspace import Checkpoint
 
 
 class Shuffle(NamedTuple):
@@ -43,3 +44,16 @@ def several_blocks(spark):
     settings = {HOT_KEY_ROWS.key: 100, ROWS_PER_TASK.key: 2_000, REGROUPED_EDGES.key: 1_000}
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture
+def rows_shuffled(spark, shuffles):
+    """Computes a frame as a loop would, and tells the rows of each shuffle, largest first."""
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+    def measure(frame) -> list[int]:
+        with overridden(spark, settings):
+            Checkpoint(frame).discard()
+        return sorted((shuffle.n_rows for shuffle in shuffles[-1]), reverse=True)
+
+    return measure

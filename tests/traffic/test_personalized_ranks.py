@@ -2,8 +2,10 @@
 
 import pytest
 
+from swayrank.operators.nodes import all_nodes
 from swayrank.operators.seeded import personalized_ranks
-from tests.support import graph_of, rows_of
+from swayrank.plans import sieve
+from tests.support import frame, graph_of, rows_of
 from tests.traffic.friends import FIRST_OF_MANY, FRIENDS, NODES, doubles_per_node, first_ranks
 
 
@@ -17,3 +19,16 @@ def test_an_iteration_moves_less_than_a_number_per_node_and_list(spark, several_
         found = {node: rank for list_name, node, rank in ranks if list_name == name}
         assert found == pytest.approx(expected, rel=1e-12)
     assert doubles_per_node(shuffles, n_lanes=2) < 1
+
+
+def test_members_are_found_without_shuffling_the_other_nodes(spark, rows_shuffled):
+    listed = frame(spark, [(5,), (5,), (700,), (-3,), (None,)], "node int")
+    members = all_nodes(graph_of(spark, FRIENDS), among=listed)
+    assert rows_of(members) == [(5,), (700,)]
+    assert sum(rows_shuffled(members)) < 30
+
+
+def test_a_full_sieve_changes_no_member(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_N_WORDS", 1)
+    members = all_nodes(graph_of(spark, FRIENDS), among=spark.range(-300, 300).toDF("node"))
+    assert rows_of(members) == [(node,) for node in range(300)]

@@ -1,10 +1,36 @@
 """Every run of a ranking prepares its graph, so that takes a single pass."""
 
-from swayrank.operators.pagerank import SIMPLE
-from tests.support import graph_of, plan_of, rows_of
+from collections import Counter
+
+import pytest
+
+from swayrank.operators.pagerank import MULTIGRAPH, SIMPLE
+from swayrank.plans import skew
+from tests.brute_force import with_backlinks
+from tests.support import graph_of, plan_of, random_edges, rows_of
+from tests.traffic.friends import FRIENDS
 
 
 def test_repeats_are_removed_once_for_the_edges_and_their_backlinks(spark):
     edges = SIMPLE.prepare(graph_of(spark, [(1, 2), (1, 2), (2, 3), (2, 3), (4, 4)])).edges
     assert "Union" not in plan_of(edges)
     assert rows_of(edges) == [(1, 2, False), (2, 3, False), (3, 2, True), (4, 4, False)]
+
+
+@pytest.mark.parametrize("settings", [SIMPLE, MULTIGRAPH], ids=["simple", "multigraph"])
+def test_repeats_and_dead_ends_share_one_shuffle_of_the_edges(spark, rows_shuffled, settings):
+    sizes = rows_shuffled(settings.prepare(graph_of(spark, FRIENDS + FRIENDS[::9])).edges)
+    assert sizes[0] >= len(FRIENDS) > 2 * sizes[1]
+
+
+def test_a_stored_graph_loses_its_repeats_too(spark):
+    edges = SIMPLE.prepare(graph_of(spark, [(1, 2), (1, 2)]).materialized()).edges
+    assert rows_of(edges) == [(1, 2, False), (2, 1, True)]
+
+
+def test_repeats_are_counted_at_hot_and_at_salted_receivers(spark, low_hot_threshold, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    edges = random_edges(3, 60, 120) + [(node % 9, 1_000) for node in range(12)]
+    prepared = MULTIGRAPH.prepare(graph_of(spark, edges)).edges.drop("is_backlink")
+    expected = Counter(with_backlinks(edges))
+    assert rows_of(prepared) == sorted((*pair, copies) for pair, copies in expected.items())
