@@ -4,10 +4,12 @@ from datetime import UTC, datetime
 
 import pytest
 
+from swayrank.graph import Graph
 from swayrank.operators.changes import edge_changes
+from swayrank.operators.edges import add_backlinks_per_layer
 from swayrank.operators.temporal import monthly_top_ranks
 from swayrank.sources.event_files import EVENT_SCHEMA
-from tests.support import graph_of, rows_of
+from tests.support import frame, graph_of, rows_of
 from tests.traffic.friends import FIRST_OF_MANY, FRIENDS, best_ten, doubles_per_node, first_ranks
 
 
@@ -22,3 +24,13 @@ def test_an_iteration_moves_less_than_a_number_per_node_and_month(spark, several
     expected = [rank for edges in months for rank in best_ten(first_ranks(edges))]
     assert [row[3] for row in tops] == pytest.approx(expected, rel=1e-12)
     assert doubles_per_node(shuffles, n_lanes=2) < 1
+
+
+def test_only_edges_into_a_months_sinks_are_shuffled_for_backlinks(spark, rows_shuffled):
+    edges = [(src, dst, 1, 1) for src, dst in FRIENDS]
+    edges += [(0, -1, 1, 1), (-1, 5, None, 1), (1, -2, None, 1)]
+    table = frame(spark, edges + [(2, -3, None, None)], "src long, dst long, jan int, feb int")
+    repaired = add_backlinks_per_layer(Graph(table), ["jan", "feb"]).edges
+    expected = edges + [(-1, 0, 1, None), (-2, 1, None, 1)]
+    assert rows_of(repaired) == sorted(expected, key=lambda edge: edge[:2])
+    assert sum(rows_shuffled(repaired)) < 30
