@@ -57,7 +57,7 @@ def _with_variant_weights(graph: Graph, dedup: bool) -> Graph:
         "with_backlinks_weight": repaired.copies,
         "without_backlinks_weight": F.when(~F.col("is_backlink"), repaired.copies),
     }
-    return graph.with_edges(repaired.edges.withColumns(weights), repaired.is_stored)
+    return graph.with_edges(repaired.edges.withColumns(weights), repaired.is_stored, all_send=True)
 
 
 def _top_of(outcome: LaneRanks, lane: Lane, k: int) -> DataFrame:

@@ -34,3 +34,8 @@ def best_ten(ranks: dict[int, float]) -> list[float]:
 def doubles_per_node(shuffles, n_lanes: int) -> float:
     """How much the last iteration shuffled for each lane."""
     return sum(shuffle.n_bytes for shuffle in shuffles[-1]) / (8 * len(NODES) * n_lanes)
+
+
+def largest_shuffle(shuffles) -> int:
+    """The most rows in one shuffle of a loop whose edges are in place: its list of the nodes."""
+    return max(shuffle.n_rows for step in shuffles for shuffle in step)

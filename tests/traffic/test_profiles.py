@@ -5,7 +5,7 @@ import pytest
 from swayrank.operators.comparisons import compare_profiles
 from tests.brute_force import ranks_after, with_backlinks
 from tests.support import graph_of, rows_of
-from tests.traffic.friends import FIRST_OF_MANY, FRIENDS, NODES, doubles_per_node
+from tests.traffic.friends import FIRST_OF_MANY, FRIENDS, NODES, doubles_per_node, largest_shuffle
 
 
 def test_each_profile_moves_less_than_a_number_per_node(spark, several_blocks, shuffles):
@@ -16,3 +16,9 @@ def test_each_profile_moves_less_than_a_number_per_node(spark, several_blocks, s
         found = {row[0]: row[column] for row in rows if row[column] is not None}
         assert found == pytest.approx(ranks_after(profile, 1), rel=1e-12)
     assert doubles_per_node(shuffles, n_lanes=3) < 1
+
+
+def test_each_node_is_listed_once_though_a_profile_has_sinks(spark, several_blocks, shuffles):
+    rows = rows_of(compare_profiles(graph_of(spark, FRIENDS + [(0, -1)]), FIRST_OF_MANY))
+    assert [row[0] for row in rows] == [-1, *NODES]
+    assert largest_shuffle(shuffles) == len(rows)
