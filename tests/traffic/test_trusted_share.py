@@ -15,3 +15,11 @@ def test_each_origin_moves_less_than_a_number_per_node(spark, several_blocks, sh
         expected = first_ranks(FRIENDS, base=dict.fromkeys(NODES[::step], 1.0))
         assert found == pytest.approx(expected, rel=1e-12)
     assert doubles_per_node(shuffles, n_lanes=3) < 1
+
+
+def test_the_origins_share_one_degree_per_node(spark, several_blocks, shuffles):
+    marked = spark.range(0, len(NODES), 50).toDF("node")
+    trusted_rank_share(graph_of(spark, FRIENDS), marked, marked, FIRST_OF_MANY)
+    listings = [shuffle for step in shuffles for shuffle in step if shuffle.n_rows >= len(NODES)]
+    # A row has a word each for its nulls, the block, the node, the degree and the two marks.
+    assert max(listing.n_bytes for listing in listings) == 6 * 8 * len(NODES)
