@@ -1,10 +1,14 @@
 """A ranking that keeps its history saves disk on its messages."""
 
+from collections import Counter
+
 import pytest
 
-from swayrank import RankSettings, pagerank
+from swayrank import RankSettings, StopRule, pagerank
+from swayrank.jobs.rank_files import rank_edge_files
+from swayrank.plans.settings import ROWS_PER_TASK, overridden
 from tests.brute_force import ranks_after
-from tests.support import graph_of, rows_of
+from tests.support import graph_of, lines_in, rows_of, write_edge_file
 from tests.traffic.friends import FIRST_OF_MANY, FRIENDS, doubles_per_node
 
 
@@ -15,3 +19,27 @@ def test_a_kept_iteration_moves_less_than_a_number_per_node(spark, several_block
         found = {node: rank for number, node, rank in history if number == iteration}
         assert found == pytest.approx(ranks_after(FRIENDS, iteration), rel=1e-12)
     assert doubles_per_node(shuffles, n_lanes=1) < 1
+
+
+def test_a_history_is_read_node_by_node_without_a_shuffle(spark, rows_shuffled):
+    edges = [(node, min(node + 1, 20)) for node in range(21)]
+    settings = RankSettings(stop=StopRule(None, 11))
+    history = pagerank(graph_of(spark, edges), settings, keep_history=True).history
+    rows = history.collect()
+    expected = {(x, node): rank for x in range(12) for node, rank in ranks_after(edges, x).items()}
+    assert len(rows) == len(expected)
+    assert {row[:2]: row.rank for row in rows} == pytest.approx(expected, rel=1e-12)
+    assert sum(row.node != after.node for row, after in zip(rows, rows[1:])) < 2 * len(edges)
+    assert rows_shuffled(history) == []
+
+
+def test_no_task_sorts_much_more_than_its_share_of_a_history(spark, tmp_path):
+    files, settings = write_edge_file(tmp_path / "in", FRIENDS), RankSettings(stop=FIRST_OF_MANY)
+    with overridden(spark, {ROWS_PER_TASK.key: 600}):
+        rank_edge_files(spark, files, settings, output=f"{tmp_path}/out", debug=True)
+    (folder,) = tmp_path.glob("out/**/iteration=1")
+    ranks = [float(line.split(" ")[1]) for line in lines_in(folder)]
+    assert ranks == pytest.approx(sorted(ranks_after(FRIENDS, 1).values(), reverse=True))
+    parts = folder.parent.glob("*/part-*")
+    tasks = Counter(x.name.split("-")[1] for x in parts for _ in x.read_text().splitlines())
+    assert max(tasks.values()) < 900
