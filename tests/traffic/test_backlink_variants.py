@@ -1,10 +1,15 @@
 """The rankings with and without backlinks share one layout by circles."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from swayrank.operators.comparisons import compare_backlinks
+from swayrank.sources.dataset import TABLE_SCHEMAS, Dataset
+from swayrank.sources.edge_files import read_lines
 from tests.brute_force import ranks_after, with_backlinks
-from tests.support import graph_of, rows_of
+from tests.support import frame, graph_of, rows_of
 from tests.traffic.friends import FRIENDS, NODES, best_ten, doubles_per_node
 
 
@@ -14,3 +19,14 @@ def test_each_variant_moves_less_than_a_number_per_node(spark, several_blocks, s
     expected = best_ten(ranks_after(with_backlinks(edges), 1)) + best_ten(ranks_after(edges, 1))
     assert [row[3] for row in tops] == pytest.approx(expected, rel=1e-12)
     assert doubles_per_node(shuffles, n_lanes=2) < 1
+
+
+def test_a_restored_crawl_takes_less_room_and_keeps_every_line(spark, tmp_path):
+    # The bad lines are made up for the test.
+    texts = ["\ufeff1 2", "", "# note", "1\t2", *(f"{src} {dst}" for src, dst in FRIENDS)]
+    lines = [("edges.txt", number, text) for number, text in enumerate(texts, 1)]
+    frame(spark, lines, TABLE_SCHEMAS["edge_lines"]).write.parquet(f"{tmp_path}/edge_lines.parquet")
+    folder = Dataset(spark, str(tmp_path)).unpack_crawl()
+    assert rows_of(read_lines(spark, folder)) == sorted(("edges.txt", text) for text in texts)
+    parts = Path(urlparse(folder).path).glob("*/part-*")
+    assert 0 < sum(part.stat().st_size for part in parts) < sum(map(len, texts)) / 2
