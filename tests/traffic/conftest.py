@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import pytest
 
+from swayrank.plans.parcels import Post
 from swayrank.plans.settings import HOT_KEY_ROWS, REGROUPED_EDGES, ROWS_PER_TASK, overridden
 from swayrank.plans.workspace import Checkpoint
 
@@ -57,3 +58,17 @@ def rows_shuffled(spark, shuffles):
         return sorted((shuffle.n_rows for shuffle in shuffles[-1]), reverse=True)
 
     return measure
+
+
+@pytest.fixture
+def listings(monkeypatch, rows_shuffled) -> list[int]:
+    """Grows by the most rows in one shuffle whenever a loop lists the nodes of its graph."""
+    sizes, gather = [], Post.gather
+
+    def recording(post, task, rows):
+        if "other" not in rows.columns:
+            sizes.append(rows_shuffled(rows)[0])
+        return gather(post, task, rows)
+
+    monkeypatch.setattr(Post, "gather", recording)
+    return sizes

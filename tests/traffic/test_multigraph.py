@@ -2,10 +2,11 @@
 
 import pytest
 
+from swayrank.jobs.rank_files import load_graph, rank_edge_files
 from swayrank.operators.pagerank import MULTIGRAPH, pagerank
-from tests.brute_force import ranks_after
-from tests.support import graph_of, rows_of
-from tests.traffic.friends import NODES, doubles_per_node
+from tests.brute_force import ranks_after, with_backlinks
+from tests.support import graph_of, rows_of, write_edge_file
+from tests.traffic.friends import FRIENDS, NODES, doubles_per_node
 
 
 def test_ranks_and_sums_within_a_block_are_not_shuffled(spark, shuffles):
@@ -14,3 +15,20 @@ def test_ranks_and_sums_within_a_block_are_not_shuffled(spark, shuffles):
     result = pagerank(graph_of(spark, edges), MULTIGRAPH)
     assert dict(rows_of(result.ranks)) == pytest.approx(ranks_after(edges, 1), rel=1e-12)
     assert doubles_per_node(shuffles, n_lanes=1) < 1
+
+
+def test_the_edges_of_a_crawl_are_not_sorted_to_find_its_sinks(
+    spark, tmp_path, saved_plans, either_plan
+):
+    edges = [(node, node % 2 - 1) for node in range(20)] + [(0, -1)]
+    graph, _ = load_graph(spark, write_edge_file(tmp_path, edges), strict=True)
+    added = MULTIGRAPH.prepare(graph).edges.where("is_backlink").drop("is_backlink")
+    assert rows_of(added) == [(-1, 0, 2), *((-1, node, 1) for node in range(2, 20, 2))]
+    assert "LeftAnti" in saved_plans[-1] and "Sort" not in saved_plans[-1]
+
+
+def test_each_node_of_a_crawl_is_listed_once_with_its_repeats(spark, tmp_path, listings):
+    edges = FRIENDS + FRIENDS[::7] + [(0, -1), (0, -1), (9, -1)]
+    ranks = rank_edge_files(spark, write_edge_file(tmp_path, edges), MULTIGRAPH).result.ranks
+    assert dict(rows_of(ranks)) == pytest.approx(ranks_after(with_backlinks(edges), 1), rel=1e-12)
+    assert listings == [len(NODES) + 1]
